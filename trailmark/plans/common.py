@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, SiteConfig
+from trailmark.functions import agents
 from trailmark.operators import conversions as C
 from trailmark.operators import hits as H
 from trailmark.operators import sessions as S
@@ -88,3 +89,20 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     key = "__scalar_key"
     return (df.withColumn(key, F.lit(1))
             .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner").drop(key))
+
+
+def light_event_log(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """The identity-free columns of ``event_log`` rows: ``id``, ``session_id``,
+    ``event_name``, ``event_id``, ``timestamp``, ``is_bot``, ``received_ms``.
+
+    They depend only on the request itself, so reports that need no resolved
+    ids skip the session enrichment entirely.
+    """
+    parsed = parse_tracker_requests(table(spark, data_dir, "tracker_requests"))
+    df = C.request_session_ids(parsed.filter(F.col("accepted")), site)
+    df = df.filter(~C.is_page_view(F.col("event_name")))
+    return df.select(
+        F.col("request_id").alias("id"), "session_id", "event_name", "event_id",
+        F.col("event_time").alias("timestamp"), agents.is_bot(agents.bot_reason(F.col("user_agent"))).alias("is_bot"),
+        "received_ms",
+    )
