@@ -40,15 +40,24 @@ def append_event_log(spark: SparkSession, path: str, rows: DataFrame) -> None:
     replace_partitions(spark, merged, path, ["day"])
 
 
-def apply_receipts_to_log(spark: SparkSession, path: str, receipts: DataFrame) -> None:
+def apply_receipts_to_log(spark: SparkSession, path: str, receipts: DataFrame,
+                          new_receipts: DataFrame | None = None) -> None:
     """Fold delivery receipts into the stored event_log, rewriting only the
-    days of events that received one.  Receipts are re-derived from all
-    receipts of those events, so re-applying them changes nothing."""
+    days of events that received a new receipt.
+
+    ``receipts`` holds every receipt known so far and ``new_receipts`` (by
+    default all of them) the ones that just arrived.  The outcome of each
+    event in a touched day is re-derived from all its receipts, so the
+    result does not depend on batch boundaries and re-applying changes
+    nothing.
+    """
     log = spark.read.parquet(path)
-    ids = receipts.select(F.col("request_id").alias("id")).distinct()
+    fresh = receipts if new_receipts is None else new_receipts
+    ids = fresh.select(F.col("request_id").alias("id")).distinct()
     days = log.join(ids, "id", "left_semi").select("day").distinct()
     touched = log.join(days, "day", "left_semi")
-    updated = C.apply_receipts(touched.drop(*DELIVERY_COLUMNS), receipts)
+    relevant = receipts.join(touched.select(F.col("id").alias("request_id")), "request_id", "left_semi")
+    updated = C.apply_receipts(touched.drop(*DELIVERY_COLUMNS), relevant)
     replace_partitions(spark, updated.select(*EVENT_LOG_COLUMNS, "day"), path, ["day"])
 
 
