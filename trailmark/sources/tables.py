@@ -10,7 +10,6 @@ readers ignore names starting with ``_``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -26,28 +25,53 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a stored table with its declared schema.
+    """Scan table ``name`` stored under ``root`` with its declared schema."""
+    return read_path(spark, table_path(root, name), name)
 
-    Columns missing from older files come back NULL from the Parquet reader;
-    those with a declared default take it, so readers never see a version
-    difference.
+
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan a stored table at ``path`` with its declared schema.
+
+    Stored tables evolve only by adding columns.  Files of one schema version
+    sit together - the whole table, or one ``version=N`` folder per version -
+    so the columns a version lacks are found from one footer per version and
+    take their declared defaults (NULL when none is declared).  Columns that
+    a version has keep their values, NULLs included.
     """
-    schema = schemas.TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    defaults = schemas.COLUMN_DEFAULTS.get(name)
-    if defaults:
-        df = df.fillna({c: v for c, v in defaults.items() if c in df.columns})
-    return df
+    versions = _version_dirs(spark, path)
+    if not versions:
+        return _read_version(spark, path, name)
+    parts = [_read_version(spark, v, name) for v in versions]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Like :func:`read_table` for a table stored at an explicit path."""
+def _read_version(spark: SparkSession, path: str, name: str) -> DataFrame:
     schema = schemas.TABLES[name]
+    stored = set(spark.read.parquet(path).schema.fieldNames())
+    defaults = schemas.COLUMN_DEFAULTS.get(name, {})
     df = spark.read.schema(schema).parquet(path)
-    defaults = schemas.COLUMN_DEFAULTS.get(name)
-    if defaults:
-        df = df.fillna({c: v for c, v in defaults.items() if c in df.columns})
-    return df
+    cols = []
+    for f in schema.fields:
+        if f.name in stored:
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def _version_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
+        return []
+    out = []
+    for st in fs.listStatus(jpath):
+        n = st.getPath().getName()
+        if st.isDirectory() and n.startswith("version="):
+            out.append(st.getPath().toString())
+    return sorted(out)
 
 
 def workspace(spark: SparkSession) -> str:
@@ -127,14 +151,3 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
         remove_own_path(spark, staging)
 
 
-def scratch_dir_for_tests() -> str:
-    """A new private folder for a local test run."""
-    return tempfile.mkdtemp(prefix="trailmark-test-")
-
-
-def local_path(path: str) -> str:
-    return os.path.abspath(path)
-
-
-def lit_date(value) -> F.Column:
-    return F.lit(value).cast("date")
