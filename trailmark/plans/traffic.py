@@ -36,8 +36,13 @@ def write_sessions(states: DataFrame, path: str, n_buckets: int = 256) -> None:
     with_bucket(states, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
-def read_session_states(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_session_states(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    """Read the stored session states; ``like`` (states of the same shape)
+    supplies the schema, so a table written from no hits reads as empty."""
+    if like is None:
+        return spark.read.parquet(path)
+    schema = with_bucket(like, 1).schema
+    return spark.read.schema(schema).parquet(path)
 
 
 def merge_sessions(spark: SparkSession, path: str, increment_rows: DataFrame, n_buckets: int = 256) -> None:
@@ -54,7 +59,7 @@ def merge_sessions(spark: SparkSession, path: str, increment_rows: DataFrame, n_
         return
     if not touched:
         return
-    stored = read_session_states(spark, path).filter(F.col("bucket").isin(touched))
+    stored = read_session_states(spark, path, inc.drop("bucket")).filter(F.col("bucket").isin(touched))
     merged = with_bucket(S.merge_states(stored.drop("bucket"), inc.drop("bucket")), n_buckets)
     replace_partitions(spark, merged, path, ["bucket"])
 
@@ -62,8 +67,9 @@ def merge_sessions(spark: SparkSession, path: str, increment_rows: DataFrame, n_
 def sessions_from_page_hits_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold all page hits into the sessions table, write it, return its rows."""
     path = new_run_dir(spark, "sessions") + "/sessions"
-    write_sessions(S.fold_sessions(common.tracked_hit_rows(spark, data_dir)), path, _buckets(spark))
-    return S.finalize_sessions(read_session_states(spark, path))
+    states = S.fold_sessions(common.tracked_hit_rows(spark, data_dir))
+    write_sessions(states, path, _buckets(spark))
+    return S.finalize_sessions(read_session_states(spark, path, states))
 
 
 def merge_sessions_increment_query(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
@@ -75,9 +81,10 @@ def merge_sessions_increment_query(spark: SparkSession, data_dir: str, cutoff: i
             F.percentile_approx("hit_id", 0.7).alias("c")).first()["c"]
     path = new_run_dir(spark, "sessions") + "/sessions"
     n = _buckets(spark)
-    write_sessions(S.fold_sessions(rows.filter(F.col("hit_id") <= cutoff)), path, n)
+    before = S.fold_sessions(rows.filter(F.col("hit_id") <= cutoff))
+    write_sessions(before, path, n)
     merge_sessions(spark, path, rows.filter(F.col("hit_id") > cutoff), n)
-    return S.finalize_sessions(read_session_states(spark, path))
+    return S.finalize_sessions(read_session_states(spark, path, before))
 
 
 def _buckets(spark: SparkSession) -> int:

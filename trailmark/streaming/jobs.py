@@ -210,7 +210,9 @@ def spend_sync_stream(spark: SparkSession, pages_glob: str, chunks_glob: str, ou
     Pages and chunks are kept in landing tables until their run is complete;
     complete runs not yet audited are then applied together (in run order, by
     the last-write-wins rule) and audited.  The audit log is the record of
-    applied runs, so a late or repeated file never applies a run twice.
+    applied runs, so a late or repeated file never applies a run twice.  The
+    audit is written after the tables: a batch cut short is redone whole on
+    restart, and redoing an upsert of the same runs changes nothing.
     """
     spend_path, kw_path, audit_path = f"{out_dir}/ad_spend", f"{out_dir}/keyword_stats", f"{out_dir}/sync_log"
     meta_land, google_land = f"{out_dir}/landing_meta", f"{out_dir}/landing_google"
@@ -225,13 +227,11 @@ def spend_sync_stream(spark: SparkSession, pages_glob: str, chunks_glob: str, ou
         batch.write.mode("overwrite").parquet(f"{meta_land}/batch_id={batch_id}")
         landed = bs.read.schema(schemas.META_INSIGHT_PAGES).parquet(meta_land).dropDuplicates(["sync_run_id", "page_no"])
         ready = complete_meta_runs(landed).join(applied_runs(bs), "sync_run_id", "left_anti")
-        pages = landed.join(ready, "sync_run_id", "left_semi").persist()
-        try:
-            if pages.limit(1).count():
-                SP.append_audit(audit_path, P.meta_audit_rows(pages, ads.meta_spend_rows(pages)))
-                SP.apply_spend(bs, spend_path, P.latest_spend_rows(SP.meta_loads(pages), "page_no"))
-        finally:
-            pages.unpersist()
+        # Fixed before anything is written: the audit written below must not
+        # change which runs this batch applies.
+        pages = landed.join(ready, "sync_run_id", "left_semi").checkpoint()
+        if not pages.isEmpty():
+            SP.sync_meta(bs, pages, spend_path, audit_path)
 
     def google_batch(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
@@ -239,12 +239,9 @@ def spend_sync_stream(spark: SparkSession, pages_glob: str, chunks_glob: str, ou
         landed = bs.read.schema(schemas.GOOGLE_ADS_RESULTS).parquet(google_land).dropDuplicates(
             ["sync_run_id", "query_kind", "chunk_no"])
         ready = complete_google_runs(landed).join(applied_runs(bs), "sync_run_id", "left_anti")
-        chunks = landed.join(ready, "sync_run_id", "left_semi").persist()
-        try:
-            if chunks.limit(1).count():
-                SP.sync_google(bs, chunks, spend_path, kw_path, audit_path)
-        finally:
-            chunks.unpersist()
+        chunks = landed.join(ready, "sync_run_id", "left_semi").checkpoint()
+        if not chunks.isEmpty():
+            SP.sync_google(bs, chunks, spend_path, kw_path, audit_path)
 
     q1 = _run(file_stream(spark, pages_glob, "meta_insight_pages", max_files).writeStream.foreachBatch(meta_batch),
               f"{checkpoint}/meta", once)
