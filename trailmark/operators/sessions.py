@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmark.operators.joins import left_join_present
 from trailmark.schemas import SESSION_COLUMNS, UTM_COLUMNS
 
 FIRST_HIT_COLUMNS = ("external_id", "fbp", "ip_address", "user_agent", "referrer", "landing_url")
@@ -187,7 +188,7 @@ def session_at_arrival(
     """
     ev = events.select("request_id", "session_id", "received_ms")
     firsts = states.select("session_id", F.col("first_hit"))
-    base = ev.join(firsts, "session_id", "left").select(
+    base = left_join_present(ev, firsts, "session_id").select(
         "request_id",
         (F.coalesce(F.col("session_id") != F.lit(""), F.lit(False))
          & F.coalesce(F.col("first_hit.ts_ms") <= F.col("received_ms"), F.lit(False))).alias("has_earlier_hit"),

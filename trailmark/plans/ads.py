@@ -201,22 +201,27 @@ def _spend(spark, data_dir):
 
 
 def spend_by_platform_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meta and Google investment and clicks over the report window."""
     return spend_by_platform(_spend(spark, data_dir))
 
 
 def spend_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Investment of all platforms per day over the report window."""
     return spend_daily(_spend(spark, data_dir))
 
 
 def top_ads_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ads with the most spend in the report window, with impressions and clicks."""
     return top_ads(_spend(spark, data_dir))
 
 
 def top_keywords_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords with the most cost in the report window, with leads and cost per lead."""
     return top_keywords(common.spend_in_window(common.table(spark, data_dir, "keyword_stats"), DEFAULT_WINDOW))
 
 
 def overview_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's one-row headline: investment, leads, blended cost per lead, traffic, pipeline and revenue."""
     leads = common.crm_leads(spark, data_dir, DEFAULT_WINDOW)
     attributed = crm.attributed_leads(spark, data_dir)
     return overview_kpis(spend_by_platform(_spend(spark, data_dir)),
@@ -225,11 +230,13 @@ def overview_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_performance_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily investment aligned with daily CRM leads, with cost per lead per day."""
     return daily_performance(spend_daily(_spend(spark, data_dir)),
                              crm.crm_daily_leads(common.crm_leads(spark, data_dir, DEFAULT_WINDOW)))
 
 
 def channel_cost_per_lead_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per attributed CRM lead for Meta and Google over the report window."""
     return channel_cost_per_lead(spend_by_platform(_spend(spark, data_dir)),
                                  crm.leads_by_origin(crm.attributed_leads(spark, data_dir)))
 

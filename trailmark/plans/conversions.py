@@ -89,30 +89,37 @@ def ingest_conversions(spark: SparkSession, data_dir: str, out_dir: str, site: S
 # ---- (spark, data_dir) entry points --------------------------------------------------------
 
 def tracker_request_parse_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversion request decoded, accepted or rejected with a reason, with its client address."""
     return request_parse_report(parse_tracker_requests(common.table(spark, data_dir, "tracker_requests")))
 
 
 def bot_flags_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot flag and reason of every conversion request by ordered user-agent rules."""
     return C.bot_flags(common.table(spark, data_dir, "tracker_requests"))
 
 
 def device_classes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser, browser version, operating system and mobility of every conversion request."""
     return C.device_classes(common.table(spark, data_dir, "tracker_requests"))
 
 
 def session_asof_enrichment_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted conversion with its visitor session as it stood when the request arrived."""
     return C.session_asof(common.enriched_conversions(spark, data_dir))
 
 
 def meta_id_resolution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversion's Meta browser id, click id and external id by source priority, with their provenance."""
     return C.meta_id_resolution(common.enriched_conversions(spark, data_dir))
 
 
 def ga_id_resolution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversion's analytics client and session ids from both cookie formats, with fallbacks."""
     return C.ga_id_resolution(common.enriched_conversions(spark, data_dir))
 
 
 def contact_match_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversion's normalised contact fields as SHA-256 match keys, with coverage flags."""
     return C.contact_match_keys(common.enriched_conversions(spark, data_dir))
 
 
@@ -123,6 +130,7 @@ def conversion_event_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_outbox_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meta and GA4 payloads for every non-bot parsed conversion, with skip reasons, as the outbox table."""
     out = new_run_dir(spark, "outbox") + "/outbox"
     write_outbox(spark, out, C.outbox_rows(common.enriched_conversions(spark, data_dir)))
     return spark.read.parquet(out).select("request_id", "destination", "skip_reason", "payload")

@@ -197,68 +197,86 @@ def _leads(spark, data_dir):
 
 
 def crm_funnel_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM leads of the window per current pipeline stage."""
     return crm_funnel(_leads(spark, data_dir))
 
 
 def crm_deal_value_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quoted value still pending and value won among CRM leads of the window."""
     return crm_deal_value(_leads(spark, data_dir))
 
 
 def crm_by_product_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM leads of the window and their won value per product of interest."""
     return crm_by_product(_leads(spark, data_dir))
 
 
 def crm_by_environment_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM leads of the window per environment type."""
     return crm_by_environment(_leads(spark, data_dir))
 
 
 def crm_by_property_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM leads of the window per property type."""
     return crm_by_property(_leads(spark, data_dir))
 
 
 def crm_loss_reasons_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost CRM leads of the window per loss reason."""
     return crm_loss_reasons(_leads(spark, data_dir))
 
 
 def crm_by_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM leads of the window per state code."""
     return crm_by_state(_leads(spark, data_dir))
 
 
 def crm_top_cities_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities with the most CRM leads in the window, keyed with their state."""
     return crm_top_cities(_leads(spark, data_dir))
 
 
 def crm_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, currently qualified and currently won CRM leads of the window."""
     return crm_totals(_leads(spark, data_dir))
 
 
 def crm_daily_leads_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM leads of the window per UTC day of first contact."""
     return crm_daily_leads(_leads(spark, data_dir))
 
 
 def lead_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CRM lead of the window with its effective origin: its web session's channel overrides the stored
+    origin."""
     return attributed_leads(spark, data_dir)
 
 
 def leads_by_origin_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM leads of the window per effective origin."""
     return leads_by_origin(attributed_leads(spark, data_dir))
 
 
 def revenue_by_origin_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won revenue and won leads of the window per effective origin."""
     return revenue_by_origin(attributed_leads(spark, data_dir))
 
 
 def attribution_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many CRM leads of the window got a channel from a web session, and how many web refs were seen."""
     return attribution_coverage(attributed_leads(spark, data_dir))
 
 
 def revenue_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won revenue by origin with a paid subtotal, an other-origins subtotal and a grand total."""
     return revenue_rollup(revenue_by_origin(attributed_leads(spark, data_dir)))
 
 
 def stage_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five pipeline stages, zero-filled and labelled, with each stage's share of the largest."""
     return stage_distribution(crm_funnel(_leads(spark, data_dir)))
 
 
 def state_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 27 state codes, zero-filled and labelled, with each state's share of the busiest."""
     return state_distribution(crm_by_state(_leads(spark, data_dir)))

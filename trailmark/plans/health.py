@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trailmark.config import DEFAULT_SITE, DEFAULT_WINDOW, FeedPage, ReportWindow, SiteConfig
 from trailmark.operators import conversions as C
+from trailmark.operators.joins import left_join_present
 from trailmark.plans import common
 from trailmark.schemas import UTM_COLUMNS
 
@@ -50,7 +51,7 @@ def leads_by_source(spark: SparkSession, data_dir: str, window: ReportWindow = D
     events = common.light_event_log(spark, data_dir, site).filter(
         (F.col("event_name") == LEAD) & (F.col("is_bot") == 0) & (F.col("timestamp") >= F.lit(window.start_s)))
     sess = common.sessions(spark, data_dir, site, only_sessions=events.select("session_id"))
-    src = events.join(sess.select("session_id", "utm_source"), "session_id", "left")
+    src = left_join_present(events, sess.select("session_id", "utm_source"), "session_id")
     label = F.when(F.coalesce(F.col("utm_source"), F.lit("")) != "", F.col("utm_source")).otherwise("(direct)")
     return (src.groupBy(label.alias("utm_source")).agg(F.count(F.lit(1)).alias("count"))
             .orderBy(F.desc("count"), F.asc("utm_source")))
@@ -154,40 +155,50 @@ def sync_health_daily(sync_log: DataFrame) -> DataFrame:
 # ---- (spark, data_dir) entry points --------------------------------------------------------
 
 def lead_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest human Lead events of the window with delivery outcomes and their session's campaign context."""
     return lead_feed(spark, data_dir)
 
 
 def leads_by_source_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human Lead events of the window per campaign source of their visitor session."""
     return leads_by_source(spark, data_dir)
 
 
 def event_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page of the newest logged conversion events, optionally of one name, with tracking-health columns."""
     return event_feed(common.event_log_with_receipts(spark, data_dir))
 
 
 def lead_delivery_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time Lead events with Meta delivery successes, failures and bots."""
     return lead_delivery_summary(common.event_log_with_receipts(spark, data_dir))
 
 
 def recovery_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much browser-id signal server-side tracking recovered over all Lead events."""
     return recovery_stats(common.conversion_event_log(spark, data_dir))
 
 
 def browser_breakdown_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time human Lead events per browser with pixel blocking and cookie-extension counts."""
     return browser_breakdown(common.conversion_event_log(spark, data_dir))
 
 
 def repeated_event_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion event ids logged more than once (the log and its reports count them twice)."""
     return repeated_event_ids(common.light_event_log(spark, data_dir))
 
 
 def delivery_outcomes_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily delivery per destination: delivered, failed and still pending events."""
     return delivery_outcomes_daily(common.event_log_with_receipts(spark, data_dir))
 
 
 def last_successful_sync_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time of the latest successful sync per ad platform (NULL when none), for stale-data warnings."""
     return last_successful_sync(common.table(spark, data_dir, "sync_log"))
 
 
 def sync_health_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync runs per platform and UTC day: runs, failures, rows loaded, mean duration and the last error."""
     return sync_health_daily(common.table(spark, data_dir, "sync_log"))

@@ -185,41 +185,51 @@ def purchase_log_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue, sales and average order value over the window."""
     return revenue_totals(_recent(spark, data_dir))
 
 
 def revenue_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue and sales per UTC day over the window."""
     return revenue_daily(_recent(spark, data_dir))
 
 
 def product_ranking_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by revenue from purchase lines of the window."""
     return product_ranking(kept_items(common.table(spark, data_dir, "purchase_items"), _kept(spark, data_dir)))
 
 
 def product_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and revenue per day and product from purchase lines of the window."""
     return product_daily(kept_items(common.table(spark, data_dir, "purchase_items"), _kept(spark, data_dir)))
 
 
 def utm_breakdown_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue of the window drilled down one campaign tag, filtered by exact values of the others."""
     return utm_breakdown(_recent(spark, data_dir))
 
 
 def purchase_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases of the window split into Meta, Google and organic by their click ids."""
     return purchase_attribution(_recent(spark, data_dir))
 
 
 def meta_efficiency_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meta spend, cost per sale and return on ad spend over the window, with the last successful Meta sync."""
     return meta_efficiency(_recent(spark, data_dir), common.table(spark, data_dir, "ad_spend"),
                            common.table(spark, data_dir, "sync_log"))
 
 
 def purchase_signal_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many purchases carry each matching signal (email, phone, browser id, click ids)."""
     return purchase_signal_coverage(_kept(spark, data_dir))
 
 
 def purchase_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A page of the newest purchases, or one transaction, with delivery outcomes per platform."""
     return purchase_feed(_kept(spark, data_dir))
 
 
 def purchase_delivery_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase delivery to Meta, GA4 and Google Ads over the last 24 hours."""
     return purchase_delivery_summary(_kept(spark, data_dir))

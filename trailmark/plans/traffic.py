@@ -31,9 +31,12 @@ def write_sessions(states: DataFrame, path: str, n_buckets: int = 256) -> None:
     """Write session states as the sessions table, partitioned by key bucket.
 
     The stored form keeps each column's order key, which is what lets a later
-    slice of hits (late hits included) merge correctly.
+    slice of hits (late hits included) merge correctly.  Rows are rebalanced
+    by bucket first, so each bucket is written by few tasks instead of every
+    task writing a file into every bucket.
     """
-    with_bucket(states, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    (with_bucket(states, n_buckets).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
 def read_session_states(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
@@ -94,22 +97,27 @@ def _buckets(spark: SparkSession) -> int:
 # ---- per-hit reports ---------------------------------------------------------------------------
 
 def hit_enrichment_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page hit classified for tracking, with its raw click ids and decoded campaign tags."""
     return H.hit_enrichment(common.table(spark, data_dir, "page_hits"))
 
 
 def cookie_values_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitor, Meta and analytics cookie values of every page hit's Cookie header."""
     return H.cookie_values(common.table(spark, data_dir, "page_hits"))
 
 
 def visitor_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page hit's visitor session id and external id, from its cookies or the ids the server issued."""
     return H.visitor_ids(common.table(spark, data_dir, "page_hits"))
 
 
 def meta_cookie_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hit's Meta cookie domain index, whether its click cookie was rebuilt, and the cookie actually issued."""
     return H.meta_cookie_ids(common.table(spark, data_dir, "page_hits"))
 
 
 def session_channel_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visitor session with its marketing channel from click ids and campaign tags."""
     return S.session_channel(common.sessions(spark, data_dir))
 
 
@@ -125,6 +133,7 @@ def approx_daily_visitors(hit_rows: DataFrame, relative_error: float = 0.01) ->
 
 
 def approx_daily_visitors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct visitors with tracked hits per day (a HyperLogLog++ sketch, no distinct shuffle)."""
     return approx_daily_visitors(common.tracked_hit_rows(spark, data_dir))
 
 
@@ -144,6 +153,7 @@ def hit_bot_share_daily(hits: DataFrame, site: SiteConfig = DEFAULT_SITE) -> Dat
 
 
 def hit_bot_share_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily page traffic quality: hits by disposition and hits from bot or tool user agents."""
     return hit_bot_share_daily(common.table(spark, data_dir, "page_hits"))
 
 
@@ -167,12 +177,14 @@ def web_traffic_counts_df(spark: SparkSession, data_dir: str, window: ReportWind
 
 
 def web_traffic_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human Lead events and newly created visitor sessions in the report window."""
     return web_traffic_counts_df(spark, data_dir)
 
 
 # ---- identity and channels ---------------------------------------------------------------------
 
 def visitor_identity_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor sessions grouped into people across lost cookies, linked by shared external or browser ids."""
     return identity_clusters(common.sessions(spark, data_dir))
 
 
@@ -189,6 +201,7 @@ def channel_conversion_rates(sessions: DataFrame, events: DataFrame) -> DataFram
 
 
 def channel_conversion_rates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of visitor sessions per channel that produced at least one human Lead event."""
     return channel_conversion_rates(common.sessions(spark, data_dir), common.light_event_log(spark, data_dir))
 
 

@@ -136,18 +136,20 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     ``df`` must hold the complete new contents of every partition it touches;
     other partitions are left as they are.  The rows are first staged (which
     also cuts ``df``'s lineage, so ``df`` may itself read ``path``), then the
-    touched partitions are replaced with dynamic partition overwrite.
+    touched partitions are replaced with dynamic partition overwrite, set on
+    the write itself so concurrent jobs of the session are not affected.
+
+    Staging clusters rows by partition value with a rebalance, so each value
+    is written by few tasks (few files) while adaptive execution still splits
+    a value too big for one task.
     """
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    staged = staged.select(*df.columns)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
     try:
-        staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         remove_own_path(spark, staging)
 
 

@@ -89,6 +89,7 @@ def _merge_state_batch(spark: SparkSession, table: str, states: DataFrame, n_buc
 
 
 def sessions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the sessions table from a restartable stream of page-hit files; return the sessions."""
     out = new_run_dir(spark, "sessions_stream")
     sessions_stream(spark, f"{data_dir}/page_hits*.parquet", f"{out}/sessions", f"{out}/_checkpoint",
                     n_buckets=_buckets(spark))
@@ -141,6 +142,7 @@ def append_events_with_held_receipts(spark: SparkSession, out_dir: str, events:
 
 
 def conversions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest conversion requests as a restartable stream into event_log and the outbox; return event_log."""
     out = new_run_dir(spark, "conversions_stream")
     conversions_stream(spark, f"{data_dir}/tracker_requests*.parquet", data_dir, out, f"{out}/_checkpoint")
     return read_path(spark, f"{out}/event_log", "event_log").select(
@@ -177,6 +179,8 @@ def receipts_stream(spark: SparkSession, receipts_glob: str, out_dir: str, check
 
 
 def receipts_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold delivery receipts into event_log as a restartable stream, early receipts included; return delivery
+    columns."""
     out = new_run_dir(spark, "receipts_stream")
     enriched = common.enriched_conversions(spark, data_dir)
     CP.append_event_log(spark, f"{out}/event_log", C.event_log_rows(enriched))
@@ -251,6 +255,7 @@ def spend_sync_stream(spark: SparkSession, pages_glob: str, chunks_glob: str, ou
 
 
 def spend_sync_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply landed Meta and Google sync files to ad_spend as a restartable stream; return ad_spend."""
     out = new_run_dir(spark, "spend_stream")
     write_table(common.table(spark, data_dir, "ad_spend"), f"{out}/ad_spend", ["date"])
     write_table(common.table(spark, data_dir, "keyword_stats"), f"{out}/keyword_stats", ["date"])
