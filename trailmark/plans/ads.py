@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trailmark.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, SiteConfig
 from trailmark.functions.text import round_half_up
 from trailmark.plans import common, crm, traffic
-from trailmark.sources.tables import new_run_dir
+from trailmark.sources.tables import new_run_dir, workspace
 
 
 def _cents(platform: str) -> F.Column:
@@ -59,8 +59,11 @@ def top_keywords(keywords: DataFrame, k: int = 10) -> DataFrame:
         cost.alias("cost"), F.when(leads > 0, cost / leads).otherwise(F.lit(0.0)).alias("cpl"))
 
 
-def _origin_count(by_origin: DataFrame, origin: str, alias: str) -> DataFrame:
-    return by_origin.agg(F.coalesce(F.sum(F.when(F.col("k") == origin, F.col("n"))), F.lit(0)).cast("bigint").alias(alias))
+def _origin_counts(by_origin: DataFrame) -> DataFrame:
+    """One row: ``leads_meta`` and ``leads_google`` from the per-origin counts."""
+    def count_of(origin: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("k") == origin, F.col("n"))), F.lit(0)).cast("bigint")
+    return by_origin.agg(count_of("meta").alias("leads_meta"), count_of("google").alias("leads_google"))
 
 
 def overview_kpis(spend_totals: DataFrame, traffic_counts: DataFrame, totals: DataFrame,
@@ -68,8 +71,7 @@ def overview_kpis(spend_totals: DataFrame, traffic_counts: DataFrame, totals: Da
     """One row: investment, blended cost per CRM lead, leads, landing views,
     clicks, attributed leads, qualified, sales and revenue."""
     df = spend_totals.select("total_invest", "meta_clicks", "google_clicks")
-    for part in (traffic_counts.select("lp_views"), totals, _origin_count(by_origin, "meta", "leads_meta"),
-                 _origin_count(by_origin, "google", "leads_google"), deal_value):
+    for part in (traffic_counts.select("lp_views"), totals, _origin_counts(by_origin), deal_value):
         df = common.with_scalars(df, part)
     return df.select(
         "total_invest",
@@ -147,7 +149,10 @@ def report_document(spark: SparkSession, data_dir: str, window: ReportWindow = D
     ads_json = ads.select(F.to_json(F.struct(*ads.columns)).alias("ads"))
 
     leads = common.crm_leads(spark, data_dir, window)
-    attributed = crm.attributed_leads(spark, data_dir, window, site)
+    # Five sections read the attributed leads; checkpointing them (one row per
+    # CRM lead of the window) folds the visitors' hits once, not five times.
+    workspace(spark)
+    attributed = crm.attributed_leads(spark, data_dir, window, site).checkpoint()
     funnel = (crm.crm_funnel(leads).groupBy(F.coalesce(F.col("stage"), F.lit("null")).alias("k"))
               .agg(F.sum("n").alias("n")))
     daily = crm.crm_daily_leads(leads).select(F.date_format("date", "yyyy-MM-dd").alias("k"), "n")
@@ -173,7 +178,7 @@ def report_document(spark: SparkSession, data_dir: str, window: ReportWindow = D
         kn(by_origin, "by_origin"),
         kn(rev, "revenue_by_origin", ("k", "won", "n"), [F.desc("won"), F.asc("k")]),
         crm.crm_deal_value(leads), crm.crm_totals(leads),
-        _origin_count(by_origin, "meta", "leads_meta"), _origin_count(by_origin, "google", "leads_google"),
+        _origin_counts(by_origin),
         crm.attribution_coverage(attributed),
     ]
     crm_row = crm_parts[0]
