@@ -10,12 +10,31 @@ from trailmark.functions import agents
 from trailmark.operators import conversions as C
 from trailmark.operators import hits as H
 from trailmark.operators import sessions as S
-from trailmark.sources.tables import read_table
+from trailmark.sources.tables import read_table, workspace
 from trailmark.sources.tracker import parse_tracker_requests
 
 
+# Raw request logs whose rows need heavy per-row parsing (cookie headers,
+# URLs, JSON bodies, user agents), with the unique row key to spread them by.
+RAW_LOG_KEYS = {"page_hits": "hit_id", "tracker_requests": "request_id"}
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+    """Typed scan of one input table.
+
+    A raw log stored as fewer splits than the cluster has cores (a few large
+    single-row-group files) would parse on that few tasks; such a scan is
+    hash-spread by its row key first.  A scan that already has enough splits
+    - any large input - is left as it is, so this never adds a shuffle at
+    scale.
+    """
+    df = read_table(spark, data_dir, name)
+    key = RAW_LOG_KEYS.get(name)
+    if key is not None:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, F.col(key))
+    return df
 
 
 def tracked_hit_rows(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE,
@@ -38,11 +57,16 @@ def sessions(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE
 def enriched_conversions(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """All JSON-object conversion requests with identity, keys, bot and device columns.
 
-    Only the hits of visitors that posted conversions are folded.
+    Only the hits of visitors that posted conversions are folded.  The parsed
+    requests and those visitors' tracked hits each feed several branches of
+    the plan (session lookup, as-of scan, enrichment), so both are
+    checkpointed: request bodies and hit headers are parsed once, not once
+    per branch, and a lost executor recomputes from the checkpoint.
     """
-    parsed = parse_tracker_requests(table(spark, data_dir, "tracker_requests"))
+    workspace(spark)
+    parsed = parse_tracker_requests(table(spark, data_dir, "tracker_requests")).checkpoint()
     with_ids = C.request_session_ids(parsed.filter(F.col("is_object")), site)
-    rows = tracked_hit_rows(spark, data_dir, site, with_ids.select("session_id"))
+    rows = tracked_hit_rows(spark, data_dir, site, with_ids.select("session_id")).checkpoint()
     return C.enrich_conversions(parsed, rows, S.fold_sessions(rows), site)
 
 
