@@ -85,3 +85,56 @@ def test_report_document_matches_reports(spark, sf001):
               [("name", "name"), ("invest", "invest"), ("impr", "impr"), ("clk", "clk")])
     same_list(a["keywords"], rows(ads.top_keywords_query(spark, sf001)),
               [("kw", "kw"), ("leads", "leads"), ("clicks", "clicks"), ("cost", "cost"), ("cpl", "cpl")])
+
+
+def test_campaign_conversion_brute_force(spark, sf001):
+    from collections import defaultdict
+
+    from trailmark.config import DEFAULT_WINDOW as W
+    from trailmark.operators import sessions as S
+    from trailmark.plans import common
+
+    sessions = common.sessions(spark, sf001)
+    events = common.light_event_log(spark, sf001)
+    chan = {r["session_id"]: r["channel"] for r in S.session_channel(sessions).collect()}
+    leads = defaultdict(int)
+    for e in events.collect():
+        if (e["event_name"] == "Lead" and e["is_bot"] == 0 and e["timestamp"] is not None
+                and W.start_s <= e["timestamp"] <= W.now and e["session_id"]):
+            leads[e["session_id"]] += 1
+    want = defaultdict(lambda: [0, 0, 0])
+    for s in sessions.collect():
+        if s["created_at"] is None or not (W.start_s <= s["created_at"] <= W.now):
+            continue
+        key = (chan[s["session_id"]] or "(none)", s["utm_campaign"] or "(not set)")
+        want[key][0] += 1
+        want[key][1] += 1 if leads[s["session_id"]] else 0
+        want[key][2] += leads[s["session_id"]]
+    got = traffic.campaign_conversion_query(spark, sf001).collect()
+    assert {(r["channel"], r["utm_campaign"]): [r["sessions"], r["converted"], r["leads"]] for r in got} == dict(want)
+    for r in got:
+        assert close(r["conversion_rate"], r["converted"] / r["sessions"])
+    assert [r["sessions"] for r in got] == sorted((r["sessions"] for r in got), reverse=True)
+
+
+def test_campaign_conversion_on_built_rows(spark):
+    from trailmark.config import ReportWindow
+
+    w = ReportWindow.ending("2026-07-01", days=1)
+    # Made-up sessions and events for the test; NULL and '' tags, a session
+    # outside the window and a lead without a session are included on purpose.
+    cols = ("session_id", "created_at", "gclid", "fbclid", "fbc", "utm_source", "utm_medium", "utm_campaign")
+    sess = spark.createDataFrame([
+        ("a", w.now - 10, "g1", "", "", "", "", "spring"),
+        ("b", w.now - 20, "", "", "", "", "", ""),
+        ("c", w.now - 30, "", "", "", "", "", None),
+        ("d", w.start_s - 1, "g2", "", "", "", "", "spring"),
+    ], ",".join(f"{c} {'bigint' if c == 'created_at' else 'string'}" for c in cols))
+    ev = spark.createDataFrame([
+        ("a", "Lead", 0, w.now - 5), ("a", "Lead", 0, w.now - 4), ("a", "Lead", 1, w.now - 3),
+        ("b", "Purchase", 0, w.now - 5), ("c", "Lead", 0, w.now + 100), ("d", "Lead", 0, w.now - 1),
+        ("", "Lead", 0, w.now - 1),
+    ], "session_id string, event_name string, is_bot int, timestamp bigint")
+    got = {(r["channel"], r["utm_campaign"]): (r["sessions"], r["converted"], r["leads"])
+           for r in traffic.campaign_conversion(sess, ev, w).collect()}
+    assert got == {("google", "spring"): (1, 1, 2), ("(none)", "(not set)"): (2, 0, 0)}

@@ -40,6 +40,7 @@ REPORTS = {
     "leads_by_origin": crm.leads_by_origin_query,
     "revenue_by_origin": crm.revenue_by_origin_query,
     "attribution_coverage": crm.attribution_coverage_query,
+    "lead_to_sale_by_origin": crm.lead_to_sale_by_origin_query,
     "revenue_rollup": crm.revenue_rollup_query,
     "stage_distribution": crm.stage_distribution_query,
     "state_distribution": crm.state_distribution_query,
@@ -56,6 +57,7 @@ REPORTS = {
     "visitor_identity_clusters": traffic.visitor_identity_clusters_query,
     "channel_conversion_rates": traffic.channel_conversion_rates_query,
     "lead_channel_drift": traffic.lead_channel_drift_query,
+    "campaign_conversion": traffic.campaign_conversion_query,
     "sessions_stream": streams.sessions_stream_query,
     "tracker_request_parse": conversions.tracker_request_parse_query,
     "bot_flags": conversions.bot_flags_query,

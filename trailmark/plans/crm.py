@@ -133,6 +133,21 @@ def revenue_by_origin(attributed: DataFrame) -> DataFrame:
             .orderBy(F.desc("won"), F.asc("k")))
 
 
+def lead_to_sale_by_origin(attributed: DataFrame) -> DataFrame:
+    """Per effective origin: window leads, leads won, win rate, won value and
+    mean won value (a won lead without a sale value counts as won and adds
+    nothing), closing the loop from a click to a sale."""
+    won = F.coalesce(F.col("stage") == STAGE_WON, F.lit(False))
+    return (attributed.groupBy(F.col("effective_origin").alias("origin")).agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(won).alias("won"),
+        F.coalesce(money_sum(F.when(won, F.coalesce(F.col("sale_value"), F.lit(0.0)))), F.lit(0.0)).alias("won_value"),
+    ).select(
+        "origin", "leads", "won", (F.col("won") / F.col("leads")).alias("win_rate"), "won_value",
+        F.when(F.col("won") > 0, F.col("won_value") / F.col("won")).alias("avg_won_value"),
+    ).orderBy(F.desc("leads"), F.asc("origin")))
+
+
 def attribution_coverage(attributed: DataFrame) -> DataFrame:
     return attributed.agg(
         F.count_if(F.col("resolved")).alias("attribution_resolved"),
@@ -280,3 +295,8 @@ def stage_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 27 state codes, zero-filled and labelled, with each state's share of the busiest."""
     return state_distribution(crm_by_state(_leads(spark, data_dir)))
+
+
+def lead_to_sale_by_origin_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, wins, win rate and won value per effective origin of the window's CRM leads."""
+    return lead_to_sale_by_origin(attributed_leads(spark, data_dir))

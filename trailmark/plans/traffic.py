@@ -205,6 +205,42 @@ def channel_conversion_rates_query(spark: SparkSession, data_dir: str) -> DataFr
     return channel_conversion_rates(common.sessions(spark, data_dir), common.light_event_log(spark, data_dir))
 
 
+NOT_SET = "(not set)"
+
+
+def campaign_conversion(sessions: DataFrame, events: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Per channel and campaign: visitor sessions created in the window, how
+    many of them produced a human Lead event in the window, those events, and
+    the share of sessions that converted.
+
+    A session's campaign is its last non-empty ``utm_campaign`` (blank is
+    ``(not set)``) and its channel the one :func:`session_channel` gives.
+    Leads are first counted per session (partial aggregation, so a very
+    active visitor is one row per task) and only then joined to the cohort.
+    """
+    cohort = sessions.filter(F.col("created_at").between(window.start_s, window.now)).select(
+        "session_id",
+        F.coalesce(S.channel(F.col("gclid"), F.col("fbclid"), F.col("fbc"), F.col("utm_source"), F.col("utm_medium")),
+                   F.lit(NO_CHANNEL)).alias("channel"),
+        F.when(present(F.col("utm_campaign")), F.col("utm_campaign")).otherwise(F.lit(NOT_SET)).alias("utm_campaign"),
+    )
+    leads = (events.filter((F.col("event_name") == LEAD_EVENT) & (F.col("is_bot") == 0)
+                           & F.col("timestamp").between(window.start_s, window.now) & present(F.col("session_id")))
+             .groupBy("session_id").agg(F.count(F.lit(1)).alias("leads")))
+    df = cohort.join(leads, "session_id", "left")
+    return (df.groupBy("channel", "utm_campaign").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("leads").isNotNull()).alias("converted"),
+        F.coalesce(F.sum("leads"), F.lit(0)).cast("bigint").alias("leads"),
+    ).withColumn("conversion_rate", F.col("converted") / F.col("sessions"))
+     .orderBy(F.desc("sessions"), F.asc("channel"), F.asc("utm_campaign")))
+
+
+def campaign_conversion_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions created in the window per channel and campaign, with how many converted into human Leads."""
+    return campaign_conversion(common.sessions(spark, data_dir), common.light_event_log(spark, data_dir))
+
+
 DRIFT_COLUMNS = ("gclid", "fbclid", "fbc", "utm_source", "utm_medium")
 
 
