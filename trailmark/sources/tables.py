@@ -123,11 +123,17 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a new table (replacing any table at ``path``)."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    """Write ``df`` as a new table (replacing any table at ``path``).
+
+    A partitioned table is rebalanced by its partition columns first, so each
+    partition value is written by few tasks (few files) rather than every task
+    opening a file in every partition; adaptive execution still splits a value
+    too big for one task.
+    """
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+        return
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> None:
