@@ -138,3 +138,78 @@ def test_campaign_conversion_on_built_rows(spark):
     got = {(r["channel"], r["utm_campaign"]): (r["sessions"], r["converted"], r["leads"])
            for r in traffic.campaign_conversion(sess, ev, w).collect()}
     assert got == {("google", "spring"): (1, 1, 2), ("(none)", "(not set)"): (2, 0, 0)}
+
+
+def _touch_paths_by_hand(hits, events):
+    """Paths computed row by row: channels of hits up to the first human
+    Lead, ordered by first touch, then by name."""
+    from collections import Counter
+
+    lead = {}
+    for e in events:
+        if e["event_name"] == "Lead" and e["is_bot"] == 0 and e["session_id"] and e["received_ms"] is not None:
+            lead[e["session_id"]] = min(lead.get(e["session_id"], e["received_ms"]), e["received_ms"])
+    first = {}
+    for h in hits:
+        s, c = h["session_id"], h["channel"]
+        if s in lead and c is not None and h["ts_ms"] is not None and h["ts_ms"] <= lead[s]:
+            first[(s, c)] = min(first.get((s, c), h["ts_ms"]), h["ts_ms"])
+    per = {s: [] for s in lead}
+    for (s, c), t in first.items():
+        per[s].append((t, c))
+    return Counter(" > ".join(c for _, c in sorted(v)) or "(none)" for v in per.values())
+
+
+def test_session_touch_paths_brute_force(spark, sf001):
+    from trailmark.operators import sessions as S
+    from trailmark.plans import common
+
+    hit_rows = common.tracked_hit_rows(spark, sf001)
+    events = common.light_event_log(spark, sf001)
+    hits = hit_rows.select("session_id", "ts_ms", S.channel(
+        F.col("gclid"), F.col("fbclid"), F.col("fbc"), F.col("utm_source"), F.col("utm_medium")).alias("channel")).collect()
+    want = _touch_paths_by_hand(hits, events.collect())
+    got = traffic.session_touch_paths_query(spark, sf001).collect()
+    assert {r["path"]: r["sessions"] for r in got} == dict(want)
+    total = sum(want.values())
+    for r in got:
+        assert close(r["share"], r["sessions"] / total)
+        assert r["touches"] == (0 if r["path"] == "(none)" else len(r["path"].split(" > ")))
+    assert [r["sessions"] for r in got] == sorted((r["sessions"] for r in got), reverse=True)
+
+
+def test_session_touch_paths_on_built_rows(spark):
+    # Made-up hits and events for the test: a session touched by three
+    # channels (one repeated, one only after its Lead), untagged hits, a tie in
+    # first-touch time, a bot Lead, a Lead without a session and a NULL time.
+    cols = "session_id string, hit_id bigint, ts_ms bigint, gclid string, fbclid string, fbc string, " \
+           "utm_source string, utm_medium string"
+    hits = spark.createDataFrame([
+        ("a", 1, 100, "", "", "", "newsletter", "email"),
+        ("a", 2, 200, "g1", "", "", "", ""),
+        ("a", 3, 300, "", "", "", "", ""),
+        ("a", 4, 400, "", "", "", "newsletter", "email"),
+        ("a", 5, 900, "", "f1", "", "", ""),
+        ("b", 6, 100, "", "", "", "", ""),
+        ("c", 7, 500, "", "f2", "", "", ""),
+        ("c", 8, 500, "g2", "", "", "", ""),
+        ("d", 9, 100, "g3", "", "", "", ""),
+        ("e", 10, None, "g4", "", "", "", ""),
+        ("e", 11, 50, "", "", "", "ig", "social"),
+    ], cols)
+    ev = spark.createDataFrame([
+        ("a", "Lead", 0, 800), ("a", "Lead", 0, 1000), ("b", "Lead", 0, 150), ("c", "Lead", 0, 500),
+        ("d", "Lead", 1, 200), ("d", "Purchase", 0, 200), ("", "Lead", 0, 1), (None, "Lead", 0, 1),
+        ("e", "Lead", 0, 60),
+    ], "session_id string, event_name string, is_bot int, received_ms bigint")
+    per = {r["session_id"]: (r["path"], r["touches"]) for r in traffic.session_touch_paths(hits, ev).collect()}
+    assert per == {
+        "a": ("organico > google", 2),
+        "b": ("(none)", 0),
+        "c": ("google > meta", 2),
+        "e": ("meta", 1),
+    }
+    counts = {r["path"]: (r["sessions"], r["share"]) for r in
+              traffic.touch_path_counts(traffic.session_touch_paths(hits, ev)).collect()}
+    assert counts == {"organico > google": (1, 0.25), "(none)": (1, 0.25), "google > meta": (1, 0.25),
+                      "meta": (1, 0.25)}

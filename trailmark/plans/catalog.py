@@ -58,6 +58,7 @@ REPORTS = {
     "channel_conversion_rates": traffic.channel_conversion_rates_query,
     "lead_channel_drift": traffic.lead_channel_drift_query,
     "campaign_conversion": traffic.campaign_conversion_query,
+    "session_touch_paths": traffic.session_touch_paths_query,
     "sessions_stream": streams.sessions_stream_query,
     "tracker_request_parse": conversions.tracker_request_parse_query,
     "bot_flags": conversions.bot_flags_query,

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trailmark.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, SiteConfig
 from trailmark.functions import agents
@@ -241,6 +242,68 @@ def campaign_conversion_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_conversion(common.sessions(spark, data_dir), common.light_event_log(spark, data_dir))
 
 
+PATH_SEPARATOR = " > "
+
+
+def session_touch_paths(hit_rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Each converting session's multi-touch path: the distinct channels of its
+    tracked hits up to its first human Lead, in order of first touch.
+
+    A hit's channel comes from its own click ids and campaign tags; an
+    untagged hit is not a touch.  A hit counts when it arrived no later than
+    the Lead (``ts_ms <= received_ms``); channels first touched at the same
+    millisecond order by name.  A converting session with no tagged hit before its Lead has the path
+    ``(none)``.  Returns ``session_id, lead_ms, path, touches``.
+
+    Hits are first reduced to one first-touch row per (session, channel) with
+    partial aggregation, so a visitor with a huge share of the hit log costs
+    one row per task before any shuffle; the per-session path list is then
+    bounded by the number of channels.
+    """
+    first_lead = (events.filter((F.col("event_name") == LEAD_EVENT) & (F.col("is_bot") == 0)
+                                & present(F.col("session_id")) & F.col("received_ms").isNotNull())
+                  .groupBy("session_id").agg(F.min("received_ms").alias("lead_ms")))
+    chan = S.channel(F.col("gclid"), F.col("fbclid"), F.col("fbc"), F.col("utm_source"), F.col("utm_medium"))
+    touches = (hit_rows.filter(present(F.col("session_id")) & F.col("ts_ms").isNotNull())
+               .select("session_id", chan.alias("channel"), "ts_ms")
+               .filter(F.col("channel").isNotNull())
+               .groupBy("session_id", "channel")
+               .agg(F.min("ts_ms").alias("first_ms")))
+    joined = first_lead.join(
+        touches.withColumnRenamed("session_id", "touch_session"),
+        (F.col("session_id") == F.col("touch_session")) & (F.col("first_ms") <= F.col("lead_ms")),
+        "left",
+    )
+    touch = F.when(F.col("channel").isNotNull(),
+                   F.struct(F.col("first_ms").alias("ts_ms"), F.col("channel").alias("channel")))
+    per_session = joined.groupBy("session_id", "lead_ms").agg(F.sort_array(F.collect_list(touch)).alias("_touches"))
+    return per_session.select(
+        "session_id", "lead_ms",
+        F.when(F.size("_touches") > 0, F.array_join(F.transform("_touches", lambda t: t["channel"]), PATH_SEPARATOR))
+        .otherwise(F.lit(NO_CHANNEL)).alias("path"),
+        F.size("_touches").alias("touches"),
+    )
+
+
+def touch_path_counts(paths: DataFrame) -> DataFrame:
+    """Converting sessions per multi-touch path, with each path's share of
+    all converting sessions, busiest path first.
+
+    Paths are orderings of distinct channels, so the grouped result has at
+    most a few dozen rows; the share's total is a window over that result.
+    """
+    counts = paths.groupBy("path", "touches").agg(F.count(F.lit(1)).alias("sessions"))
+    total = F.sum("sessions").over(Window.partitionBy())
+    return (counts.select("path", "touches", "sessions", (F.col("sessions") / total).alias("share"))
+            .orderBy(F.desc("sessions"), F.asc("path")))
+
+
+def session_touch_paths_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converting sessions per ordered path of channels touched before the first human Lead."""
+    return touch_path_counts(session_touch_paths(common.tracked_hit_rows(spark, data_dir),
+                                                 common.light_event_log(spark, data_dir)))
+
+
 DRIFT_COLUMNS = ("gclid", "fbclid", "fbc", "utm_source", "utm_medium")
 
 
