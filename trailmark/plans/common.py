@@ -54,17 +54,26 @@ def sessions(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE
     return S.finalize_sessions(S.fold_sessions(tracked_hit_rows(spark, data_dir, site, only_sessions)))
 
 
-def enriched_conversions(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversion request decoded once and checkpointed for reuse."""
+    workspace(spark)
+    return parse_tracker_requests(table(spark, data_dir, "tracker_requests")).checkpoint()
+
+
+def enriched_conversions(
+    spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE, parsed: DataFrame | None = None
+) -> DataFrame:
     """All JSON-object conversion requests with identity, keys, bot and device columns.
 
     Only the hits of visitors that posted conversions are folded.  The parsed
     requests and those visitors' tracked hits each feed several branches of
     the plan (session lookup, as-of scan, enrichment), so both are
     checkpointed: request bodies and hit headers are parsed once, not once
-    per branch, and a lost executor recomputes from the checkpoint.
+    per branch, and a lost executor recomputes from the checkpoint.  Callers
+    that also need the rejected requests pass their own ``parsed_requests``.
     """
-    workspace(spark)
-    parsed = parse_tracker_requests(table(spark, data_dir, "tracker_requests")).checkpoint()
+    if parsed is None:
+        parsed = parsed_requests(spark, data_dir)
     with_ids = C.request_session_ids(parsed.filter(F.col("is_object")), site)
     rows = tracked_hit_rows(spark, data_dir, site, with_ids.select("session_id")).checkpoint()
     return C.enrich_conversions(parsed, rows, S.fold_sessions(rows), site)

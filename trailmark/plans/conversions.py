@@ -77,9 +77,11 @@ def write_outbox(spark: SparkSession, path: str, outbox: DataFrame) -> None:
 def ingest_conversions(spark: SparkSession, data_dir: str, out_dir: str, site: SiteConfig = DEFAULT_SITE) -> dict:
     """Batch ingest: parse requests, quarantine rejects, append event_log
     partitioned by day and write the outbox.  Returns the table paths."""
-    enriched = common.enriched_conversions(spark, data_dir, site)
     paths = {"event_log": f"{out_dir}/event_log", "outbox": f"{out_dir}/outbox", "rejects": f"{out_dir}/rejects"}
-    parsed = parse_tracker_requests(common.table(spark, data_dir, "tracker_requests"))
+    parsed = common.parsed_requests(spark, data_dir)
+    # The enriched rows feed both the event log and the outbox: checkpoint them
+    # so the session fold and as-of scan run once for the two writes.
+    enriched = common.enriched_conversions(spark, data_dir, site, parsed).checkpoint()
     write_table(rejected_requests(parsed), paths["rejects"])
     append_event_log(spark, paths["event_log"], C.event_log_rows(enriched))
     write_outbox(spark, paths["outbox"], C.outbox_rows(enriched, site))
