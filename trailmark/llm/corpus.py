@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,3 +32,17 @@ def fold_of(id_column: Column, folds: int = 5) -> Column:
     """Fold of a document: CRC-32 of its id written as text, modulo ``folds``
     (0 when the id is null)."""
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def portions(texts: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """UTF-8 texts of a column, in runs of about ``limit`` bytes at most (one
+    text at least), each with the row it starts at.  Nulls are empty."""
+    start, found, size = 0, [], 0
+    for row, text in enumerate(texts):
+        found.append(text.as_py() or b"")
+        size += len(found[-1]) + 100
+        if size >= limit:
+            yield start, found
+            start, found, size = row + 1, [], 0
+    if found:
+        yield start, found
