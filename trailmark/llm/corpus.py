@@ -34,7 +34,7 @@ def fold_of(id_column: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def portions(texts: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def portions(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """UTF-8 texts of a column, in runs of about ``limit`` bytes at most (one
     text at least), each with the row it starts at.  Nulls are empty."""
     start, found, size = 0, [], 0

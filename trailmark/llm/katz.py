@@ -90,7 +90,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in portions(batch.column(0)):
             for text in texts:
                 found.update(tokens(text))
-            if len(found) > 500_000:
+            if len(found) > 250_000:
                 yield rows()
                 found.clear()
     yield rows()
@@ -137,7 +137,7 @@ def fit_katz(docs: DataFrame, word_share: float = 2e-6, paired_share: float = 1e
                 both = (own >= 0) & (own < paired) & (before >= 0) & (before < paired)
                 held.append((before[both] << RANK_BITS) + own[both])
                 size += len(held[-1])
-                if size > 4_000_000:
+                if size > 2_000_000:
                     yield _counted(held)
                     held, size = [], 0
         if held:
