@@ -31,19 +31,29 @@ DEFAULT_SITE = SiteConfig()
 
 @dataclass(frozen=True)
 class ReportWindow:
-    """A trailing reporting window ending at ``now`` (epoch seconds).
+    """A reporting window ending at ``now`` (epoch seconds): the ``days`` before
+    it, or from ``start`` (epoch seconds) where that is given.
 
-    ``days`` is clamped to 1..365 like the dashboard's own parameter.  The
-    window is expressed in each table's own unit: epoch seconds for web
+    The window is expressed in each table's own unit: epoch seconds for web
     tables, epoch milliseconds for CRM tables and calendar dates for daily
-    spend tables (which therefore span ``days + 1`` dates).
+    spend tables (of which ``days`` before ``now`` span ``days + 1``).
     """
 
     now: int
     days: int = 30
+    start: int | None = None
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "days", max(1, min(365, int(self.days))))
+        if self.start is None and self.days < 1:
+            raise ValueError(f"days must be 1 or more, got {self.days}")
+        if self.start is not None and self.start > self.now:
+            raise ValueError("the window starts after its end")
+
+    @classmethod
+    def between(cls, first_day: str, last_day: str) -> "ReportWindow":
+        """The UTC days from ``first_day`` to ``last_day`` (ISO dates), both whole."""
+        end = cls.ending(last_day).now + SECONDS_PER_DAY - 1
+        return cls(now=end, start=cls.ending(first_day).now)
 
     @classmethod
     def ending(cls, day: str, days: int = 30) -> "ReportWindow":
@@ -53,7 +63,7 @@ class ReportWindow:
 
     @property
     def start_s(self) -> int:
-        return self.now - self.days * SECONDS_PER_DAY
+        return self.now - self.days * SECONDS_PER_DAY if self.start is None else self.start
 
     @property
     def start_ms(self) -> int:

@@ -63,12 +63,12 @@ def ga_client_id_from_cookie(ga: Column) -> Column:
 def _ga_session_candidate(value: Column) -> Column:
     """Session id a single ``_ga_<stream>`` cookie value yields, else NULL."""
     parts = F.split(value, r"\.")
-    gs2_pieces = F.split(F.array_join(F.slice(parts, 3, 1 << 20), "."), r"\$")
+    gs2_pieces = F.split(F.array_join(F.slice(parts, 3, F.size(parts)), "."), r"\$")
     gs2 = F.get(F.filter(gs2_pieces, lambda s: s.rlike(r"^s[0-9]+\z")), 0)
     other = F.when((F.size(parts) >= 3) & F.get(parts, 2).rlike(_DIGITS), F.get(parts, 2))
     return (
         F.when(~present(value), F.lit(None).cast("string"))
-        .when(value.startswith("GS2"), F.substring(gs2, 2, 1 << 20))
+        .when(value.startswith("GS2"), F.substr(gs2, F.lit(2)))
         .otherwise(other)
     )
 

@@ -163,7 +163,7 @@ def meta_cookie_ids(hits: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFra
     )
     prefix = F.concat(F.lit("fb."), idx.cast("string"), F.lit("."))
     issued = F.col("issued_fbc")
-    rest = F.substring(issued, F.length(prefix) + 1, 1 << 20)
+    rest = F.substr(issued, F.length(prefix) + 1)
     issued_ok = F.coalesce(
         issued.startswith(prefix)
         & rest.rlike(r"^[0-9]+\.")

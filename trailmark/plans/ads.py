@@ -129,7 +129,8 @@ def _rank(df: DataFrame, order) -> DataFrame:
 def report_document(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW,
                     site: SiteConfig = DEFAULT_SITE, with_crm: bool = True) -> DataFrame:
     """Every CRM and ads result of the window as one nested row (``crm`` and
-    ``ads`` as JSON text), the document the dashboard renders."""
+    ``ads`` as JSON text), the document the dashboard renders.  Without a CRM
+    (none stored, or ``with_crm`` off) its figures are 0 and its lists empty."""
     spend = common.spend_in_window(common.table(spark, data_dir, "ad_spend"), window)
     keywords = common.spend_in_window(common.table(spark, data_dir, "keyword_stats"), window)
     totals = spend_by_platform(spend)
@@ -148,11 +149,12 @@ def report_document(spark: SparkSession, data_dir: str, window: ReportWindow = D
         ads = common.with_scalars(ads, p)
     ads_json = ads.select(F.to_json(F.struct(*ads.columns)).alias("ads"))
 
-    leads = common.crm_leads(spark, data_dir, window)
+    with_crm = with_crm and common.has_crm(spark, data_dir)
+    leads = common.crm_leads(spark, data_dir, window) if with_crm else common.no_crm_leads(spark)
     # Five sections read the attributed leads; checkpointing them (one row per
     # CRM lead of the window) folds the visitors' hits once, not five times.
     workspace(spark)
-    attributed = crm.attributed_leads(spark, data_dir, window, site).checkpoint()
+    attributed = crm.attributed_leads(spark, data_dir, window, site, leads).checkpoint()
     funnel = (crm.crm_funnel(leads).groupBy(F.coalesce(F.col("stage"), F.lit("null")).alias("k"))
               .agg(F.sum("n").alias("n")))
     daily = crm.crm_daily_leads(leads).select(F.date_format("date", "yyyy-MM-dd").alias("k"), "n")
@@ -184,7 +186,7 @@ def report_document(spark: SparkSession, data_dir: str, window: ReportWindow = D
     crm_row = crm_parts[0]
     for p in crm_parts[1:]:
         crm_row = common.with_scalars(crm_row, p)
-    crm_json = crm_row.select(F.to_json(F.struct(*crm_row.columns)).alias("crm"))
+    crm_json = crm_row.select(F.to_json(F.struct(*crm_row.columns), {"ignoreNullFields": "false"}).alias("crm"))
     head = spark.range(1).select(
         F.lit(window.start_date.isoformat()).alias("from"), F.lit(window.end_date.isoformat()).alias("to"),
         F.lit(bool(with_crm)).alias("crm_bound"))

@@ -43,6 +43,7 @@ REPORTS = {
     "lead_to_sale_by_origin": crm.lead_to_sale_by_origin_query,
     "revenue_rollup": crm.revenue_rollup_query,
     "stage_distribution": crm.stage_distribution_query,
+    "segment_distribution": crm.segment_distribution_query,
     "state_distribution": crm.state_distribution_query,
     "hit_enrichment": traffic.hit_enrichment_query,
     "cookie_values": traffic.cookie_values_query,

@@ -10,31 +10,14 @@ from trailmark.functions import agents
 from trailmark.operators import conversions as C
 from trailmark.operators import hits as H
 from trailmark.operators import sessions as S
-from trailmark.sources.tables import read_table, workspace
+from trailmark.schemas import TABLES
+from trailmark.sources.tables import path_exists, read_table, table_path, workspace
 from trailmark.sources.tracker import parse_tracker_requests
 
 
-# Raw request logs whose rows need heavy per-row parsing (cookie headers,
-# URLs, JSON bodies, user agents), with the unique row key to spread them by.
-RAW_LOG_KEYS = {"page_hits": "hit_id", "tracker_requests": "request_id"}
-
-
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Typed scan of one input table.
-
-    A raw log stored as fewer splits than the cluster has cores (a few large
-    single-row-group files) would parse on that few tasks; such a scan is
-    hash-spread by its row key first.  A scan that already has enough splits
-    - any large input - is left as it is, so this never adds a shuffle at
-    scale.
-    """
-    df = read_table(spark, data_dir, name)
-    key = RAW_LOG_KEYS.get(name)
-    if key is not None:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, F.col(key))
-    return df
+    """Typed scan of one input table."""
+    return read_table(spark, data_dir, name)
 
 
 def tracked_hit_rows(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE,
@@ -50,8 +33,16 @@ def tracked_hit_rows(spark: SparkSession, data_dir: str, site: SiteConfig = DEFA
 
 def sessions(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE,
              only_sessions: DataFrame | None = None) -> DataFrame:
-    """Final sessions (public columns) of all hits, or of the given sessions."""
-    return S.finalize_sessions(S.fold_sessions(tracked_hit_rows(spark, data_dir, site, only_sessions)))
+    """Final sessions (public columns) of all hits, or of the given sessions.
+
+    Hits are folded before the given sessions are picked: each task then sends
+    one row per visitor, however many hits a visitor has, and the join reuses
+    the fold's partitioning.
+    """
+    folded = S.fold_sessions(tracked_hit_rows(spark, data_dir, site))
+    if only_sessions is not None:
+        folded = folded.join(only_sessions.select("session_id").distinct(), "session_id", "left_semi")
+    return S.finalize_sessions(folded)
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +88,29 @@ def window_leads(leads: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> Dat
 
 
 def crm_leads(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """CRM leads of the window; none where no CRM table is stored."""
+    if not has_crm(spark, data_dir):
+        return no_crm_leads(spark)
     return window_leads(table(spark, data_dir, "crm_leads"), window)
 
 
+def has_crm(spark: SparkSession, data_dir: str) -> bool:
+    return path_exists(spark, table_path(data_dir, "crm_leads"))
+
+
+def no_crm_leads(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], TABLES["crm_leads"])
+
+
 def spend_in_window(spend: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Daily rows dated from the window's start date to ``now``'s date, inclusive."""
     return spend.filter(F.col("date").between(F.lit(window.start_date), F.lit(window.end_date)))
 
 
 def day_of_seconds(col: str) -> F.Column:
-    return F.to_date(F.timestamp_seconds(F.col(col)))
+    """UTC day of epoch seconds; NULL outside the years 1 to 9999, which
+    clients with a broken clock send."""
+    return F.when(F.col(col).between(-62_135_596_800, 253_402_300_799), F.to_date(F.timestamp_seconds(F.col(col))))
 
 
 def day_of_millis(col: str) -> F.Column:

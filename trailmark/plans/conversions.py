@@ -19,24 +19,29 @@ DELIVERY_COLUMNS = (
 )
 
 
+# Partition of events whose client sent a time that no calendar has.
+UNDATED = "0001-01-01"
+
+
 def with_day(event_log: DataFrame) -> DataFrame:
-    return event_log.withColumn("day", F.to_date(F.timestamp_seconds("timestamp")))
+    return event_log.withColumn("day", F.coalesce(common.day_of_seconds("timestamp"), F.lit(UNDATED).cast("date")))
 
 
 def append_event_log(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Add event_log rows, partitioned by UTC day of ``timestamp``.
 
     Rows are keyed by ``id`` (the request id): the touched days are rewritten
-    with the union of stored and new rows, keeping one row per id, so writing
-    the same requests again (a retried batch, a restart) stores nothing twice.
+    with the stored rows and the new ones whose id isn't stored yet, so writing
+    the same requests again (a retried batch, a restart) stores nothing twice
+    and keeps the delivery outcomes stored since.
     """
     new = with_day(rows.select(*EVENT_LOG_COLUMNS))
     if not path_exists(spark, path):
         write_table(new, path, ["day"])
         return
     days = new.select("day").distinct()
-    stored = spark.read.parquet(path).join(days, "day", "left_semi")
-    merged = stored.unionByName(new).dropDuplicates(["id"])
+    stored = spark.read.schema(new.schema).parquet(path).join(days, "day", "left_semi")
+    merged = stored.unionByName(new.dropDuplicates(["id"]).join(stored.select("id"), "id", "left_anti"))
     replace_partitions(spark, merged, path, ["day"])
 
 
@@ -51,7 +56,7 @@ def apply_receipts_to_log(spark: SparkSession, path: str, receipts: DataFrame,
     result does not depend on batch boundaries and re-applying changes
     nothing.
     """
-    log = spark.read.parquet(path)
+    log = with_day(read_path(spark, path, "event_log").select(*EVENT_LOG_COLUMNS))
     fresh = receipts if new_receipts is None else new_receipts
     ids = fresh.select(F.col("request_id").alias("id")).distinct()
     days = log.join(ids, "id", "left_semi").select("day").distinct()
@@ -69,7 +74,7 @@ def write_outbox(spark: SparkSession, path: str, outbox: DataFrame) -> None:
         write_table(rows, path, ["bucket"])
         return
     buckets = rows.select("bucket").distinct()
-    stored = spark.read.parquet(path).join(buckets, "bucket", "left_semi")
+    stored = spark.read.schema(rows.schema).parquet(path).join(buckets, "bucket", "left_semi")
     merged = stored.unionByName(rows).dropDuplicates(["request_id", "destination"])
     replace_partitions(spark, merged, path, ["bucket"])
 

@@ -8,12 +8,15 @@ session channel.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, SiteConfig
 from trailmark.functions.text import blank_as, money_sum, present, round_half_up
 from trailmark.operators import sessions as S
+from trailmark.operators.joins import left_join_present
 from trailmark.plans import common
 
 STAGE_NEW, STAGE_QUALIFIED, STAGE_QUOTED, STAGE_WON, STAGE_LOST = "novo", "qualificado", "orcado", "ganho", "perdido"
@@ -30,6 +33,24 @@ STATE_CODES = (
 UNKNOWN_ORIGIN = "desconhecido"
 PAID_ORIGINS = ("meta", "google")
 
+# Labels of the codes that the CRM's forms write.
+SEGMENT_LABELS = {
+    "product": {"divisorias_modular": "Divisórias Modular", "parede_drywall": "Parede Drywall", "forro_modular": "Forro Modular"},
+    "environment": {"residencial": "Residencial", "comercial": "Comercial"},
+    "property": {"sala_comercial": "Sala Comercial", "galpao": "Galpão", "casa": "Casa", "apartamento": "Apartamento"},
+    "loss_reason": {
+        "preco_alto": "Preço acima do esperado", "concorrente": "Fechou com concorrente", "sem_retorno": "Sem retorno",
+        "sem_orcamento": "Sem orçamento no momento", "projeto_pausado": "Projeto pausado/adiado",
+        "prazo_incompativel": "Prazo incompatível", "fora_regiao": "Fora da região",
+        "servico_nao_oferecido": "Serviço não oferecido", "desqualificado": "Desqualificado/curioso",
+        "pagamento_incompativel": "Pagamento incompatível", "pesquisando": "Ainda pesquisando",
+        "impossibilidade_tecnica": "Impossibilidade técnica", "obra_nao_pronta": "Obra não está pronta",
+        "decisao_terceiros": "Decisão de terceiros", "demora_atendimento": "Demora no atendimento",
+        "orcamento_comparativo": "Orçamento comparativo", "ticket_baixo": "Ticket muito baixo",
+        "desistiu": "Desistiu do projeto",
+    },
+}
+
 
 def _count_by(leads: DataFrame, column: str) -> DataFrame:
     return (leads.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("k"))
@@ -94,7 +115,7 @@ def attribute_leads(leads: DataFrame, session_channels: DataFrame) -> DataFrame:
     """Each lead with its stored origin and the effective origin after the
     web session's channel (if any) overrides it."""
     channels = session_channels.filter(F.col("channel").isNotNull())
-    joined = leads.join(channels, present(leads["web_ref"]) & (leads["web_ref"] == channels["session_id"]), "left")
+    joined = left_join_present(leads, channels.select(F.col("session_id").alias("web_ref"), "channel"), "web_ref")
     stored = blank_as(F.col("origin"), UNKNOWN_ORIGIN)
     resolved = F.col("channel").isNotNull()
     return joined.select(
@@ -109,13 +130,10 @@ def attribute_leads(leads: DataFrame, session_channels: DataFrame) -> DataFrame:
 
 
 def attributed_leads(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW,
-                     site: SiteConfig = DEFAULT_SITE) -> DataFrame:
-    """Window leads attributed with the channels of the sessions they reference.
-
-    Only the hits of referenced visitors are folded (semi-join before the
-    aggregation), so the cost follows the number of leads, not the hit log.
-    """
-    leads = common.crm_leads(spark, data_dir, window)
+                     site: SiteConfig = DEFAULT_SITE, leads: DataFrame | None = None) -> DataFrame:
+    """Window leads (or the given ``leads``) attributed with the channels of
+    the sessions they reference."""
+    leads = common.crm_leads(spark, data_dir, window) if leads is None else leads
     refs = leads.filter(present(F.col("web_ref"))).select(F.col("web_ref").alias("session_id"))
     sess = common.sessions(spark, data_dir, site, only_sessions=refs)
     return attribute_leads(leads, S.session_channel(sess))
@@ -199,6 +217,24 @@ def state_distribution(by_state: DataFrame) -> DataFrame:
     return _share_of_max(df).orderBy("pos").select("k", "label", "n", "pct_of_max")
 
 
+def segment_distribution(leads: DataFrame) -> DataFrame:
+    """Leads by product, environment, property type, loss reason and city,
+    labelled, with each value's share of its segment's largest.  A code
+    without a label is shown as it is."""
+    counts = {"product": crm_by_product(leads), "environment": crm_by_environment(leads), "property": crm_by_property(leads),
+              "loss_reason": crm_loss_reasons(leads), "city": crm_top_cities(leads)}
+    parts = []
+    for segment, df in counts.items():
+        uf = F.col("uf") if segment == "city" else F.lit(None).cast("string")
+        known = SEGMENT_LABELS.get(segment, {})
+        named = F.coalesce(*(F.when(F.col("k") == code, label) for code, label in known.items()), F.col("k"))
+        label = F.when(present(uf), F.concat_ws("/", "k", uf)).otherwise(named)
+        parts.append(df.select(F.lit(segment).alias("segment"), "k", uf.alias("uf"), label.alias("label"), "n"))
+    rows = reduce(DataFrame.unionByName, parts)
+    largest = rows.groupBy("segment").agg(F.max("n").alias("max_n"))
+    return _share_of_max(rows.join(largest, "segment")).select("segment", "k", "uf", "label", "n", "pct_of_max")
+
+
 def _share_of_max(df: DataFrame) -> DataFrame:
     """``round(100 n / max(1, max_n))``, halves up."""
     pct = round_half_up(F.lit(100) * F.col("n") / F.greatest(F.lit(1), F.coalesce(F.col("max_n"), F.lit(0))))
@@ -216,6 +252,11 @@ def crm_funnel_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm_funnel(_leads(spark, data_dir))
 
 
+def segment_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM leads by product, environment, property type, loss reason and city, labelled, with shares of the largest."""
+    return segment_distribution(_leads(spark, data_dir))
+
+
 def crm_deal_value_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted value still pending and value won among CRM leads of the window."""
     return crm_deal_value(_leads(spark, data_dir))

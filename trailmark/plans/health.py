@@ -118,7 +118,7 @@ def delivery_outcomes_daily(log_with_receipts: DataFrame) -> DataFrame:
     """Per UTC day and destination: human events, delivered, failed, pending."""
     df = log_with_receipts.filter(F.col("is_bot") == 0)
     per_dest = df.select(
-        F.to_date(F.timestamp_seconds("timestamp")).alias("day"),
+        common.day_of_seconds("timestamp").alias("day"),
         F.explode(F.array(*(
             F.struct(F.lit(d).alias("destination"), F.col(f"{d}_response_ok").alias("ok"),
                      F.col(f"{d}_has_receipt").alias("has_receipt"))

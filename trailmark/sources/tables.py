@@ -152,10 +152,9 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
-    try:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
-    finally:
-        remove_own_path(spark, staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    # Only now: after a failed swap the staged copy may be the only complete one.
+    remove_own_path(spark, staging)
 
 

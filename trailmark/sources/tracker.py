@@ -23,8 +23,9 @@ def parse_tracker_requests(requests: DataFrame) -> DataFrame:
     and a quoted ``event_time`` such as "5" is accepted as 5.
     """
     body = F.col("body")
-    keys = F.json_object_keys(body)
-    is_object = F.coalesce(keys.isNotNull() & js_trim(body).endswith("}"), F.lit(False))
+    # As the only element of an array, so that text after the object counts too.
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>")
+    is_object = F.coalesce(F.json_object_keys(body).isNotNull() & (F.size(alone) == 1), F.lit(False))
     parsed = F.from_json(body, schemas.TRACKER_BODY)
     df = requests.withColumns({"is_object": is_object, "b": parsed})
     t = F.col("b.event_time")

@@ -14,8 +14,8 @@ replays a batch stores nothing twice.
 * receipts: receipts are kept in a receipts table and folded into the
   event_log days they touch; receipts of events not logged yet stay there
   until the event arrives.
-* spend: landed pages and chunks are kept until their run is complete, then
-  complete runs are applied in run order and audited, each run once.
+* spend: landed pages and chunks are kept, and the dates that a batch brings
+  are loaded from all of them, so order and batch boundaries don't matter.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from trailmark.plans import conversions as CP
 from trailmark.plans import spend as SP
 from trailmark.plans import traffic as TP
 from trailmark.sources import ads
-from trailmark.sources.tables import new_run_dir, path_exists, read_path, replace_partitions, write_table
+from trailmark.sources.tables import new_run_dir, path_exists, read_path, replace_partitions, workspace, write_table
 from trailmark.sources.tracker import parse_tracker_requests, rejected_requests
 
 
@@ -83,7 +83,7 @@ def _merge_state_batch(spark: SparkSession, table: str, states: DataFrame, n_buc
     touched = [r["bucket"] for r in inc.select("bucket").distinct().collect()]
     if not touched:
         return
-    stored = TP.read_session_states(spark, table).filter(F.col("bucket").isin(touched))
+    stored = TP.read_session_states(spark, table, states).filter(F.col("bucket").isin(touched))
     merged = TP.with_bucket(S.merge_states(stored.drop("bucket"), inc.drop("bucket")), n_buckets)
     replace_partitions(spark, merged, table, ["bucket"])
 
@@ -118,15 +118,12 @@ def conversions_stream(spark: SparkSession, requests_glob: str, data_dir: str, o
         parsed = parse_tracker_requests(batch)
         with_ids = C.request_session_ids(parsed.filter(F.col("is_object")), site)
         rows = common.tracked_hit_rows(bs, data_dir, site, with_ids.select("session_id"))
-        enriched = C.enrich_conversions(parsed, rows, S.fold_sessions(rows), site).persist()
-        try:
-            rejects = rejected_requests(parsed).withColumn("batch_id", F.lit(batch_id))
-            rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
-            events = C.event_log_rows(enriched)
-            append_events_with_held_receipts(bs, out_dir, events)
-            CP.write_outbox(bs, f"{out_dir}/outbox", C.outbox_rows(enriched, site))
-        finally:
-            enriched.unpersist()
+        workspace(bs)
+        enriched = C.enrich_conversions(parsed, rows, S.fold_sessions(rows), site).checkpoint()
+        rejects = rejected_requests(parsed).withColumn("batch_id", F.lit(batch_id))
+        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
+        append_events_with_held_receipts(bs, out_dir, C.event_log_rows(enriched))
+        CP.write_outbox(bs, f"{out_dir}/outbox", C.outbox_rows(enriched, site))
 
     return _run(stream.writeStream.foreachBatch(ingest), checkpoint, once)
 
@@ -198,54 +195,46 @@ def complete_meta_runs(pages: DataFrame) -> DataFrame:
     return per_run.filter(F.col("last").isNotNull() & (F.col("n") == F.col("last") + 1)).select("sync_run_id")
 
 
-def complete_google_runs(chunks: DataFrame) -> DataFrame:
-    """Runs holding both their campaign and keyword results, chunks numbered from 0 without gaps."""
-    per_kind = chunks.groupBy("sync_run_id", "query_kind").agg(
-        F.count_distinct("chunk_no").alias("n"), F.max("chunk_no").alias("last"))
-    ok = per_kind.filter(F.col("n") == F.col("last") + 1)
-    return ok.groupBy("sync_run_id").agg(F.count_distinct("query_kind").alias("kinds")).filter(
-        F.col("kinds") == 2).select("sync_run_id")
-
-
 def spend_sync_stream(spark: SparkSession, pages_glob: str, chunks_glob: str, out_dir: str, checkpoint: str,
                       once: bool = True, max_files: int | None = None):
     """Apply landed Meta pages and Google chunks to ad_spend as they arrive.
 
-    Pages and chunks are kept in landing tables until their run is complete;
-    complete runs not yet audited are then applied together (in run order, by
-    the last-write-wins rule) and audited.  The audit log is the record of
-    applied runs, so a late or repeated file never applies a run twice.  The
-    audit is written after the tables: a batch cut short is redone whole on
-    restart, and redoing an upsert of the same runs changes nothing.
+    Responses are kept in landing tables.  Each micro-batch loads the dates of
+    the runs that it brings anew, from all that has landed, and the latest run
+    wins for each key.  So it makes no difference whether a run arrives whole
+    or in parts, late, or twice.  A Meta run counts once its last page is
+    there; Google's chunks don't tell which is the last, so each counts at
+    once.  The audit has one row per run and is written after the tables: a
+    batch cut short is redone whole on restart.
     """
     spend_path, kw_path, audit_path = f"{out_dir}/ad_spend", f"{out_dir}/keyword_stats", f"{out_dir}/sync_log"
     meta_land, google_land = f"{out_dir}/landing_meta", f"{out_dir}/landing_google"
 
-    def applied_runs(bs: SparkSession) -> DataFrame:
-        if path_exists(bs, audit_path):
-            return bs.read.parquet(audit_path).select("sync_run_id")
-        return bs.createDataFrame([], "sync_run_id bigint")
+    def of_these_dates(rows: DataFrame, runs: DataFrame) -> DataFrame:
+        dates = rows.join(runs, "sync_run_id", "left_semi").select("date").distinct()
+        return rows.join(dates, "date", "left_semi")
 
     def meta_batch(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{meta_land}/batch_id={batch_id}")
         landed = bs.read.schema(schemas.META_INSIGHT_PAGES).parquet(meta_land).dropDuplicates(["sync_run_id", "page_no"])
-        ready = complete_meta_runs(landed).join(applied_runs(bs), "sync_run_id", "left_anti")
-        # Fixed before anything is written: the audit written below must not
-        # change which runs this batch applies.
-        pages = landed.join(ready, "sync_run_id", "left_semi").checkpoint()
-        if not pages.isEmpty():
-            SP.sync_meta(bs, pages, spend_path, audit_path)
+        pages = landed.join(complete_meta_runs(landed), "sync_run_id", "left_semi")
+        runs = batch.select("sync_run_id").distinct()
+        SP.apply_spend(bs, spend_path, P.latest_spend_rows(of_these_dates(SP.meta_loads(pages), runs), "page_no"))
+        pages = pages.join(runs, "sync_run_id", "left_semi")
+        SP.write_audit(audit_path, P.meta_audit_rows(pages, ads.meta_spend_rows(pages)))
 
     def google_batch(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{google_land}/batch_id={batch_id}")
-        landed = bs.read.schema(schemas.GOOGLE_ADS_RESULTS).parquet(google_land).dropDuplicates(
+        chunks = bs.read.schema(schemas.GOOGLE_ADS_RESULTS).parquet(google_land).dropDuplicates(
             ["sync_run_id", "query_kind", "chunk_no"])
-        ready = complete_google_runs(landed).join(applied_runs(bs), "sync_run_id", "left_anti")
-        chunks = landed.join(ready, "sync_run_id", "left_semi").checkpoint()
-        if not chunks.isEmpty():
-            SP.sync_google(bs, chunks, spend_path, kw_path, audit_path)
+        runs = batch.select("sync_run_id").distinct()
+        camp, kw = SP.google_loads(chunks)
+        SP.apply_spend(bs, spend_path, P.latest_spend_rows(of_these_dates(camp, runs), "chunk_no"))
+        SP.apply_keywords(bs, kw_path, P.latest_keyword_rows(of_these_dates(kw, runs)))
+        chunks = chunks.join(runs, "sync_run_id", "left_semi")
+        SP.write_audit(audit_path, P.google_audit_rows(chunks, ads.google_spend_rows(chunks), ads.google_keyword_rows(chunks)))
 
     q1 = _run(file_stream(spark, pages_glob, "meta_insight_pages", max_files).writeStream.foreachBatch(meta_batch),
               f"{checkpoint}/meta", once)
