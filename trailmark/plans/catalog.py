@@ -44,6 +44,9 @@ REPORTS = {
     "revenue_rollup": crm.revenue_rollup_query,
     "stage_distribution": crm.stage_distribution_query,
     "segment_distribution": crm.segment_distribution_query,
+    "funnel_stage_times": crm.funnel_stage_times_query,
+    "campaign_cost_per_lead": traffic.campaign_cost_per_lead_query,
+    "visits_from_page_hits": traffic.visits_from_page_hits_query,
     "state_distribution": crm.state_distribution_query,
     "hit_enrichment": traffic.hit_enrichment_query,
     "cookie_values": traffic.cookie_values_query,

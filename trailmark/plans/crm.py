@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmark.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, SiteConfig
@@ -241,6 +241,24 @@ def _share_of_max(df: DataFrame) -> DataFrame:
     return df.withColumn("pct_of_max", pct.cast("int"))
 
 
+def funnel_stage_times(leads: DataFrame, changes: DataFrame) -> DataFrame:
+    """How often and how fast leads move from one stage to another.
+
+    A lead's changes count in order of ``changed_at``, then ``change_id``; one
+    without a stage, or to the stage that the lead is in already, is no move.
+    """
+    steps = changes.filter(present(F.col("stage"))).join(
+        leads.filter(F.col("deleted_at").isNull()).select("lead_id"), "lead_id", "left_semi")
+    by_time = Window.partitionBy("lead_id").orderBy("changed_at", "change_id")
+    entered = steps.withColumn("before", F.lag("stage").over(by_time)).filter(~F.col("stage").eqNullSafe(F.col("before")))
+    moves = entered.select(
+        "lead_id", F.lag("stage").over(by_time).alias("from_stage"), F.col("stage").alias("to_stage"),
+        ((F.col("changed_at") - F.lag("changed_at").over(by_time)) / 86_400_000.0).alias("days")).filter(F.col("from_stage").isNotNull())
+    return moves.groupBy("from_stage", "to_stage").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("lead_id").alias("leads"),
+        F.avg("days").alias("mean_days"), F.median("days").alias("median_days"))
+
+
 # ---- (spark, data_dir) entry points --------------------------------------------------------
 
 def _leads(spark, data_dir):
@@ -257,6 +275,11 @@ def segment_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_distribution(_leads(spark, data_dir))
 
 
+def funnel_stage_times_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long CRM leads take from one funnel stage to the next, over all time."""
+    return funnel_stage_times(common.table(spark, data_dir, "crm_leads"), common.table(spark, data_dir, "crm_stage_changes"))
+
+
 def crm_deal_value_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted value still pending and value won among CRM leads of the window."""
     return crm_deal_value(_leads(spark, data_dir))

@@ -10,10 +10,11 @@ from pyspark.sql.window import Window
 
 from trailmark.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, SiteConfig
 from trailmark.functions import agents
-from trailmark.functions.text import present
+from trailmark.functions.text import blank_as, present
 from trailmark.operators import hits as H
 from trailmark.operators import sessions as S
 from trailmark.operators.identity import identity_clusters
+from trailmark.operators.joins import left_join_present
 from trailmark.plans import common
 from trailmark.sources.tables import new_run_dir, path_exists, replace_partitions
 
@@ -209,6 +210,71 @@ def channel_conversion_rates_query(spark: SparkSession, data_dir: str) -> DataFr
 NOT_SET = "(not set)"
 
 
+def campaign_cost_per_lead(spend: DataFrame, tags: DataFrame, web_leads: DataFrame, crm_leads: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per campaign tag: investment, web leads, CRM leads and the cost of each.
+
+    ``web_leads`` and ``crm_leads`` have the ``session_id`` they came from;
+    spend finds its tag by platform and campaign.  What has no tag counts as
+    not set, so the sums are those of all spend and all leads.
+    """
+    def counted(leads: DataFrame, name: str) -> DataFrame:
+        found = left_join_present(leads.select("session_id"), sessions.select("session_id", "utm_campaign"), "session_id")
+        return found.groupBy(blank_as(F.col("utm_campaign"), NOT_SET).alias("utm_campaign")).agg(F.count(F.lit(1)).alias(name))
+
+    invest = (spend.join(tags, ["platform", "campaign_id"], "left").groupBy(blank_as(F.col("utm_campaign"), NOT_SET).alias("utm_campaign"))
+              .agg((F.sum("spend_cents") / 100.0).alias("invest")))
+    joined = invest.join(counted(web_leads, "web_leads"), "utm_campaign", "full").join(counted(crm_leads, "crm_leads"), "utm_campaign", "full")
+    rows = joined.select("utm_campaign", F.coalesce("invest", F.lit(0.0)).alias("invest"),
+                         *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("web_leads", "crm_leads")))
+    cost = lambda n: F.when(F.col(n) > 0, F.col("invest") / F.col(n))
+    return rows.select("*", cost("web_leads").alias("cost_per_web_lead"), cost("crm_leads").alias("cost_per_crm_lead"))
+
+
+def campaign_cost_per_lead_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per web lead and per CRM lead of every campaign tag over the report window."""
+    window = DEFAULT_WINDOW
+    web = common.light_event_log(spark, data_dir).filter(
+        (F.col("event_name") == LEAD_EVENT) & (F.col("is_bot") == 0) & F.col("timestamp").between(window.start_s, window.now))
+    crm = common.crm_leads(spark, data_dir, window).select(F.col("web_ref").alias("session_id"))
+    sessions = common.sessions(spark, data_dir, only_sessions=web.select("session_id").unionByName(crm))
+    spend = common.spend_in_window(common.table(spark, data_dir, "ad_spend"), window)
+    return campaign_cost_per_lead(spend, common.table(spark, data_dir, "campaign_tags"), web, crm, sessions)
+
+
+VISIT_GAP_MS = 1_800_000
+DAY_MS = 86_400_000
+
+
+def visits(hits: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Tracked hits cut into visits: a visitor's first hit starts one, and so
+    does each hit ``gap_ms`` or more after the one before.
+
+    A visitor's hits are put in order day by day, so none with very many is
+    left to a single task; what earlier days add to a day, the time of the last
+    hit and the number of visits, comes from one summary row per day.
+    """
+    hits = hits.dropDuplicates(["hit_id"]).withColumn("day", F.floor(F.col("ts_ms") / DAY_MS))
+    in_day, days = Window.partitionBy("session_id", "day").orderBy("ts_ms", "hit_id"), Window.partitionBy("session_id").orderBy("day")
+    ends = hits.groupBy("session_id", "day").agg(F.max("ts_ms").alias("last_ms")).select(
+        "session_id", "day", F.lag("last_ms").over(days).alias("last_ms"))
+    before = F.coalesce(F.lag("ts_ms").over(in_day), F.col("last_ms"))
+    starts = F.when(before.isNull() | (F.col("ts_ms") - before >= gap_ms), 1).otherwise(0)
+    hits = hits.join(ends, ["session_id", "day"]).withColumn("starts", starts)
+    earlier = hits.groupBy("session_id", "day").agg(F.sum("starts").alias("n")).select(
+        "session_id", "day", (F.sum("n").over(days) - F.col("n")).alias("earlier"))
+    numbered = hits.withColumn("in_day", F.sum("starts").over(in_day)).join(earlier, ["session_id", "day"])
+    first = F.min_by(F.struct("landing_url", "gclid", "fbclid", "utm_source", "utm_medium"), F.struct("ts_ms", "hit_id"))
+    found = numbered.groupBy("session_id", (F.col("earlier") + F.col("in_day")).alias("visit_no")).agg(
+        F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("hits"), first.alias("first"))
+    channel = S.channel(F.col("first.gclid"), F.col("first.fbclid"), F.lit(""), F.col("first.utm_source"), F.col("first.utm_medium"))
+    return found.select("session_id", "visit_no", "start_ms", "end_ms", "hits", "first.landing_url", channel.alias("channel"))
+
+
+def visits_from_page_hits_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visitor's visits, ended by 30 minutes without a hit, with landing page and channel."""
+    return visits(common.tracked_hit_rows(spark, data_dir))
+
+
 def campaign_conversion(sessions: DataFrame, events: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per channel and campaign: visitor sessions created in the window, how
     many of them produced a human Lead event in the window, those events, and

@@ -155,7 +155,13 @@ COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
     "sync_log": {"rows_upserted": 0},
 }
 
+CRM_STAGE_CHANGES = struct(("change_id", L), ("lead_id", L), ("stage", S), ("changed_at", L))
+
+CAMPAIGN_TAGS = struct(("platform", S), ("campaign_id", S), ("utm_campaign", S))
+
 TABLES: dict[str, T.StructType] = {
+    "crm_stage_changes": CRM_STAGE_CHANGES,
+    "campaign_tags": CAMPAIGN_TAGS,
     "page_hits": PAGE_HITS,
     "tracker_requests": TRACKER_REQUESTS,
     "delivery_receipts": DELIVERY_RECEIPTS,
