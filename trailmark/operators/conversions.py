@@ -32,6 +32,10 @@ def _first_present(*cols: Column) -> Column:
     return expr.otherwise(F.lit(""))
 
 
+# What a visitor's session adds to a request.
+SESSION_IDS = ("fbp", "fbc", "fbclid", "external_id")
+
+
 def request_session_ids(parsed: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Add the request's cookie pairs (``pairs``) and visitor ``session_id`` ('' without cookie)."""
     df = parsed.withColumn("pairs", cookie_pairs(F.col("cookie")))
@@ -55,8 +59,22 @@ def enrich_conversions(
     df = request_session_ids(parsed.filter(F.col("is_object")), site)
     at = S.session_at_arrival(hit_rows, states, df.select("request_id", "session_id", "received_ms"),
                               ("fbc", "fbclid"), bucket_ms)
-    at = at.select("request_id", *(F.col(c).alias(f"session_{c}") for c in ("fbp", "fbc", "fbclid", "external_id")))
-    df = df.join(at, "request_id", "left")
+    at = at.select("request_id", *(F.col(c).alias(f"session_{c}") for c in SESSION_IDS))
+    return _with_derived_columns(df.join(at, "request_id", "left"), site)
+
+
+def enrich_requests(parsed: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """The columns of :func:`enrich_conversions` as far as requests alone tell.
+
+    It reads no hits.  Right are all columns on analytics ids, contacts,
+    browsers and bots, ``pixel_was_blocked`` and ``itp_cookie_extended``; the
+    resolved Meta ids and their sources lack what only the session knows.
+    """
+    df = request_session_ids(parsed.filter(F.col("is_object")), site)
+    return _with_derived_columns(df.withColumns({f"session_{c}": F.lit(None).cast("string") for c in SESSION_IDS}), site)
+
+
+def _with_derived_columns(df: DataFrame, site: SiteConfig) -> DataFrame:
     p = F.col("pairs")
 
     def ud(field: str) -> Column:

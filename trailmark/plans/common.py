@@ -70,14 +70,30 @@ def enriched_conversions(
     return C.enrich_conversions(parsed, rows, S.fold_sessions(rows), site)
 
 
-def conversion_event_log(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+def conversion_event_log(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE,
+                         parsed: DataFrame | None = None) -> DataFrame:
     """``event_log`` rows before any receipt."""
-    return C.event_log_rows(enriched_conversions(spark, data_dir, site))
+    return C.event_log_rows(enriched_conversions(spark, data_dir, site, parsed))
 
 
-def event_log_with_receipts(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+def event_log_with_receipts(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE,
+                            parsed: DataFrame | None = None) -> DataFrame:
     """``event_log`` rows with delivery receipts folded in (plus ``*_has_receipt``)."""
-    return C.apply_receipts(conversion_event_log(spark, data_dir, site), table(spark, data_dir, "delivery_receipts"))
+    return C.apply_receipts(conversion_event_log(spark, data_dir, site, parsed), table(spark, data_dir, "delivery_receipts"))
+
+
+def event_log_of_requests(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """``event_log`` rows for reports that need nothing from page hits (see ``enrich_requests``)."""
+    return C.event_log_rows(C.enrich_requests(parse_tracker_requests(table(spark, data_dir, "tracker_requests")), site))
+
+
+def event_page(spark: SparkSession, data_dir: str, page: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """``event_log_with_receipts`` of the few events whose ``id`` is in ``page``;
+    only their requests are enriched."""
+    workspace(spark)
+    ids = page.select(F.col("id").alias("request_id"))
+    requests = table(spark, data_dir, "tracker_requests").join(F.broadcast(ids), "request_id", "left_semi")
+    return event_log_with_receipts(spark, data_dir, site, parse_tracker_requests(requests).checkpoint())
 
 
 def window_leads(leads: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:

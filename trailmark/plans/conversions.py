@@ -122,7 +122,8 @@ def meta_id_resolution_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ga_id_resolution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversion's analytics client and session ids from both cookie formats, with fallbacks."""
-    return C.ga_id_resolution(common.enriched_conversions(spark, data_dir))
+    requests = parse_tracker_requests(common.table(spark, data_dir, "tracker_requests"))
+    return C.ga_id_resolution(C.enrich_requests(requests))
 
 
 def contact_match_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:

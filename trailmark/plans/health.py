@@ -32,15 +32,14 @@ def lead_feed(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT
     """Newest Lead events of the window with their delivery outcomes and the
     current campaign context of their session.
 
-    The page is cut first; only the at most ``limit`` visitors on it have
-    their hits folded, so the session lookup is bounded by the page size.
+    The page is cut first, and only its events are enriched.
     """
     page = FeedPage(limit=limit, max_limit=500)
-    log = common.event_log_with_receipts(spark, data_dir, site)
-    df = log.filter((F.col("event_name") == LEAD) & (F.col("timestamp") >= F.lit(window.start_s)))
+    df = common.light_event_log(spark, data_dir, site).filter((F.col("event_name") == LEAD) & (F.col("timestamp") >= F.lit(window.start_s)))
     if not include_bots:
         df = df.filter(F.col("is_bot") == 0)
-    top = df.orderBy(F.desc("timestamp"), F.desc("id")).limit(page.limit).select(*LEAD_FEED_EVENT_COLUMNS)
+    top = df.orderBy(F.desc("timestamp"), F.desc("id")).limit(page.limit)
+    top = common.event_page(spark, data_dir, top, site).select(*LEAD_FEED_EVENT_COLUMNS)
     sess = common.sessions(spark, data_dir, site, only_sessions=top.select("session_id"))
     joined = top.join(F.broadcast(sess.select("session_id", *LEAD_FEED_SESSION_COLUMNS)), "session_id", "left")
     return joined.orderBy(F.desc("timestamp"), F.desc("id")).select(*LEAD_FEED_EVENT_COLUMNS, *LEAD_FEED_SESSION_COLUMNS)
@@ -57,13 +56,17 @@ def leads_by_source(spark: SparkSession, data_dir: str, window: ReportWindow = D
             .orderBy(F.desc("count"), F.asc("utm_source")))
 
 
-def event_feed(log: DataFrame, event: str = "", limit: int = 100, offset: int = 0) -> DataFrame:
+def event_feed(spark: SparkSession, data_dir: str, event: str = "", limit: int = 100, offset: int = 0,
+               site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """A page of the newest logged events; it is cut first, and only its events are enriched."""
     page = FeedPage(limit=limit, offset=offset, max_limit=500)
-    df = log.filter(F.col("event_name") == F.lit(event)) if event else log
-    df = df.orderBy(F.desc("timestamp"), F.desc("id"))
+    newest = F.desc("timestamp"), F.desc("id")
+    log = common.light_event_log(spark, data_dir, site)
+    df = (log.filter(F.col("event_name") == F.lit(event)) if event else log).orderBy(*newest)
     if page.offset:
         df = df.offset(page.offset)
-    return df.limit(page.limit).select(F.col("id").alias("rowid"), *EVENT_FEED_COLUMNS)
+    found = common.event_page(spark, data_dir, df.limit(page.limit), site)
+    return found.orderBy(*newest).select(F.col("id").alias("rowid"), *EVENT_FEED_COLUMNS)
 
 
 def lead_delivery_summary(log: DataFrame) -> DataFrame:
@@ -154,6 +157,11 @@ def sync_health_daily(sync_log: DataFrame) -> DataFrame:
 
 # ---- (spark, data_dir) entry points --------------------------------------------------------
 
+def _delivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with their delivery outcomes, without anything from page hits."""
+    return C.apply_receipts(common.event_log_of_requests(spark, data_dir), common.table(spark, data_dir, "delivery_receipts"))
+
+
 def lead_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest human Lead events of the window with delivery outcomes and their session's campaign context."""
     return lead_feed(spark, data_dir)
@@ -166,12 +174,12 @@ def leads_by_source_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A page of the newest logged conversion events, optionally of one name, with tracking-health columns."""
-    return event_feed(common.event_log_with_receipts(spark, data_dir))
+    return event_feed(spark, data_dir)
 
 
 def lead_delivery_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time Lead events with Meta delivery successes, failures and bots."""
-    return lead_delivery_summary(common.event_log_with_receipts(spark, data_dir))
+    return lead_delivery_summary(_delivered_requests(spark, data_dir))
 
 
 def recovery_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +189,7 @@ def recovery_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def browser_breakdown_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time human Lead events per browser with pixel blocking and cookie-extension counts."""
-    return browser_breakdown(common.conversion_event_log(spark, data_dir))
+    return browser_breakdown(common.event_log_of_requests(spark, data_dir))
 
 
 def repeated_event_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +199,7 @@ def repeated_event_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_outcomes_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily delivery per destination: delivered, failed and still pending events."""
-    return delivery_outcomes_daily(common.event_log_with_receipts(spark, data_dir))
+    return delivery_outcomes_daily(_delivered_requests(spark, data_dir))
 
 
 def last_successful_sync_query(spark: SparkSession, data_dir: str) -> DataFrame:
