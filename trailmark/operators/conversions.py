@@ -220,10 +220,6 @@ _EVENT_LOG_TYPES = [
 ]
 
 
-def _json_or_null(struct_col: Column) -> Column:
-    return F.to_json(struct_col)
-
-
 def _hash_list(c: str) -> Column:
     return F.when(F.col(c) != F.lit(""), F.array(F.col(c)))
 
@@ -286,6 +282,32 @@ def outbox_rows(enriched: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFra
     return out.withColumn("payload", F.when(F.col("skip_reason") == F.lit(""), F.col("payload")))
 
 
+def undelivered_events(enriched: DataFrame, receipts: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Events that no receipt says a destination has taken, once each, with the
+    payload to send again.
+
+    Browsers repeat a request whose answer they miss, so requests of equal
+    ``event_name`` and ``event_id`` are one event, sent as the first of them
+    was; without an ``event_id`` each request is its own.  ``outcome`` tells
+    whether the event was refused (``rejected``), lost on the way (``failed``)
+    or never answered (``pending``).
+    """
+    requests = accepted(enriched)
+    payloads = outbox_rows(requests, site).filter(F.col("payload").isNotNull()).dropDuplicates(["request_id", "destination"])
+    names = requests.select("request_id", "event_name", or_empty(F.col("event_id")).alias("event_id")).dropDuplicates(["request_id"])
+    status = F.col("status_code")
+    answers = receipts.groupBy("request_id", "destination").agg(
+        F.max(F.coalesce(status.between(200, 299), F.lit(False))).alias("taken"), F.max(F.coalesce(status.between(400, 499), F.lit(False))).alias("refused"))
+    rows = payloads.join(names, "request_id").join(answers, ["request_id", "destination"], "left")
+    alone = F.when(F.col("event_id") == "", F.col("request_id"))
+    events = rows.groupBy("destination", "event_name", "event_id", alone.alias("alone")).agg(
+        F.min(F.struct("request_id", "payload")).alias("first"), F.count(F.lit(1)).alias("requests"),
+        F.max("taken").alias("taken"), F.max("refused").alias("refused"))
+    outcome = F.when(F.col("refused"), "rejected").when(F.col("taken").isNotNull(), "failed").otherwise("pending")
+    return events.filter(~F.coalesce("taken", F.lit(False))).select(
+        "destination", "first.request_id", "event_name", "event_id", "requests", outcome.alias("outcome"), "first.payload")
+
+
 def best_receipts(receipts: DataFrame) -> DataFrame:
     """One outcome per request and destination from its receipts.
 

@@ -7,6 +7,10 @@ tables.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,15 +130,37 @@ def _rank(df: DataFrame, order) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
 
 
+@dataclass(frozen=True)
+class WebHistory:
+    """What reports of any window need from the logs of hits and requests: times
+    of Lead events and of new sessions, and the channels of CRM leads' sessions."""
+
+    leads: DataFrame
+    sessions: DataFrame
+    channels: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, crm_leads: DataFrame, site: SiteConfig = DEFAULT_SITE) -> "WebHistory":
+        return cls(traffic.lead_times(spark, data_dir, site), traffic.session_times(spark, data_dir, site),
+                   crm.lead_session_channels(spark, data_dir, crm_leads, site))
+
+    def checkpoint(self) -> "WebHistory":
+        """The same, read from the shared folder, so that several reports don't read the logs again."""
+        return WebHistory(self.leads.checkpoint(), self.sessions.checkpoint(), self.channels.checkpoint())
+
+
 def report_document(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW,
-                    site: SiteConfig = DEFAULT_SITE, with_crm: bool = True) -> DataFrame:
+                    site: SiteConfig = DEFAULT_SITE, with_crm: bool = True, web: WebHistory | None = None) -> DataFrame:
     """Every CRM and ads result of the window as one nested row (``crm`` and
     ``ads`` as JSON text), the document the dashboard renders.  Without a CRM
-    (none stored, or ``with_crm`` off) its figures are 0 and its lists empty."""
+    (none stored, or ``with_crm`` off) ``crm`` is NULL."""
+    with_crm = with_crm and common.has_crm(spark, data_dir)
+    leads = common.crm_leads(spark, data_dir, window) if with_crm else common.no_crm_leads(spark)
+    web = web or WebHistory.of(spark, data_dir, leads, site)
     spend = common.spend_in_window(common.table(spark, data_dir, "ad_spend"), window)
     keywords = common.spend_in_window(common.table(spark, data_dir, "keyword_stats"), window)
     totals = spend_by_platform(spend)
-    counts = traffic.web_traffic_counts_df(spark, data_dir, window, site)
+    counts = traffic.web_traffic_counts(web.leads, web.sessions, window)
     ads_parts = [
         totals, counts,
         _collect_sorted(spend_daily(spend).select(F.date_format("date", "yyyy-MM-dd").alias("date"), "invest"),
@@ -147,14 +173,20 @@ def report_document(spark: SparkSession, data_dir: str, window: ReportWindow = D
     ads = ads_parts[0]
     for p in ads_parts[1:]:
         ads = common.with_scalars(ads, p)
-    ads_json = ads.select(F.to_json(F.struct(*ads.columns)).alias("ads"))
+    ads_json = ads.select(F.to_json(F.struct(*ads.columns), {"ignoreNullFields": "false"}).alias("ads"))
+    head = spark.range(1).select(
+        F.lit(window.start_date.isoformat()).alias("from"), F.lit(window.end_date.isoformat()).alias("to"),
+        F.lit(bool(with_crm)).alias("crm_bound"))
+    crm_json = _crm_section(spark, leads, web.channels) if with_crm else spark.range(1).select(F.lit(None).cast("string").alias("crm"))
+    return common.with_scalars(common.with_scalars(head, crm_json), ads_json)
 
-    with_crm = with_crm and common.has_crm(spark, data_dir)
-    leads = common.crm_leads(spark, data_dir, window) if with_crm else common.no_crm_leads(spark)
+
+def _crm_section(spark: SparkSession, leads: DataFrame, channels: DataFrame) -> DataFrame:
+    """The CRM results of ``leads`` as one row of JSON text."""
     # Five sections read the attributed leads; checkpointing them (one row per
     # CRM lead of the window) folds the visitors' hits once, not five times.
     workspace(spark)
-    attributed = crm.attributed_leads(spark, data_dir, window, site, leads).checkpoint()
+    attributed = crm.attribute_leads(leads, channels).checkpoint()
     funnel = (crm.crm_funnel(leads).groupBy(F.coalesce(F.col("stage"), F.lit("null")).alias("k"))
               .agg(F.sum("n").alias("n")))
     daily = crm.crm_daily_leads(leads).select(F.date_format("date", "yyyy-MM-dd").alias("k"), "n")
@@ -186,11 +218,7 @@ def report_document(spark: SparkSession, data_dir: str, window: ReportWindow = D
     crm_row = crm_parts[0]
     for p in crm_parts[1:]:
         crm_row = common.with_scalars(crm_row, p)
-    crm_json = crm_row.select(F.to_json(F.struct(*crm_row.columns), {"ignoreNullFields": "false"}).alias("crm"))
-    head = spark.range(1).select(
-        F.lit(window.start_date.isoformat()).alias("from"), F.lit(window.end_date.isoformat()).alias("to"),
-        F.lit(bool(with_crm)).alias("crm_bound"))
-    return common.with_scalars(common.with_scalars(head, crm_json), ads_json)
+    return crm_row.select(F.to_json(F.struct(*crm_row.columns), {"ignoreNullFields": "false"}).alias("crm"))
 
 
 def write_report_document(doc: DataFrame, path: str) -> None:
@@ -201,6 +229,31 @@ def write_report_document(doc: DataFrame, path: str) -> None:
     row_json.coalesce(1).write.mode("overwrite").text(path)
 
 
+def months(first: str, last: str) -> list[ReportWindow]:
+    """The calendar months from ``first`` to ``last`` (as in 2026-03), both included."""
+    start, end = (date.fromisoformat(f"{month}-01") for month in (first, last))
+    found = []
+    while start <= end:
+        following = (start + timedelta(days=31)).replace(day=1)
+        found.append(ReportWindow.between(start.isoformat(), (following - timedelta(days=1)).isoformat()))
+        start = following
+    return found
+
+
+def write_report_documents(spark: SparkSession, data_dir: str, windows: list[ReportWindow], path: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """Write the report document of each window as a JSON file under ``path``; return all of them.
+
+    The logs of hits and requests are read once for all windows."""
+    workspace(spark)
+    leads = common.table(spark, data_dir, "crm_leads") if common.has_crm(spark, data_dir) else common.no_crm_leads(spark)
+    web = WebHistory.of(spark, data_dir, leads, site).checkpoint()
+    documents = []
+    for window in windows:
+        documents.append(report_document(spark, data_dir, window, site, web=web).checkpoint())
+        write_report_document(documents[-1], f"{path}/{window.start_date}_{window.end_date}.json")
+    return reduce(DataFrame.unionByName, documents)
+
+
 # ---- (spark, data_dir) entry points --------------------------------------------------------
 
 def _spend(spark, data_dir):
@@ -255,3 +308,8 @@ def report_document_query(spark: SparkSession, data_dir: str) -> DataFrame:
     write_report_document(doc, path)
     return doc
 
+
+
+def monthly_reports_query(spark: SparkSession, data_dir: str, first: str = "2026-01", last: str = "2026-06") -> DataFrame:
+    """Write the report document of every calendar month from ``first`` to ``last`` as a JSON file; return them all."""
+    return write_report_documents(spark, data_dir, months(first, last), new_run_dir(spark, "monthly-reports"))

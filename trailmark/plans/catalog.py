@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from trailmark.plans import ads, conversions, crm, health, revenue, spend, traffic
+from trailmark.plans import ads, conversions, crm, health, journeys, revenue, spend, traffic
 from trailmark.streaming import jobs as streams
 
 REPORTS = {
@@ -47,6 +47,12 @@ REPORTS = {
     "funnel_stage_times": crm.funnel_stage_times_query,
     "campaign_cost_per_lead": traffic.campaign_cost_per_lead_query,
     "visits_from_page_hits": traffic.visits_from_page_hits_query,
+    "data_driven_attribution": journeys.data_driven_attribution_query,
+    "purchase_journeys": journeys.purchase_journeys_query,
+    "won_lead_conversions": journeys.won_lead_conversions_query,
+    "undelivered_conversions": conversions.undelivered_conversions_query,
+    "spend_range_sync": spend.spend_range_sync_query,
+    "monthly_reports": ads.monthly_reports_query,
     "state_distribution": crm.state_distribution_query,
     "hit_enrichment": traffic.hit_enrichment_query,
     "cookie_values": traffic.cookie_values_query,

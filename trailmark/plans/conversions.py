@@ -150,3 +150,12 @@ def event_log_with_receipts_query(spark: SparkSession, data_dir: str) -> DataFra
     paths = ingest_conversions(spark, data_dir, new_run_dir(spark, "conversions"))
     apply_receipts_to_log(spark, paths["event_log"], common.table(spark, data_dir, "delivery_receipts"))
     return read_path(spark, paths["event_log"], "event_log").select("id", *DELIVERY_COLUMNS)
+
+
+def undelivered_conversions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the conversion events that never reached Meta or GA4, with the payloads to send again, and return them."""
+    enriched = common.enriched_conversions(spark, data_dir).checkpoint()
+    resend = C.undelivered_events(enriched, common.table(spark, data_dir, "delivery_receipts"))
+    path = new_run_dir(spark, "resend")
+    write_table(resend, path, ["destination"])
+    return spark.read.schema(resend.schema).parquet(path).select(*resend.columns)

@@ -134,9 +134,13 @@ def attributed_leads(spark: SparkSession, data_dir: str, window: ReportWindow =
     """Window leads (or the given ``leads``) attributed with the channels of
     the sessions they reference."""
     leads = common.crm_leads(spark, data_dir, window) if leads is None else leads
+    return attribute_leads(leads, lead_session_channels(spark, data_dir, leads, site))
+
+
+def lead_session_channels(spark: SparkSession, data_dir: str, leads: DataFrame, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """``session_id, channel`` of the sessions that ``leads`` reference."""
     refs = leads.filter(present(F.col("web_ref"))).select(F.col("web_ref").alias("session_id"))
-    sess = common.sessions(spark, data_dir, site, only_sessions=refs)
-    return attribute_leads(leads, S.session_channel(sess))
+    return S.session_channel(common.sessions(spark, data_dir, site, only_sessions=refs))
 
 
 def leads_by_origin(attributed: DataFrame) -> DataFrame:

@@ -159,23 +159,31 @@ def hit_bot_share_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return hit_bot_share_daily(common.table(spark, data_dir, "page_hits"))
 
 
-def web_traffic_counts_df(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW,
-                          site: SiteConfig = DEFAULT_SITE) -> DataFrame:
-    """Human Lead events and newly created visitor sessions in [start, now].
+def lead_times(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """``timestamp`` of every human Lead event."""
+    events = common.light_event_log(spark, data_dir, site)
+    return events.filter((F.col("event_name") == LEAD_EVENT) & (F.col("is_bot") == 0)).select("timestamp")
+
+
+def session_times(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    """``created_at`` of every visitor session.
 
     A session's creation time is its first hit, so only ``min(ts_ms)`` per
     visitor is needed, not the full session fold.
     """
-    events = common.light_event_log(spark, data_dir, site)
-    web_leads = events.filter(
-        (F.col("event_name") == LEAD_EVENT) & (F.col("is_bot") == 0)
-        & F.col("timestamp").between(window.start_s, window.now)
-    ).agg(F.count(F.lit(1)).alias("web_leads"))
-    first_seen = common.tracked_hit_rows(spark, data_dir, site).groupBy("session_id").agg(
-        F.floor(F.min("ts_ms") / 1000).alias("created_at"))
-    views = first_seen.filter(F.col("created_at").between(window.start_s, window.now)).agg(
-        F.count(F.lit(1)).alias("lp_views"))
-    return common.with_scalars(web_leads, views)
+    return common.tracked_hit_rows(spark, data_dir, site).groupBy("session_id").agg(
+        F.floor(F.min("ts_ms") / 1000).alias("created_at")).select("created_at")
+
+
+def web_traffic_counts(leads: DataFrame, sessions: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Human Lead events and newly created visitor sessions in [start, now]."""
+    count = lambda df, at, name: df.filter(F.col(at).between(window.start_s, window.now)).agg(F.count(F.lit(1)).alias(name))
+    return common.with_scalars(count(leads, "timestamp", "web_leads"), count(sessions, "created_at", "lp_views"))
+
+
+def web_traffic_counts_df(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW,
+                          site: SiteConfig = DEFAULT_SITE) -> DataFrame:
+    return web_traffic_counts(lead_times(spark, data_dir, site), session_times(spark, data_dir, site), window)
 
 
 def web_traffic_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
