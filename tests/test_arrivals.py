@@ -52,9 +52,9 @@ def test_streams_start_with_nothing_to_store_and_restart(spark, sf001):
     hits = common.table(spark, sf001, "page_hits").filter("hit_id < 600")
     for part in (hits.limit(0), hits.filter("hit_id < 300"), hits.filter("hit_id >= 300")):
         part.coalesce(1).write.mode("append").parquet(f"{land}/hits")
-        jobs.sessions_stream(spark, f"{land}/hits/*.parquet", f"{out}/sessions", f"{out}/checkpoint", n_buckets=2)
+        jobs.sessions_stream(spark, f"{land}/hits/*.parquet", f"{out}/sessions", f"{out}/checkpoint")
     want = S.finalize_sessions(S.fold_sessions(traffic.H.tracked_hits(hits)))
-    got = S.finalize_sessions(traffic.read_session_states(spark, f"{out}/sessions"))
+    got = S.finalize_sessions(jobs.read_streamed_states(spark, f"{out}/sessions"))
     assert not diff(rows_of(got), rows_of(want))
 
 

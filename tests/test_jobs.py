@@ -15,7 +15,7 @@ from trailmark.operators import hits as H
 from trailmark.operators import sessions as S
 from trailmark.operators.identity import identity_clusters
 from trailmark.plans import common, conversions as CP, crm, revenue, spend, traffic
-from trailmark.sources.tables import read_path, table_path
+from trailmark.sources.tables import numbered_parts, read_path, table_path
 from trailmark.streaming import jobs
 
 
@@ -132,15 +132,15 @@ def split_table(spark, data_dir, name, order_col, parts, out_dir):
     return paths
 
 
-def test_sessions_stream_with_restart_equals_batch(spark, small):
-    land = tempfile.mkdtemp(prefix="landing-")
-    split_table(spark, small, "page_hits", "hit_id", 3, land)
+def test_sessions_stream_with_restarts_equals_batch(spark, small):
+    source, land = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="stream-")
-    glob = f"{land}/page_hits-*.parquet/*.parquet"
-    # First run sees only the first file's folder, the restart sees all three.
-    jobs.sessions_stream(spark, f"{land}/page_hits-000.parquet/*.parquet", f"{out}/sessions", f"{out}/cp", n_buckets=4)
-    jobs.sessions_stream(spark, glob, f"{out}/sessions", f"{out}/cp2", n_buckets=4, max_files=1)
-    got = S.finalize_sessions(traffic.read_session_states(spark, f"{out}/sessions"))
+    # Each run continues from the checkpoint of the one before and sees one more file; every second batch merges.
+    for part in split_table(spark, small, "page_hits", "hit_id", 5, source):
+        spark.read.parquet(part).coalesce(1).write.mode("append").parquet(f"{land}/hits")
+        jobs.sessions_stream(spark, f"{land}/hits/*.parquet", f"{out}/sessions", f"{out}/cp", merge_every=2)
+    assert (numbered_parts(spark, f"{out}/sessions", "batch"), numbered_parts(spark, f"{out}/sessions", "merged")) == ([0, 1, 2, 3, 4], [1, 3])
+    got = S.finalize_sessions(jobs.read_streamed_states(spark, f"{out}/sessions"))
     assert not diff(rows_of(got), rows_of(common.sessions(spark, small)))
 
 
@@ -157,16 +157,21 @@ def test_conversions_stream_equals_batch(spark, small):
 
 
 def test_receipts_before_and_after_events_converge(spark, small):
-    land = tempfile.mkdtemp(prefix="landing-")
-    split_table(spark, small, "delivery_receipts", "request_id", 2, land)
     out = tempfile.mkdtemp(prefix="receipts-")
-    events = C.event_log_rows(common.enriched_conversions(spark, small))
-    # Half the events are logged before any receipt arrives, the rest after all receipts.
-    jobs.append_events_with_held_receipts(spark, out, events.filter("id % 2 = 0"))
-    jobs.receipts_stream(spark, f"{land}/delivery_receipts-*.parquet/*.parquet", out, f"{out}/cp", max_files=1)
-    jobs.append_events_with_held_receipts(spark, out, events.filter("id % 2 = 1"))
-    jobs.receipts_stream(spark, f"{land}/delivery_receipts-*.parquet/*.parquet", out, f"{out}/cp", max_files=1)
-    got = read_path(spark, f"{out}/event_log", "event_log").select("id", *CP.DELIVERY_COLUMNS)
+    lands = {name: tempfile.mkdtemp(prefix="landing-") for name in ("delivery_receipts", "tracker_requests")}
+    parts = {name: split_table(spark, small, name, "request_id", 2, tempfile.mkdtemp(prefix="source-")) for name in lands}
+
+    def arrive(name, i):
+        spark.read.parquet(parts[name][i]).coalesce(1).write.mode("append").parquet(f"{lands[name]}/t")
+        if name == "delivery_receipts":
+            jobs.receipts_stream(spark, f"{lands[name]}/t/*.parquet", out, f"{out}/cp/{name}")
+        else:
+            jobs.conversions_stream(spark, f"{lands[name]}/t/*.parquet", small, out, f"{out}/cp/{name}")
+
+    # The second half of the receipts comes before its events, the first half after.
+    for name, i in (("delivery_receipts", 1), ("tracker_requests", 0), ("tracker_requests", 1), ("delivery_receipts", 0)):
+        arrive(name, i)
+    got = jobs.read_delivered_events(spark, out).select("id", *CP.DELIVERY_COLUMNS)
     expected = common.event_log_with_receipts(spark, small).select("id", *CP.DELIVERY_COLUMNS)
     assert not diff(rows_of(got), rows_of(expected))
 

@@ -45,24 +45,18 @@ def append_event_log(spark: SparkSession, path: str, rows: DataFrame) -> None:
     replace_partitions(spark, merged, path, ["day"])
 
 
-def apply_receipts_to_log(spark: SparkSession, path: str, receipts: DataFrame,
-                          new_receipts: DataFrame | None = None) -> None:
+def apply_receipts_to_log(spark: SparkSession, path: str, receipts: DataFrame) -> None:
     """Fold delivery receipts into the stored event_log, rewriting only the
-    days of events that received a new receipt.
+    days of events that have a receipt.
 
-    ``receipts`` holds every receipt known so far and ``new_receipts`` (by
-    default all of them) the ones that just arrived.  The outcome of each
-    event in a touched day is re-derived from all its receipts, so the
-    result does not depend on batch boundaries and re-applying changes
-    nothing.
+    ``receipts`` holds every receipt known so far.  The outcome of each event
+    is derived from all of them, so re-applying changes nothing.
     """
     log = with_day(read_path(spark, path, "event_log").select(*EVENT_LOG_COLUMNS))
-    fresh = receipts if new_receipts is None else new_receipts
-    ids = fresh.select(F.col("request_id").alias("id")).distinct()
+    ids = receipts.select(F.col("request_id").alias("id")).distinct()
     days = log.join(ids, "id", "left_semi").select("day").distinct()
     touched = log.join(days, "day", "left_semi")
-    relevant = receipts.join(touched.select(F.col("id").alias("request_id")), "request_id", "left_semi")
-    updated = C.apply_receipts(touched.drop(*DELIVERY_COLUMNS), relevant)
+    updated = C.apply_receipts(touched.drop(*DELIVERY_COLUMNS), receipts)
     replace_partitions(spark, updated.select(*EVENT_LOG_COLUMNS, "day"), path, ["day"])
 
 
@@ -145,11 +139,11 @@ def conversion_outbox_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_log_with_receipts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest conversions, fold the receipts into the stored event_log, and
-    return its delivery columns."""
-    paths = ingest_conversions(spark, data_dir, new_run_dir(spark, "conversions"))
-    apply_receipts_to_log(spark, paths["event_log"], common.table(spark, data_dir, "delivery_receipts"))
-    return read_path(spark, paths["event_log"], "event_log").select("id", *DELIVERY_COLUMNS)
+    """Store the event_log, fold the receipts into its days, and return its delivery columns."""
+    path = new_run_dir(spark, "conversions") + "/event_log"
+    append_event_log(spark, path, common.conversion_event_log(spark, data_dir))
+    apply_receipts_to_log(spark, path, common.table(spark, data_dir, "delivery_receipts"))
+    return read_path(spark, path, "event_log").select("id", *DELIVERY_COLUMNS)
 
 
 def undelivered_conversions_query(spark: SparkSession, data_dir: str) -> DataFrame:

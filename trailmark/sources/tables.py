@@ -74,6 +74,16 @@ def _version_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def numbered_parts(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers N of the folders ``<name>=N`` under ``path`` that were written to the end."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    found = [st.getPath() for st in fs.listStatus(jpath) if st.getPath().getName().startswith(f"{name}=")]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(int(p.getName().split("=")[1]) for p in found if fs.exists(done(p, "_SUCCESS")))
+
+
 def workspace(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and job outputs of this session.
 

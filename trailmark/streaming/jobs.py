@@ -1,19 +1,19 @@
 """Continuous ingestion with Structured Streaming.
 
-Every job reads landed files with a declared schema, keeps its progress (and
-any streaming state) in a checkpoint folder, and writes through
-``foreachBatch`` with writes that are idempotent per batch - rewriting whole
-keyed partitions or merging with an idempotent rule - so a restart that
-replays a batch stores nothing twice.
-
-* sessions: a streaming aggregation keeps every visitor's fold state (no
-  watermark, no expiry) and each micro-batch upserts the changed sessions.
+Every job reads landed files with a declared schema and keeps its progress in
+a checkpoint folder.  What a micro-batch brings is written under the batch's
+number, so a restart that replays a batch replaces what it wrote before, and
+no batch rewrites what others have stored.  A checkpoint and the tables written
+with it belong together.
+
+* sessions: each micro-batch stores the fold states of its own hits, and
+  readers combine them; now and then a batch stores the states of all.
 * conversions: each micro-batch of requests is enriched with the sessions
-  as they stood on arrival (hits are read as a table) and appended to
-  event_log and the outbox, keyed by request.
-* receipts: receipts are kept in a receipts table and folded into the
-  event_log days they touch; receipts of events not logged yet stay there
-  until the event arrives.
+  as they stood on arrival (hits are read as a table) and added to
+  event_log and the outbox.
+* receipts: receipts are kept in a table of their own and joined to the events
+  on reading, so it makes no difference which of them arrives first, and both
+  streams can run at the same time.
 * spend: landed pages and chunks are kept, and the dates that a batch brings
   are loaded from all of them, so order and batch boundaries don't matter.
 """
@@ -32,9 +32,8 @@ from trailmark.operators import spend as P
 from trailmark.plans import common
 from trailmark.plans import conversions as CP
 from trailmark.plans import spend as SP
-from trailmark.plans import traffic as TP
 from trailmark.sources import ads
-from trailmark.sources.tables import new_run_dir, path_exists, read_path, replace_partitions, workspace, write_table
+from trailmark.sources.tables import new_run_dir, numbered_parts, path_exists, read_path, workspace, write_table
 from trailmark.sources.tracker import parse_tracker_requests, rejected_requests
 
 
@@ -58,46 +57,40 @@ def _run(query_builder, checkpoint: str, once: bool = True):
 # ---- sessions ------------------------------------------------------------------------------------
 
 def sessions_stream(spark: SparkSession, hits_glob: str, table: str, checkpoint: str,
-                    site: SiteConfig = DEFAULT_SITE, n_buckets: int = 256, once: bool = True,
+                    site: SiteConfig = DEFAULT_SITE, merge_every: int = 200, once: bool = True,
                     max_files: int | None = None):
     """Maintain the sessions table from a stream of page-hit files.
 
-    The fold state of every visitor lives in the streaming state store and
-    never expires; in update mode each micro-batch emits the sessions it
-    changed, which are merged into the stored table's buckets.
+    The stored states never expire, so a hit may come late by any time.  Every
+    ``merge_every`` batches all states are stored anew as one.  Whatever is not
+    newer than the merge before the last one is never read again and may be deleted.
     """
-    hits = file_stream(spark, hits_glob, "page_hits", max_files)
-    states = S.combine_states(S.hit_states(H.tracked_hits(hits, site)))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _merge_state_batch(batch.sparkSession, table, batch, n_buckets)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        bs = batch.sparkSession
+        S.fold_sessions(H.tracked_hits(batch, site)).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        if batch_id % merge_every == merge_every - 1:
+            read_streamed_states(bs, table, before=batch_id).write.mode("overwrite").parquet(f"{table}/merged={batch_id}")
+
+    return _run(file_stream(spark, hits_glob, "page_hits", max_files).writeStream.foreachBatch(store), checkpoint, once)
 
-    return _run(states.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
 
+def read_streamed_states(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Session states of all batches that :func:`sessions_stream` has stored.
 
-def _merge_state_batch(spark: SparkSession, table: str, states: DataFrame, n_buckets: int) -> None:
-    inc = TP.with_bucket(states, n_buckets)
-    if not path_exists(spark, table):
-        TP.write_sessions(states, table, n_buckets)
-        return
-    touched = [r["bucket"] for r in inc.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = TP.read_session_states(spark, table, states).filter(F.col("bucket").isin(touched))
-    merged = TP.with_bucket(S.merge_states(stored.drop("bucket"), inc.drop("bucket")), n_buckets)
-    replace_partitions(spark, merged, table, ["bucket"])
+    Starts from the newest complete merge (of a batch ``before`` the given
+    one) and adds the parts stored since."""
+    merges = [n for n in numbered_parts(spark, table, "merged") if before is None or n < before]
+    last = max(merges, default=-1)
+    parts = [f"{table}/batch={n}" for n in numbered_parts(spark, table, "batch") if n > last]
+    return S.combine_states(spark.read.parquet(*([f"{table}/merged={last}"] if merges else []), *parts))
 
 
 def sessions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the sessions table from a restartable stream of page-hit files; return the sessions."""
     out = new_run_dir(spark, "sessions_stream")
-    sessions_stream(spark, f"{data_dir}/page_hits*.parquet", f"{out}/sessions", f"{out}/_checkpoint",
-                    n_buckets=_buckets(spark))
-    return S.finalize_sessions(TP.read_session_states(spark, f"{out}/sessions"))
-
-
-def _buckets(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    sessions_stream(spark, f"{data_dir}/page_hits*.parquet", f"{out}/sessions", f"{out}/_checkpoint")
+    return S.finalize_sessions(read_streamed_states(spark, f"{out}/sessions"))
 
 
 # ---- conversions ---------------------------------------------------------------------------------
@@ -107,37 +100,22 @@ def conversions_stream(spark: SparkSession, requests_glob: str, data_dir: str, o
     """Ingest conversion requests continuously into event_log, the outbox and
     the quarantine, each request seeing its session as of its arrival.
 
-    Page hits are read as a table each micro-batch (only the hits of the
-    batch's visitors are folded).  Writes are keyed by request id, so a
-    replayed batch stores nothing twice.
+    Page hits are read as a table once each micro-batch, and only the hits of
+    the batch's visitors are folded.
     """
     stream = file_stream(spark, requests_glob, "tracker_requests", max_files)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        parsed = parse_tracker_requests(batch)
-        with_ids = C.request_session_ids(parsed.filter(F.col("is_object")), site)
-        rows = common.tracked_hit_rows(bs, data_dir, site, with_ids.select("session_id"))
         workspace(bs)
-        enriched = C.enrich_conversions(parsed, rows, S.fold_sessions(rows), site).checkpoint()
-        rejects = rejected_requests(parsed).withColumn("batch_id", F.lit(batch_id))
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
-        append_events_with_held_receipts(bs, out_dir, C.event_log_rows(enriched))
-        CP.write_outbox(bs, f"{out_dir}/outbox", C.outbox_rows(enriched, site))
+        parsed = parse_tracker_requests(batch).checkpoint()
+        enriched = common.enriched_conversions(bs, data_dir, site, parsed).checkpoint()
+        for name, rows in (("rejects", rejected_requests(parsed)), ("event_log", C.event_log_rows(enriched)), ("outbox", C.outbox_rows(enriched, site))):
+            rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
 
     return _run(stream.writeStream.foreachBatch(ingest), checkpoint, once)
 
 
-def append_events_with_held_receipts(spark: SparkSession, out_dir: str, events: DataFrame) -> None:
-    """Append event_log rows, folding in receipts that arrived before them."""
-    receipts_path = f"{out_dir}/receipts"
-    if path_exists(spark, receipts_path):
-        held = spark.read.schema(schemas.DELIVERY_RECEIPTS).parquet(receipts_path)
-        held = held.join(events.select(F.col("id").alias("request_id")), "request_id", "left_semi")
-        events = C.apply_receipts(events.drop(*CP.DELIVERY_COLUMNS), held).select(*schemas.EVENT_LOG_COLUMNS)
-    CP.append_event_log(spark, f"{out_dir}/event_log", events)
-
-
 def conversions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest conversion requests as a restartable stream into event_log and the outbox; return event_log."""
     out = new_run_dir(spark, "conversions_stream")
@@ -151,38 +129,32 @@ def conversions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipts_stream(spark: SparkSession, receipts_glob: str, out_dir: str, checkpoint: str, once: bool = True,
                     max_files: int | None = None):
-    """Fold delivery receipts into event_log as they arrive.
-
-    Each micro-batch first lands its receipts in the receipts table (one
-    folder per batch id, overwritten on replay), then recomputes the delivery
-    columns of the event_log days holding their events from *all* stored
-    receipts of those events; the outcome rule is order-independent, so
-    replays and late receipts converge.  Receipts whose event is not logged
-    yet wait in the receipts table.
-    """
-    stream = file_stream(spark, receipts_glob, "delivery_receipts", max_files)
+    """Keep delivery receipts as they arrive, for :func:`read_delivered_events`."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bs = batch.sparkSession
-        receipts_path = f"{out_dir}/receipts"
-        batch.write.mode("overwrite").parquet(f"{receipts_path}/batch_id={batch_id}")
-        log_path = f"{out_dir}/event_log"
-        if not path_exists(bs, log_path):
-            return
-        everything = bs.read.schema(schemas.DELIVERY_RECEIPTS).parquet(receipts_path)
-        CP.apply_receipts_to_log(bs, log_path, everything, batch)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/receipts/batch_id={batch_id}")
+
+    return _run(file_stream(spark, receipts_glob, "delivery_receipts", max_files).writeStream.foreachBatch(store), checkpoint, once)
+
+
+def read_delivered_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The streamed event_log with the outcome of every delivery known so far.
 
-    return _run(stream.writeStream.foreachBatch(apply), checkpoint, once)
+    The outcome doesn't depend on the receipts' order, and repeated ones change
+    nothing; those of events not logged yet wait in their table."""
+    events = read_path(spark, f"{out_dir}/event_log", "event_log")
+    if not path_exists(spark, f"{out_dir}/receipts"):
+        return events
+    receipts = spark.read.schema(schemas.DELIVERY_RECEIPTS).parquet(f"{out_dir}/receipts")
+    return C.apply_receipts(events.drop(*CP.DELIVERY_COLUMNS), receipts).select(*schemas.EVENT_LOG_COLUMNS)
 
 
 def receipts_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold delivery receipts into event_log as a restartable stream, early receipts included; return delivery
-    columns."""
+    """Apply delivery receipts, arriving as a restartable stream, to event_log; return its delivery columns."""
     out = new_run_dir(spark, "receipts_stream")
-    enriched = common.enriched_conversions(spark, data_dir)
-    CP.append_event_log(spark, f"{out}/event_log", C.event_log_rows(enriched))
-    receipts_stream(spark, f"{data_dir}/delivery_receipts*.parquet", out, f"{out}/_checkpoint")
-    return read_path(spark, f"{out}/event_log", "event_log").select("id", *CP.DELIVERY_COLUMNS)
+    receipts_stream(spark, f"{data_dir}/delivery_receipts*.parquet", out, f"{out}/_checkpoint/receipts")
+    conversions_stream(spark, f"{data_dir}/tracker_requests*.parquet", data_dir, out, f"{out}/_checkpoint/requests")
+    return read_delivered_events(spark, out).select("id", *CP.DELIVERY_COLUMNS)
 
 
 # ---- spend ----------------------------------------------------------------------------------------
