@@ -16,7 +16,6 @@ from trailmark.llm.components import connected_components
 from trailmark.llm.corpus import read_documents, stored
 
 BITS = 64
-SEGMENT_BITS = 32
 _LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -60,15 +59,15 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all ``fingerprint`` values (distinct)
     which differ in at most ``max_distance`` bits.
 
-    Multi-index hashing: the fingerprint is cut into segments, the small
-    Hamming ball around each segment's value is enumerated, and every variant
-    is looked up in the table of all fingerprints' variants.  A variant is
-    filed with the other segments beside it, so a bucket holds only
-    fingerprints around one point (65 at most for a distance of 2) however
-    many share a segment.  Two fingerprints within the distance always meet in
-    the bucket halfway between them.  Each bucket links its members to one of
-    them, after a check of the complete distance, so there are never more
-    links than variants.
+    The small Hamming ball around every fingerprint is enumerated (all values
+    at half the distance or less), each value is looked up in the table of all
+    balls, and matches are checked for their complete distance.  Two
+    fingerprints within the distance always meet in the value halfway between
+    them.  An index by single segments would put all near copies of a text,
+    which share segments, into one bucket and pair them all; here a bucket
+    holds only fingerprints around one value (65 at most for a distance of 2).
+    Each bucket links its members to one of them, so there are never more links
+    than values.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be from 0 to 4")
