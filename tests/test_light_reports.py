@@ -28,6 +28,11 @@ def test_reports_without_page_hits(spark, sf001, log):
     assert not diff(rows(got), rows(C.ga_id_resolution(common.enriched_conversions(spark, sf001))))
 
 
+def test_recovery_stats_enrich_leads_alone(spark, sf001, log):
+    got = health.recovery_stats_query(spark, sf001).first()
+    assert got == health.recovery_stats(log).first() and got["fbclid_from_server"] > 0
+
+
 def test_feeds_are_pages_of_the_log(spark, sf001, log):
     newest = log.orderBy(F.desc("timestamp"), F.desc("id"))
     want = newest.limit(130).select("id", *health.EVENT_FEED_COLUMNS).collect()

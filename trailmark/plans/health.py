@@ -184,7 +184,8 @@ def lead_delivery_summary_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 def recovery_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much browser-id signal server-side tracking recovered over all Lead events."""
-    return recovery_stats(common.conversion_event_log(spark, data_dir))
+    leads = common.parsed_requests(spark, data_dir).filter(F.col("event_name") == LEAD)
+    return recovery_stats(common.conversion_event_log(spark, data_dir, parsed=leads))
 
 
 def browser_breakdown_query(spark: SparkSession, data_dir: str) -> DataFrame:
