@@ -3,8 +3,8 @@
 Each ``sql/<name>.sql`` file holds the reference SQL of the report of the
 same name, over views named after the input tables.  A few building blocks
 are shared by textual inclusion: ``__HITS__`` (distinct hits with cookies and
-campaign tags), ``__SESSIONS__``, ``__SESSION_CHANNEL__`` and
-``__LEAD_ATTRIBUTION__``.
+campaign tags), ``__SESSIONS__``, ``__SESSION_CHANNEL__``,
+``__LEAD_ATTRIBUTION__`` and ``__EVENTS__`` (logged conversion events).
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ def _expand(sql: str) -> str:
         "__HITS__": lambda: _body("_hits"),
         "__SESSIONS__": lambda: "(" + _expand(_body("sessions_from_page_hits")) + ")",
         "__SESSION_CHANNEL__": lambda: _expand(_body("session_channel")),
+        "__EVENTS__": lambda: "(" + _expand(_body("_events")) + ")",
+        "__REQUESTS__": lambda: "(" + _body("tracker_request_parse") + ")",
+        "__BOTS__": lambda: "(" + _body("bot_flags") + ")",
         "__LEAD_ATTRIBUTION__": lambda: _expand(_body("lead_attribution")),
     }
     for marker, text in blocks.items():
