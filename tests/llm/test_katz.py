@@ -10,13 +10,11 @@ from trailmark.llm.katz import discounts, fit_katz, score_texts
 class PlainKatz:
     """The same model with dictionaries, evaluated token by token."""
 
-    def __init__(self, texts, least):
+    def __init__(self, texts):
         rows = [self.tokens(t) for t in texts]
         self.words = Counter(w for r in rows for w in r)
         self.total = sum(self.words.values())
-        paired = {w for w, n in self.words.items() if n >= self.total * least}
-        self.pairs = Counter((a, b) for r in rows for a, b in zip(["END", *r], r) if a in paired and b in paired)
-        self.paired = paired
+        self.pairs = Counter((a, b) for r in rows for a, b in zip(["END", *r], r))
         self.cut = {n: d for n, d in enumerate(discounts(Counter(self.words.values())), 1)}
         self.pair_cut = {n: d for n, d in enumerate(discounts(Counter(self.pairs.values())), 1)}
 
@@ -31,7 +29,7 @@ class PlainKatz:
         return 1 - sum(self.alone(w) for w in self.words)
 
     def after(self, word, first):
-        if first not in self.paired:
+        if first not in self.words:
             return self.alone(word)
         share = lambda n: n * self.pair_cut.get(n, 1) / (self.words[first] + 1)
         if (first, word) in self.pairs:
@@ -47,10 +45,10 @@ def corpus():
     return [" ".join(rng.choices(words, weights, k=rng.randint(0, 40))) for _ in range(80)] + [None, "", "w1\tw2\n w1"]
 
 
-@pytest.mark.parametrize("shares", [(2e-6, 1e-5, 2e-6), (0.01, 0.02, 0.01), (0.5, 0.5, 0.5), (0.004, 0.02, 2.0)])
+@pytest.mark.parametrize("shares", [(2e-6, 2e-6), (0.01, 0.01), (0.5, 0.5), (0.02, 0.001), (0.004, 2.0)])
 def test_scores_agree_with_the_plain_model(documents, shares):
     known, new = corpus(), ["w1 w2 unheard w3", "w59 w58 w57 w1 w1", None, "unheard unheard"]
-    plain = PlainKatz(known, shares[1])
+    plain = PlainKatz(known)
     for first in ["END", "w0", "w1", "w59", "unheard"]:
         assert sum(plain.after(w, first) for w in [*plain.words, "unheard"]) == pytest.approx(1)
     model = fit_katz(documents(known), *shares)

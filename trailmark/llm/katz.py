@@ -11,7 +11,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmark.llm.corpus import fold_of, portions, read_documents, stored
@@ -20,10 +20,11 @@ from trailmark.llm.corpus import fold_of, portions, read_documents, stored
 END = b""
 # Counts up to this are discounted.
 DISCOUNTED = 5
-# A pair is one number: the first word's rank above these bits, the second's in them.
-RANK_BITS = 20
-MOST_RANKS = 1 << RANK_BITS
-WORD_FLAG = -(1 << 63)
+# Frequent words are numbered by rank.  Others are 62 bits of a hash, marked as
+# a word; a pair that has one of them is marked as a pair.
+HASH_BITS = (1 << 62) - 1
+WORD_MARK = -(1 << 63)
+PAIR_MARK = -(1 << 62)
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -52,17 +53,15 @@ def discounted(n: Column, by: list[float]) -> Column:
 
 @dataclass
 class KatzModel:
-    """Stored tables of counts, and what every task keeps of them.
+    """A stored table of counts, and what every task keeps of it.
 
-    ``words`` (``word``, ``n``) and ``pairs`` (``pair``, ``n``) are complete
-    and stored in the shared folder.  Tasks hold only what is frequent: words
-    and pairs above a share of all tokens, of which there can't be more than
-    one over that share.
+    ``pairs`` (``first``, ``second``, ``n``, and ``p``, the second word's own
+    probability) has every pair of words and is stored in the shared folder.
+    Tasks hold only what is frequent: words and pairs above a share of all
+    tokens, of which there can't be more than one over that share.
     """
 
-    words: DataFrame
     pairs: DataFrame
-    word_share: float
     total: int
     distinct: int
     word_discounts: list[float]
@@ -96,23 +95,36 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def _ranked(texts: list[bytes], ranks: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of the texts in a row, their ranks (-1: rare), those of the
-    tokens before them, and the text of each.  An end stands before a text."""
+def _numbered(texts: list[bytes], ranks: dict[bytes, int], hashed: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of all tokens of the texts in a row, those of the tokens before
+    them, and the text of each.  An end stands before a text.  Words without a
+    rank are -1, or their hash if ``hashed``."""
     each = list(map(tokens, texts))
     row = [word for words in each for word in words]
     own = np.fromiter(map(ranks.get, row, repeat(-1)), np.int64, len(row))
-    before = np.concatenate([[ranks.get(END, -1)], own[:-1]])
-    return row, own, before, np.repeat(np.arange(len(texts)), list(map(len, each)))
+    if hashed:
+        rare = np.flatnonzero(own < 0)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(row[i], 42) for i in rare.tolist()), np.uint64, len(rare))
+        own[rare] = hashes.view(np.int64) & HASH_BITS | WORD_MARK
+    return own, np.roll(own, 1), np.repeat(np.arange(len(texts)), list(map(len, each)))
 
 
-def fit_katz(docs: DataFrame, word_share: float = 2e-6, paired_share: float = 1e-5, pair_share: float = 2e-6) -> KatzModel:
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair: both ranks side by side, or a marked mix of hashes."""
+    return (first << 32 | first >> 32 & 0xFFFFFFFF) ^ second | (first | second) >> 63 & PAIR_MARK
+
+
+def _pair_key(first: Column, second: Column) -> Column:
+    """The same as :func:`_pair_keys`, of columns."""
+    turned = F.shiftleft(first, 32).bitwiseOR(F.shiftrightunsigned(first, 32))
+    return turned.bitwiseXOR(second).bitwiseOR(F.shiftright(first.bitwiseOR(second), 63).bitwiseAND(F.lit(PAIR_MARK)))
+
+
+def fit_katz(docs: DataFrame, word_share: float = 2e-6, pair_share: float = 2e-6) -> KatzModel:
     """Count words and pairs of words in all ``docs`` (``text``; null is empty).
 
-    A word takes part in pairs if it makes up ``paired_share`` of all tokens
-    or more (one in 100,000: every word, in a small corpus).  All pairs of such
-    words are counted, also those seen once.  After any other word, and for any
-    other next word, the model backs off to the word's own probability.
+    Every pair is counted, however rare its words.  The shares of all tokens
+    only choose which words and pairs the tasks hold in memory.
     """
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     words = stored(texts.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
@@ -127,47 +139,50 @@ def fit_katz(docs: DataFrame, word_share: float = 2e-6, paired_share: float = 1e
     counts = top["n"].to_numpy()
     ranks = {word: i for i, word in enumerate(top["word"].to_pylist())}
     log_words = np.log10(_discounted(counts, word_discounts) / (total + 1))
-    paired = min(int((counts >= total * paired_share).sum()), MOST_RANKS)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for _, texts in portions(batch.column(0)):
-                _, own, before, _ = _ranked(texts, ranks)
-                both = (own >= 0) & (own < paired) & (before >= 0) & (before < paired)
-                held.append((before[both] << RANK_BITS) + own[both])
-                size += len(held[-1])
+                own, before, _ = _numbered(texts, ranks, hashed=True)
+                held.append((before, own))
+                size += len(own)
                 if size > 2_000_000:
                     yield _counted(held)
                     held, size = [], 0
         if held:
             yield _counted(held)
 
-    pairs = stored(texts.mapInArrow(count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")), "word-pairs")
-    pair_discounts = discounts(dict(map(tuple, pairs.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())))
+    counted = stored(texts.mapInArrow(count_pairs, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n")), "word-pairs")
+    pair_discounts = discounts(dict(map(tuple, counted.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())))
+
+    # A token stands before every word, so a word's pairs add up to its own count.
+    ranked = docs.sparkSession.createDataFrame(pa.table({"second": np.arange(len(counts)), "p": 10 ** log_words}))
+    own_count = F.sum("n").over(Window.partitionBy("second"))
+    rare = stored(counted.filter("second < 0").withColumn("p", discounted(own_count, word_discounts) / (total + 1)), "rare-word-pairs")
+    pairs = counted.filter("second >= 0").join(F.broadcast(ranked), "second").select("first", "second", "n", "p").unionByName(rare)
 
     # What the pairs leave of each first word's probability goes to the words not seen after it.
-    next_words = docs.sparkSession.createDataFrame(pa.table({"rank": np.arange(paired), "p": 10 ** log_words[:paired]}))
-    seen = (pairs.select(F.shiftright("pair", RANK_BITS).alias("first"), F.col("pair").bitwiseAND(MOST_RANKS - 1).alias("rank"), "n")
-            .join(F.broadcast(next_words), "rank").groupBy("first")
-            .agg(F.sum(discounted(F.col("n"), pair_discounts)).alias("mass"), F.sum("p").alias("p")).toArrow())
+    seen = pairs.filter("first >= 0").groupBy("first").agg(F.sum(discounted(F.col("n"), pair_discounts)).alias("mass"), F.sum("p").alias("p")).toArrow()
     log_backoff = np.zeros(len(counts))
     first = seen["first"].to_numpy()
     log_backoff[first] = np.log10((1 - seen["mass"].to_numpy() / (counts[first] + 1)) / (1 - seen["p"].to_numpy()))
 
-    often = pairs.filter(F.col("n") >= total * pair_share).toArrow().sort_by("pair")
+    often = (counted.filter((F.col("first") >= 0) & (F.col("second") >= 0) & (F.col("n") >= total * pair_share))
+             .select(_pair_key(F.col("first"), F.col("second")).alias("pair"), "n").toArrow().sort_by("pair"))
     frequent = often["pair"].to_numpy()
-    log_pairs = np.log10(_discounted(often["n"].to_numpy(), pair_discounts) / (counts[frequent >> RANK_BITS] + 1))
-    return KatzModel(words, pairs, word_share, total, distinct, word_discounts, pair_discounts, log_unknown, ranks, counts, log_words, log_backoff[:paired], frequent, log_pairs)
+    log_pairs = np.log10(_discounted(often["n"].to_numpy(), pair_discounts) / (counts[frequent >> 32] + 1))
+    return KatzModel(pairs, total, distinct, word_discounts, pair_discounts, log_unknown, ranks, counts, log_words, log_backoff, frequent, log_pairs)
 
 
 def _discounted(counts: np.ndarray, by: list[float]) -> np.ndarray:
     return counts * np.array([*by, 1.0])[np.minimum(counts, DISCOUNTED + 1) - 1]
 
 
-def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
-    pairs, n = np.unique(np.concatenate(held), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+def _counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    first, second = map(np.concatenate, zip(*held))
+    _, at, n = np.unique(_pair_keys(first, second), return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(first[at]), pa.array(second[at]), pa.array(n)], ["first", "second", "n"])
 
 
 def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -185,7 +200,7 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     ``doc_id`` are scored as one document, and so are those without one.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    ranks, paired = model.ranks, len(model.log_backoff)
+    ranks = model.ranks
     log_base = np.append(np.log10((model.counts + 0.5) / model.base_total), 0.0)
     log_words, log_backoff = np.append(model.log_words, 0.0), np.append(model.log_backoff, 0.0)
     frequent, log_pairs = model.frequent_pairs, model.log_pairs
@@ -194,10 +209,9 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         """Sums over each text's tokens, for which rare ones count as certain."""
         for batch in batches:
             for start, texts in portions(batch.column(1)):
-                _, own, before, text = _ranked(texts, ranks)
-                after = np.where(before < paired, before, -1)
-                score = log_backoff[after] + log_words[own]
-                pair = np.where((after >= 0) & (own >= 0) & (own < paired), (after << RANK_BITS) + own, -1)
+                own, before, text = _numbered(texts, ranks, hashed=False)
+                score = log_backoff[before] + log_words[own]
+                pair = np.where((before >= 0) & (own >= 0), _pair_keys(before, own), -1)
                 at = np.searchsorted(frequent, pair)
                 hit = at < len(frequent)
                 hit[hit] = frequent[at[hit]] == pair[hit]
@@ -210,14 +224,11 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
         """Rare words and pairs of each text, with how often it has them."""
         for batch in batches:
             for start, texts in portions(batch.column(1)):
-                row, own, before, text = _ranked(texts, ranks)
-                rare = np.flatnonzero(own < 0)
-                hashes = np.fromiter((xxhash.xxh64_intdigest(row[i], 42) for i in rare), np.uint64, len(rare)).view(np.int64) | np.int64(WORD_FLAG)
-                both = np.flatnonzero((own >= 0) & (own < paired) & (before >= 0) & (before < paired))
-                pair = (before[both] << RANK_BITS) + own[both]
+                own, before, text = _numbered(texts, ranks, hashed=True)
+                rare, pair = own < 0, _pair_keys(before, own)
                 at = np.minimum(np.searchsorted(frequent, pair), max(len(frequent) - 1, 0))
                 new = frequent[at] != pair if len(frequent) else np.ones(len(pair), bool)
-                key, doc = np.concatenate([hashes, pair[new]]), np.concatenate([text[rare], text[both[new]]])
+                key, doc = np.concatenate([own[rare], pair[new]]), np.concatenate([text[rare], text[new]])
                 order = np.lexsort((key, doc))
                 key, doc = key[order], doc[order]
                 first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])])) if len(key) else order
@@ -227,7 +238,7 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sums = texts.mapInArrow(in_memory, f"doc_id {id_type}, n_tokens double, n_known double, base_score double, score double")
     rest = texts.mapInArrow(to_look_up, f"doc_id {id_type}, key bigint, n bigint")
-    is_word = F.col("key") < 0
+    is_word = F.col("key") < PAIR_MARK
     unknown_base, unknown = math.log10(0.5 / model.base_total), model.log_unknown
     found = rest.join(_rare_entries(model), "key", "left").select(
         "doc_id", F.lit(0.0).alias("n_tokens"), F.when(is_word & F.col("base").isNotNull(), F.col("n")).otherwise(0).cast("double").alias("n_known"),
@@ -239,19 +250,25 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
 
 
 def _rare_entries(model: KatzModel) -> DataFrame:
-    """What tasks don't hold: ``key``, ``base`` (of words), and ``gain``, the
-    log probability of a word, or how much a pair's exceeds that by backoff."""
-    words = model.words.filter(F.col("n") < model.total * model.word_share).select(
-        F.xxhash64("word").bitwiseOR(F.lit(WORD_FLAG)).alias("key"), F.log10((F.col("n") + 0.5) / model.base_total).alias("base"),
-        F.log10(discounted(F.col("n"), model.word_discounts) / (model.total + 1)).alias("gain"))
-    spark, paired = model.words.sparkSession, len(model.log_backoff)
-    firsts = spark.createDataFrame(pa.table({"first": np.arange(paired), "first_n": model.counts[:paired], "backoff": model.log_backoff}))
-    seconds = spark.createDataFrame(pa.table({"second": np.arange(paired), "alone": model.log_words[:paired]}))
-    pairs = (model.pairs.select("pair", "n", F.shiftright("pair", RANK_BITS).alias("first"), F.col("pair").bitwiseAND(MOST_RANKS - 1).alias("second"))
-             .join(F.broadcast(firsts), "first").join(F.broadcast(seconds), "second")
-             .select(F.col("pair").alias("key"), F.lit(None).cast("double").alias("base"),
-                     (F.log10(discounted(F.col("n"), model.pair_discounts) / (F.col("first_n") + 1)) - F.col("backoff") - F.col("alone")).alias("gain")))
-    return words.unionByName(pairs)
+    """What tasks don't hold: ``key``, ``base`` (of words), and ``gain``: how much
+    a pair's log probability exceeds that by backoff, or a word's own one and its
+    backoff weight together, as every word of a text also stands before another."""
+    entry = lambda key, base, gain: F.struct(key.alias("key"), base.cast("double").alias("base"), gain.alias("gain"))
+    n, mass = F.col("n"), discounted(F.col("n"), model.pair_discounts)
+    pair = lambda: entry(_pair_key(F.col("first"), F.col("second")), F.lit(None), F.log10(mass / (F.col("first_n") + 1)) - F.col("backoff") - F.log10("p"))
+
+    ranked = model.pairs.sparkSession.createDataFrame(pa.table({"first": np.arange(len(model.counts)), "first_n": model.counts, "backoff": model.log_backoff}))
+    after_frequent = model.pairs.filter("first >= 0").join(F.broadcast(ranked), "first").select(pair().alias("entry")).select("entry.*")
+
+    same = Window.partitionBy("first")
+    first_n = F.col("first_n")
+    after_rare = (model.pairs.filter("first < 0")
+                  .select("first", "second", "n", "p", F.sum(n).over(same).alias("first_n"), F.sum(mass).over(same).alias("mass"),
+                          F.sum("p").over(same).alias("seen"), (F.min("second").over(same) == F.col("second")).alias("once"))
+                  .withColumn("backoff", F.log10((1 - F.col("mass") / (first_n + 1)) / (1 - F.col("seen")))))
+    word = entry(F.col("first"), F.log10((first_n + 0.5) / model.base_total),
+                 F.log10(discounted(first_n, model.word_discounts) / (model.total + 1)) + F.col("backoff"))
+    return after_frequent.unionByName(after_rare.select(F.inline(F.when(F.col("once"), F.array(word, pair())).otherwise(F.array(pair())))))
 
 
 def text_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
