@@ -63,6 +63,20 @@ def test_a_number_found_once_is_found_when_repeated(documents):
     assert texts[0] == "Call [PHONE], yes, [PHONE]! Or [PHONE] today." and texts[50:] == other + [None, ""]
 
 
+def test_every_repeat_of_a_number_is_found(documents):
+    # Numbers made up for the test.
+    known = [f"Call +49 30 55{i:05d}, yes, +49 30 55{i:05d}! Item {i} of 70" for i in range(200)]
+    forms = ["030 5512345", "(030) 5512345", "030-5512345", "030 551 23 45"]
+    many = [["+49 30 5512345"] + [forms[i % n] for i in range(repeats)] for n in (1, 4) for repeats in (1, 3, 6, 40, 300)]
+    late = [numbers[::-1] for numbers in many]
+    texts = [" or ".join(numbers) for numbers in many + late]
+    alone = " or ".join(forms * 10).replace("12345", "54321")
+    crf = fit_crf(documents(known + texts + [alone]))
+    for (_, spans), text, numbers in zip(crf.find(texts), texts, many + late):
+        assert [text[a:b] for _, a, b in spans] == numbers
+    assert crf.find([alone]) == [([], [])]
+
+
 def test_no_documents(documents):
     docs = documents([])
     assert find_personal_data(docs, fit_crf(docs)).collect() == []

@@ -81,8 +81,14 @@ def _alike(token: str) -> str:
 
 @dataclass
 class Graph:
-    """Candidates of some texts, their labels by pattern (0: none) and links:
-    each candidate with the one before it, and with the last one alike."""
+    """Candidates of some texts, their labels by pattern (0: none) and links.
+
+    Each candidate is linked to the one before it.  Candidates alike in a text
+    are all linked to one node that stands for what they have in common.  Such
+    nodes follow the candidates in ``labels``, and have the first label that a
+    pattern gave to one of theirs, so it reaches each of them however many
+    there are.
+    """
 
     spans: list[tuple[int, int, int]]
     shapes: list[str]
@@ -92,11 +98,11 @@ class Graph:
 
 
 def candidate_graph(texts: list[str], base: list[list[Span]]) -> Graph:
-    spans, shapes, labels, links = [], [], [], []
+    spans, shapes, labels, links, groups = [], [], [], [], []
     for k, text in enumerate(texts):
         if not TELLING.search(text):
             continue
-        last, previous, at = {}, None, 0
+        alike, previous, at = {}, None, 0
         for m in CANDIDATE.finditer(text):
             node, (start, end) = len(spans), m.span()
             while at < len(base[k]) and base[k][at][2] <= start:
@@ -107,9 +113,12 @@ def candidate_graph(texts: list[str], base: list[list[Span]]) -> Graph:
             labels.append(label)
             if previous is not None:
                 links.append((previous, node, 0))
-            if (twin := last.get(_alike(m[0]))) is not None:
-                links.append((twin, node, 1))
-            last[_alike(m[0])] = previous = node
+            alike.setdefault(_alike(m[0]), []).append(node)
+            previous = node
+        groups += [nodes for nodes in alike.values() if len(nodes) > 1]
+    for shared, nodes in enumerate(groups, len(spans)):
+        links += [(node, shared, 1) for node in nodes]
+        labels.append(next((labels[node] for node in nodes if labels[node]), 0))
     table = np.array(links, dtype=np.int64).reshape(-1, 3)
     return Graph(spans, shapes, np.array(labels, dtype=np.int64), table[:, :2], table[:, 2])
 
@@ -117,19 +126,24 @@ def candidate_graph(texts: list[str], base: list[list[Span]]) -> Graph:
 @dataclass
 class SkipChainCrf:
     """Log potentials: of each label for a shape, and of equal labels for a
-    link to the neighbour (0) or to a token alike (1)."""
+    link to the neighbour (0) or to what tokens alike have in common (1)."""
 
     shapes: dict[str, np.ndarray]
     agreement: np.ndarray
 
-    def marginals(self, graph: Graph, rounds: int = 10) -> np.ndarray:
-        """Label probabilities by loopy sum-product messages.  What a pattern
-        has labelled stays so and speaks for the tokens linked to it."""
-        n, n_labels = len(graph.spans), len(LABELS)
+    def marginals(self, graph: Graph, rounds: int = 1000) -> np.ndarray:
+        """Label probabilities of the candidates by loopy sum-product messages.
+
+        What a pattern has labelled stays so and speaks for the tokens linked
+        to it.  Messages are sent until they settle, mostly within some tens
+        of rounds; ``rounds`` only ends a case that never does.
+        """
+        n, n_labels = len(graph.labels), len(LABELS)
         unknown = np.where(np.arange(n_labels) == 0, 0.0, -7.0)
-        own = np.array([self.shapes.get(x, unknown) for x in graph.shapes]).reshape(n, n_labels)
+        own = np.zeros((n, n_labels))
+        own[:len(graph.shapes)] = np.array([self.shapes.get(x, unknown) for x in graph.shapes]).reshape(-1, n_labels)
         given = graph.labels > 0
-        own[given] = np.where(np.eye(n_labels, dtype=bool)[graph.labels[given]], 0.0, -50.0)
+        own[given] = np.where(np.eye(n_labels, dtype=bool)[graph.labels[given]], 0.0, -1e9)
         # Every link carries a message each way.
         source = np.concatenate([graph.links[:, 0], graph.links[:, 1]])
         target = np.concatenate([graph.links[:, 1], graph.links[:, 0]])
@@ -143,7 +157,7 @@ class SkipChainCrf:
             change, messages = np.abs(sent - messages).max(), (messages + sent) / 2
             if change < 1e-3:
                 break
-        belief = own + self._gathered(target, messages, n)
+        belief = (own + self._gathered(target, messages, n))[:len(graph.spans)]
         return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True)) if n else belief
 
     @staticmethod
@@ -157,7 +171,7 @@ class SkipChainCrf:
         graph = candidate_graph(texts, base)
         chances = self.marginals(graph)
         every = [list(spans) for spans in base]
-        for node in np.flatnonzero((graph.labels == 0) & (chances[:, 1:].sum(axis=1) > threshold)):
+        for node in np.flatnonzero((graph.labels[:len(graph.spans)] == 0) & (chances[:, 1:].sum(axis=1) > threshold)):
             k, start, end = graph.spans[node]
             span = KINDS[int(chances[node, 1:].argmax())], start, end
             if not overlaps(span, base[k]):
@@ -171,7 +185,7 @@ def fit_crf(docs: DataFrame, missed: float = 0.1) -> SkipChainCrf:
     Each factor is fitted by itself.  Labels are counted by shape, and spread
     a little (``missed``), as the patterns don't know every form.  Linked
     pairs are counted by whether they agree: neighbours if either has a label,
-    tokens alike if both have.  The log odds of agreement is what a link adds
+    tokens alike if they have one and an earlier one has, too.  The log odds of agreement is what a link adds
     to equal labels.  Only the counts, some thousand rows, leave the tasks.
     """
 
@@ -180,10 +194,12 @@ def fit_crf(docs: DataFrame, missed: float = 0.1) -> SkipChainCrf:
         for batch in batches:
             texts = [x or "" for x in batch.column(0).to_pylist()]
             graph = candidate_graph(texts, [pattern_spans(x) for x in texts])
-            found.update(zip(graph.shapes, graph.labels.tolist(), [-1] * len(graph.shapes)))
+            found.update(zip(graph.shapes, graph.labels[:len(graph.shapes)].tolist(), [-1] * len(graph.shapes)))
             one, other = graph.labels[graph.links].T
             telling = np.where(graph.kinds == 0, one + other > 0, one * other > 0)
             found.update(("", int(same), kind) for same, kind in zip((one == other)[telling], graph.kinds[telling].tolist()))
+            # The first token with a label gave it to the shared node, so that they agree tells nothing.
+            found["", 1, 1] -= int((graph.labels[len(graph.spans):] > 0).sum())
         shapes, labels, kinds = map(list, zip(*found)) if found else ([], [], [])
         yield pa.RecordBatch.from_pydict({"shape": pa.array(shapes, pa.string()), "label": pa.array(labels, pa.int32()),
                                           "link": pa.array(kinds, pa.int32()), "n": pa.array(list(found.values()), pa.int64())})
