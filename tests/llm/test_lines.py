@@ -18,6 +18,16 @@ def test_share_counts_pages_not_lines(documents):
     assert drop(0.39) == [""] * 4 + texts[4:]
 
 
+def test_defaults_find_planted_lines_and_leave_clean_pages(documents):
+    page = lambda host, i: f"{host} tells story {i}\nand ends it with {i}"
+    large = [page("a", i) + "\nAll rights reserved" * (i % 50 == 0) + "\nThank you" * (i % 250 == 0) for i in range(1000)]
+    small = [page("b", i) + "\nAll rights reserved" for i in range(4)]
+    clean = [page("c", i) + "\nThank you" * (i < 2) for i in range(8)]
+    docs = documents(large, source="a").union(documents(small, 1000, "b")).union(documents(clean, 1004, "c"))
+    got = [r["text"] for r in drop_boilerplate_lines(docs).orderBy("doc_id").collect()]
+    assert got == [t.replace("\nAll rights reserved", "") for t in large + small] + clean
+
+
 def test_missing_values_and_clashing_columns(documents):
     docs = documents([None, "", "a\r\nb"] + [" m\nz"] * 12).selectExpr("doc_id", "text", "cast(null as string) as source", "lang as line_key", "lang as host")
     got = drop_boilerplate_lines(docs, max_share=0.7, min_pages=3)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from trailmark.llm.corpus import read_documents, stored
 
+# A line on fewer pages isn't boilerplate on any host.
+FEWEST_PAGES = 3
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -16,10 +19,13 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float = 0.08, min_pages: int = 10) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float = 0.01, min_pages: int = 5) -> DataFrame:
     """Lines found on more than ``max_share`` of a host's pages and on at least
     ``min_pages`` of them: ``host``, ``line_key``, ``pages``, ``share``.
 
+    On a host with few pages, half of them are enough, but for fewer than
+    three: two pages with a line in common may as well be quotes.
+
     Every non-blank line counts once per page, whatever blanks stand around
     it.  Pages without a host form one host.  Counts are summed up before the
     shuffle and keyed by host and line, so a large host is spread over all
@@ -29,12 +35,13 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float =
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     keys = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.btrim(x, F.lit(" \t\r")) != ""), _line_key))
     counts = (pages.select("host", F.explode(keys).alias("line_key")).groupBy("host", "line_key")
-              .agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= min_pages))
+              .agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= min(min_pages, FEWEST_PAGES)))
+    enough = F.least(F.lit(min_pages), F.greatest(F.lit(FEWEST_PAGES), F.col("host_pages") / 2))
     share = F.col("pages") / F.col("host_pages")
-    return counts.join(totals, "host").select("host", "line_key", "pages", share.alias("share")).filter(F.col("share") > max_share)
+    return counts.join(totals, "host").filter(F.col("pages") >= enough).select("host", "line_key", "pages", share.alias("share")).filter(F.col("share") > max_share)
 
 
-def drop_boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float = 0.08, min_pages: int = 10) -> DataFrame:
+def drop_boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``docs`` with their host's boilerplate lines cut out of ``text``.
 
     All rows and columns stay; ``n_chars``, where there is one, follows the
