@@ -1,7 +1,7 @@
 import random
 import re
 
-from trailmark.llm.secrets import find_secrets, fit_secrets, pattern_spans
+from trailmark.llm.secrets import find_secrets, fit_secrets, pattern_spans, pieces, shows_secret, window
 
 PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
@@ -41,6 +41,26 @@ def test_similar_strings_are_found_beside_the_patterns(documents):
     assert [s["kind"] for s in rows[0]["spans"]] == ["assign"]
 
 
+def test_a_secret_is_found_anywhere_in_a_long_string(documents):
+    rng = random.Random(12)
+    letters = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789"
+    # Keys and addresses made up for the test.
+    key = lambda: "".join(rng.choices(letters, k=36)) + "7"
+    path = lambda n: "/".join(rng.choice(["services", "reports", "archive", "of-the-year", "2024"]) for _ in range(n)) + "/2024"
+    rows = []
+    for i in range(600):
+        address, secret = f"//pages.example.com/{path(i % 12)}/", key() if i % 2 else ""
+        text, end = f"see {address}{secret} there", 4 + len(address) + len(secret)
+        known = [("assign", end - len(secret), end)] if secret else []
+        rows += [(bytearray(window(text, *part)), shows_secret(*part, known)) for part in pieces(4, end)]
+    findings = documents([]).sparkSession.createDataFrame(rows, "window binary, is_secret boolean")
+    network = fit_secrets(documents([]), findings)
+    hidden = [f"see //pages.example.com/{path(i % 12 + 2)}/{key()} there" for i in range(40)]
+    plain = [f"see //pages.example.com/{path(i % 12 + 2)} there" for i in range(40)]
+    found = [len(spans) for _, spans in network.find(hidden + plain)]
+    assert sum(found[:40]) >= 34 and sum(found[40:]) <= 4
+
+
 def test_without_findings_only_patterns_count(documents):
     docs = documents(["secret: hunter2hunter2 and x9x9x9x9x9x9x9x9x9", None]).withColumnRenamed("lang", "spans")
     rows = find_secrets(docs, fit_secrets(docs)).orderBy("doc_id").collect()

@@ -23,9 +23,13 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}+")
 DIGIT = re.compile(r"[0-9]")
 
-# A candidate is seen through a window: some characters before it, its first
-# ones, and some after it, each as its ASCII code (0: none, 127: not ASCII).
+# A candidate is seen through windows: some of its characters with some before
+# and after them, each as its ASCII code (0: none, 127: not ASCII).  A long
+# candidate has several, each a step further, and the last one ends with it.
 BEFORE, INSIDE, BEHIND = 20, 40, 8
+STEP = 20
+# So much of a secret, or all of a shorter one, makes a window an example of secrets.
+TELLING = 16
 SYMBOLS = 128
 
 
@@ -43,8 +47,18 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
 
 
+def pieces(start: int, end: int) -> list[tuple[int, int]]:
+    """The parts of a candidate that its windows show; together they cover it."""
+    last = max(end - INSIDE, start)
+    return [(at, min(at + INSIDE, end)) for at in (*range(start, last, STEP), last)]
+
+
+def shows_secret(start: int, end: int, base: list[Span]) -> bool:
+    return any(min(end, b) - max(start, a) >= min(TELLING, b - a) for _, a, b in base)
+
+
 def window(text: str, start: int, end: int) -> bytes:
-    parts = (text[max(start - BEFORE, 0):start].rjust(BEFORE, "\0"), text[start:min(end, start + INSIDE)].ljust(INSIDE, "\0"),
+    parts = (text[max(start - BEFORE, 0):start].rjust(BEFORE, "\0"), text[start:end].ljust(INSIDE, "\0"),
              text[end:end + BEHIND].ljust(BEHIND, "\0"))
     return "".join(parts).encode("ascii", "replace").replace(b"?", b"\x7f")
 
@@ -121,13 +135,15 @@ class SecretNetwork:
 
     def find(self, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         """Of each text the spans by pattern, and all spans: those and the
-        candidates beside them that reach the threshold."""
+        candidates beside them of which any window reaches the threshold."""
         base = [pattern_spans(text) for text in texts]
         others = [(k, a, b) for k, text in enumerate(texts) for a, b in candidates(text) if not overlaps(("", a, b), base[k])]
         every = [list(spans) for spans in base]
         if others:
-            chances = self.probability(as_codes([window(texts[k], a, b) for k, a, b in others]))
-            for (k, a, b), chance in zip(others, chances):
+            parts = [pieces(a, b) for _, a, b in others]
+            chances = self.probability(as_codes([window(texts[k], *part) for (k, _, _), each in zip(others, parts) for part in each]))
+            first = np.cumsum([0, *map(len, parts[:-1])])
+            for (k, a, b), chance in zip(others, np.maximum.reduceat(chances, first)):
                 if chance >= self.threshold:
                     every[k].append(("learned", a, b))
         return [(b, ordered(e, KINDS)) for b, e in zip(base, every)]
@@ -138,7 +154,7 @@ def as_codes(windows: list[bytes]) -> np.ndarray:
 
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
-    """``window`` of every candidate, and whether it ``is_secret``: whether a pattern finds it too."""
+    """Every ``window`` of every candidate, and whether it ``is_secret``: whether a pattern finds one in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +163,7 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
                 text = text.as_py() or ""
                 spans = candidates(text)
                 base = pattern_spans(text) if spans else []
-                rows += [(window(text, a, b), overlaps(("", a, b), base)) for a, b in spans]
+                rows += [(window(text, *part), shows_secret(*part, base)) for span in spans for part in pieces(*span)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["window", "is_secret"])
 
