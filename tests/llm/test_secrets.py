@@ -1,7 +1,9 @@
 import random
 import re
 
-from trailmark.llm.secrets import find_secrets, fit_secrets, pattern_spans, pieces, shows_secret, window
+import numpy as np
+
+from trailmark.llm.secrets import SecretNetwork, find_secrets, fit_secrets, pattern_spans, pieces, shows_secret, window
 
 PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
@@ -61,6 +63,16 @@ def test_a_secret_is_found_anywhere_in_a_long_string(documents):
     assert sum(found[:40]) >= 34 and sum(found[40:]) <= 4
 
 
+def test_rare_secrets_are_found_as_often_as_asked():
+    rng = np.random.default_rng(13)
+    windows = rng.integers(33, 127, (2000, 68), dtype=np.uint8)
+    labels = (np.arange(2000) < 20).astype(int)
+    network = SecretNetwork.random()
+    network.calibrate(windows, labels, recall=0.95)
+    found = network.probability(windows) >= network.threshold
+    assert found[labels == 1].mean() >= 0.95
+
+
 def test_without_findings_only_patterns_count(documents):
     docs = documents(["secret: hunter2hunter2 and x9x9x9x9x9x9x9x9x9", None]).withColumnRenamed("lang", "spans")
     rows = find_secrets(docs, fit_secrets(docs)).orderBy("doc_id").collect()

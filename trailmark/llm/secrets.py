@@ -124,14 +124,14 @@ class SecretNetwork:
 
     def calibrate(self, windows: np.ndarray, labels: np.ndarray, recall: float) -> None:
         """Fit the probability to findings not trained on, and take the highest
-        threshold (0.5 at least) that still finds a share ``recall`` of the secrets."""
+        threshold that still finds a share ``recall`` of the secrets."""
         raw = np.concatenate([self.forward(windows[i:i + 1000])[3] for i in range(0, len(windows), 1000)]).astype(float)
         beta, x = np.array([1.0, 0.0]), np.stack([raw, np.ones(len(raw))], axis=1)
         for _ in range(30):
             p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
             beta += np.clip(np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.01 * np.eye(2), x.T @ (labels - p) - 0.01 * (beta - [1, 0])), -2, 2)
         self.slope, self.offset = map(float, beta)
-        self.threshold = max(0.5, float(np.quantile(self.probability(windows)[labels == 1], 1 - recall, method="lower")))
+        self.threshold = float(np.quantile(self.probability(windows)[labels == 1], 1 - recall, method="lower"))
 
     def find(self, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         """Of each text the spans by pattern, and all spans: those and the
