@@ -27,7 +27,7 @@ def test_ids_agree_with_the_model_s_own_library(vocabulary, peer):
     rng = random.Random(21)
     parts = [" ", "  ", "▁", "▁▁", "a", "the", "ing", "\r", "\n", "\t", ";", ")", "{", "é", "漢", "ก", "😀", "<s>", "\x00", "1", "23", "er", " t", "ﬁ", "�", "́", " " * 16]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
-    ids = [x.tolist() for x in vocabulary.encode(texts)]
+    ids = [vocabulary.encode(text).tolist() for text in texts]
     assert ids == peer.encode(texts)
     assert [vocabulary.decode(x) for x in ids] == [peer.decode(x) for x in ids]
 
@@ -42,7 +42,7 @@ def test_any_ids_decode_alike(vocabulary, peer):
 def test_long_words_encode_alike(vocabulary, peer):
     rng = random.Random(23)
     for text in ("a" * 200_000, " " * 100_001, "ab" * 50_000, "".join(rng.choices("etaoinshr", k=100_000))):
-        assert vocabulary.encode([text])[0].tolist() == peer.encode(text)
+        assert vocabulary.encode(text).tolist() == peer.encode(text)
 
 
 def test_pieces_that_cross_spaces():
@@ -59,7 +59,7 @@ def test_pieces_that_cross_spaces():
                 break
             _, i = min(unions)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        assert made_up.encode([text])[0].tolist() == [x for part in parts for x in np.frombuffer(made_up._ids_of(part), np.int32)], text
+        assert made_up.encode(text).tolist() == [x for part in parts for x in np.frombuffer(made_up._ids_of_piece(part), np.int32)], text
 
 
 def test_documents_come_back(documents, vocabulary):
@@ -68,5 +68,6 @@ def test_documents_come_back(documents, vocabulary):
     encoded = encode_pieces(docs, vocabulary)
     rows = decode_pieces(encoded, vocabulary).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == [t or "" for t in texts]
-    assert [r["ids"] for r in rows] == [x.tolist() for x in vocabulary.encode([t or "" for t in texts])]
+    assert [r["ids"] for r in rows] == [vocabulary.encode(t or "").tolist() for t in texts]
+    assert [r["text"] for r in encode_pieces(docs, vocabulary, and_decode=True).orderBy("doc_id").collect()] == [t or "" for t in texts]
     assert decode_pieces(encode_pieces(docs.limit(0), vocabulary), vocabulary).collect() == []

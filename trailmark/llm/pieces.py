@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import codecs
 import os
+import pickle
 import re
-from functools import cached_property
-from itertools import chain, groupby
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -20,12 +22,30 @@ from trailmark.llm.corpus import portions, read_documents
 # Stands for a space in pieces, and before every text.
 SPACE = "▁"
 NEVER = float("-inf")
-# Characters of encoded words that a task keeps before it starts anew.
-CACHED_CHARACTERS = 16_000_000
+# Words and pairs of pieces that a process keeps before it starts anew.
+CACHED_WORDS = 1_000_000
 
 codecs.register_error("one-mark-a-byte", lambda e: ("�", e.start + 1))
 
 
+class Found(dict):
+    """Answers of a function, each worked out when it is first asked for."""
+
+    def __init__(self, answer: Callable):
+        super().__init__()
+        self.answer = answer
+
+    def __missing__(self, key):
+        self[key] = found = self.answer(key)
+        return found
+
+
+@lru_cache(1)
+def _restored(state: bytes) -> PieceVocabulary:
+    """The same object for all tasks of a process, so that each can use what others have learnt."""
+    return PieceVocabulary(*pickle.loads(state))
+
+
 class PieceVocabulary:
     """Encoder and decoder for the pieces of a model.
 
@@ -41,15 +61,15 @@ class PieceVocabulary:
 
     def __init__(self, scores: dict[str, float], ids: dict[str, int], byte_ids: list[int], hidden: set[int], unknown: int):
         self.scores, self.ids, self.byte_ids, self.hidden, self.unknown = scores, ids, byte_ids, hidden, unknown
-        self._encoded: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
-        self._held = 0
-        self._steps: dict[str, list[tuple[float, str, str]] | None] = {}
-        self._apart: dict[tuple[str, str], bool] = {}
-        self._written: dict[str, bytes] = {}
+        self._steps = Found(self._steps_to)
+        self._written = Found(self._ids_of_piece)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._parts, self._apart = Found(self._ids_of_word), Found(self._ids_of_part), Found(self._stay_apart)
 
     def __reduce__(self):
-        return PieceVocabulary, (self.scores, self.ids, self.byte_ids, self.hidden, self.unknown)
+        return _restored, (pickle.dumps((self.scores, self.ids, self.byte_ids, self.hidden, self.unknown)),)
 
     @classmethod
     def from_file(cls, path: str) -> PieceVocabulary:
@@ -94,30 +114,27 @@ class PieceVocabulary:
         automaton.make_automaton()
         return automaton
 
-    def steps(self, piece: str) -> list[tuple[float, str, str]] | None:
+    def _steps_to(self, piece: str) -> list[tuple[float, str, str]] | None:
         """How a piece is joined from its characters: before each step, and at
         the end, the score of the next union, the first part and the last part.
         None if joining doesn't arrive at the piece."""
-        if piece not in self._steps:
-            parts, steps = list(piece), []
-            while len(parts) > 1:
-                best, at = max((self.scores.get(a + b, NEVER), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-                if best == NEVER:
-                    break
-                steps.append((best, parts[0], parts[-1]))
-                parts[-at:-at + 2] = [parts[-at] + parts[-at + 1]]
-            self._steps[piece] = [*steps, (NEVER, piece, piece)] if len(parts) == 1 else None
-        return self._steps[piece]
-
-    def stay_apart(self, left: str, right: str) -> bool:
+        parts, steps = list(piece), []
+        while len(parts) > 1:
+            best, at = max((self.scores.get(a + b, NEVER), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if best == NEVER:
+                return None
+            steps.append((best, parts[0], parts[-1]))
+            parts[-at:-at + 2] = [parts[-at] + parts[-at + 1]]
+        return [*steps, (NEVER, piece, piece)]
+
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
         """Whether two neighbouring pieces are built without a union across their
         border; with nothing at the left, whether the piece can be built at all.
 
         Both are followed step by step, the higher score first; of equal scores,
         the leftmost union goes first."""
-        left_steps, right_steps = self.steps(left) if left else [(NEVER, "", "")], self.steps(right)
-        self._apart[left, right] = found = bool(left_steps and right_steps) and self._follow(left_steps, right_steps)
-        return found
+        left, right = self._steps[pair[0]] if pair[0] else [(NEVER, "", "")], self._steps[pair[1]]
+        return bool(left and right) and self._follow(left, right)
 
     def _follow(self, left: list, right: list) -> bool:
         i = j = 0
@@ -133,50 +150,34 @@ class PieceVocabulary:
             else:
                 j += 1
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words by their parts."""
-        split = self._splitters[1].findall
-        parts = {word: split(word.replace(" ", SPACE)) for word in words}
-        self._learn_parts(set(chain.from_iterable(parts.values())).difference(self._parts))
-        for word, row in parts.items():
-            self._encoded[word] = b"".join(map(self._parts.__getitem__, row))
-            self._held += len(word) + 20
-
-    def _learn_parts(self, words: set[str]) -> None:
-        """In order, most words begin as the one before, whose table then holds
-        for the common part."""
-        before, last, known = "", [], self._apart.get
-        for word in sorted(words):
-            common = next((i for i, (a, b) in enumerate(zip(before, word)) if a != b), min(len(before), len(word)))
-            # The last piece up to each character; before the first, index -1, there is none.
-            last[common:] = [""] * (len(word) - common + 1)
-            for end, piece in self._automaton.iter(word) if len(word) > 1 else [(0, word)]:
-                if end >= common and not last[end]:
-                    left = last[end - len(piece)]
-                    fits = known((left, piece))
-                    if fits or fits is None and self.stay_apart(left, piece):
-                        last[end] = piece
-            found, at = [], len(word) - 1
-            while at >= 0:
-                found.append(self._ids_of(last[at]))
-                at -= len(last[at])
-            self._parts[word] = b"".join(reversed(found))
-            before = word
-
-    def _ids_of(self, piece: str) -> bytes:
+    def _ids_of_word(self, word: str) -> bytes:
+        return b"".join(map(self._parts.__getitem__, self._splitters[1].findall(word.replace(" ", SPACE))))
+
+    def _ids_of_part(self, part: str) -> bytes:
+        if len(part) == 1:
+            return self._written[part]
+        # The last piece up to each character; before the first, index -1, there is none.
+        last, apart = [""] * (len(part) + 1), self._apart
+        for end, piece in self._automaton.iter(part):
+            if not last[end] and apart[last[end - len(piece)], piece]:
+                last[end] = piece
+        found, at = [], len(part) - 1
+        while at >= 0:
+            found.append(last[at])
+            at -= len(last[at])
+        return b"".join(map(self._written.__getitem__, reversed(found)))
+
+    def _ids_of_piece(self, piece: str) -> bytes:
         """Ids of a piece, or of a character's bytes, 32 bits each."""
-        if piece not in self._written:
-            found = [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
-            self._written[piece] = np.array(found, np.int32).tobytes()
-        return self._written[piece]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, without marks for its begin and end; none if it is empty."""
-        words = [self._splitters[0].findall(" " + text) if text else [] for text in texts]
-        if self._held > CACHED_CHARACTERS:
-            self._encoded, self._parts, self._apart, self._held = {}, {}, {}, 0
-        self._learn(set(chain.from_iterable(words)).difference(self._encoded))
-        return [np.frombuffer(b"".join(map(self._encoded.__getitem__, row)), np.int32) for row in words]
+        found = [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
+        return np.array(found, np.int32).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text, without marks for its begin and end; none if it is empty."""
+        if len(self._words) > CACHED_WORDS or len(self._apart) > CACHED_WORDS:
+            self._forget()
+        words = self._splitters[0].findall(" " + text) if text else []
+        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
 
     @cached_property
     def _surfaces(self) -> list[bytes]:
@@ -194,19 +195,26 @@ class PieceVocabulary:
         return text[1:] if text[:1] == " " and first != self.unknown and first not in self.byte_ids else text
 
 
-def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, and_decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row; a null or empty text has no ids.
+    With ``and_decode``, also the ``text`` that the ids decode to.
 
     Other columns are ignored, repeated rows are encoded each, and texts may be
     of any length: the work grows in proportion."""
+    names = ["doc_id", "ids", "text"][:3 if and_decode else 2]
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        found = [ids for _, part in portions(texts) for ids in vocabulary.encode([x.decode() for x in part])]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in portions(batch.column(1)):
+                found = [vocabulary.encode(text.decode()) for text in texts]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                columns = [batch.column(0).slice(start, len(texts)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))]
+                if and_decode:
+                    columns.append(pa.array([vocabulary.decode(ids.tolist()) for ids in found], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select("doc_id", encoded(F.col("text").cast("binary")).alias("ids"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + (", text string" if and_decode else "")
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -223,6 +231,6 @@ def piece_digests_query(spark: SparkSession, data_dir: str, model_path: str | No
     """Piece ids of every document and the text they decode to, as digests; the
     model is by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
     vocabulary = PieceVocabulary.from_file(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    rows = decode_pieces(encode_pieces(read_documents(spark, data_dir), vocabulary), vocabulary)
+    rows = encode_pieces(read_documents(spark, data_dir), vocabulary, and_decode=True)
     return rows.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                        F.sha2("text", 256).alias("decoded_sha256"))
