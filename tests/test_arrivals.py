@@ -1,6 +1,7 @@
 """Stored tables come out the same however their input arrives: in parts, late,
 repeated, or with nothing in it to store."""
 
+import datetime
 import json
 import tempfile
 
@@ -41,10 +42,65 @@ def test_spend_stream_takes_runs_in_parts_late_and_twice(spark, sf001):
         jobs.spend_sync_stream(spark, f"{land}/meta/*.parquet", f"{land}/google/*.parquet", out, f"{out}/checkpoint")
     spend.sync_meta(spark, meta, f"{want}/ad_spend", f"{want}/sync_log")
     spend.sync_google(spark, google, f"{want}/ad_spend", f"{want}/keyword_stats", f"{want}/sync_log")
+    for got, name in zip(jobs.read_streamed_spend(spark, out), ("ad_spend", "keyword_stats")):
+        assert not diff(rows_of(got), rows_of(read_path(spark, f"{want}/{name}", name))), name
+    audit = jobs.read_streamed_audit(spark, out).select(*spend.AUDIT_COLUMNS)
+    assert not diff(rows_of(audit), rows_of(spark.read.parquet(f"{want}/sync_log").select(*spend.AUDIT_COLUMNS)))
+
+
+def google_chunk(run, kind, number, *results, fetched_at=None):
+    """A landed chunk made up for the tests; results are (date, campaign, micros) or (date, campaign, micros, status)."""
+    result = lambda date, campaign, micros, status="ENABLED": (
+        (campaign, f"name of {campaign}"), (date,), ("g1",), (status, ("shoes", "EXACT")), (str(micros), "10", "1", 0.5))
+    return run, kind, number, fetched_at or 1000 * run, "2026-01-01", "2026-01-02", [result(*r) for r in results]
+
+
+def meta_page(run, number, next_page, *records):
+    return run, number, 1000 * run, "2026-01-01", "2026-01-02", [(d, d, c, f"name of {c}", spend, "5", "2", None) for d, c, spend in records], (next_page,)
+
+
+def test_a_run_that_fails_late_leaves_no_trace(spark, sf001):
+    land, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
     for name in ("ad_spend", "keyword_stats"):
-        assert not diff(rows_of(read_path(spark, f"{out}/{name}", name)), rows_of(read_path(spark, f"{want}/{name}", name))), name
-    audits = [rows_of(spark.read.parquet(f"{root}/sync_log").select(*spend.AUDIT_COLUMNS)) for root in (out, want)]
-    assert not diff(*audits)
+        common.table(spark, sf001, name).limit(0).write.parquet(f"{out}/{name}")
+
+    def arrive(meta=(), google=()):
+        spark.createDataFrame(list(meta), schemas.META_INSIGHT_PAGES).coalesce(1).write.mode("append").parquet(f"{land}/meta")
+        spark.createDataFrame(list(google), schemas.GOOGLE_ADS_RESULTS).coalesce(1).write.mode("append").parquet(f"{land}/google")
+        jobs.spend_sync_stream(spark, f"{land}/meta/*.parquet", f"{land}/google/*.parquet", out, f"{out}/checkpoint")
+        spend_now, keywords = jobs.read_streamed_spend(spark, out)
+        return ({(r["platform"], str(r["date"]), r["campaign_id"]): r["spend_cents"] for r in spend_now.collect()},
+                {(str(r["date"]), r["campaign_id"]): r["cost_cents"] for r in keywords.collect()},
+                {(r["platform"], r["sync_run_id"]): (r["status"], r["rows_upserted"]) for r in jobs.read_streamed_audit(spark, out).collect()})
+
+    one, two = ("google", "2026-01-01", "c1"), ("google", "2026-01-02", "c1")
+    state = arrive(google=[google_chunk(1, "campaign", 0, ("2026-01-01", "c1", 5_000_000)), google_chunk(1, "keyword", 0, ("2026-01-01", "c1", 1_000_000))])
+    assert state == ({one: 500}, {("2026-01-01", "c1"): 100}, {("google", 1): ("ok", 2)})
+    # The second run restates a day and adds one; then a late chunk without a date makes it fail.
+    second = google_chunk(2, "campaign", 0, ("2026-01-01", "c1", 7_000_000), ("2026-01-02", "c1", 9_000_000))
+    assert arrive(google=[second])[0] == {one: 700, two: 900}
+    state = arrive(google=[google_chunk(2, "campaign", 1, (None, "c2", 1)), google_chunk(2, "keyword", 0, ("2026-01-01", "c1", 3_000_000))])
+    assert state == ({one: 500}, {("2026-01-01", "c1"): 100}, {("google", 1): ("ok", 2), ("google", 2): ("error", 0)})
+    # A removed keyword without a date, or a date that is none, fails the keyword part alone.
+    state = arrive(google=[google_chunk(3, "campaign", 0, ("2026-01-02", "c1", 4_000_000)), google_chunk(3, "keyword", 0, ("2026-01-02", "c1", 1_000_000), ("", "c1", 1, "REMOVED"))])
+    assert state[:2] == ({one: 500, two: 400}, {("2026-01-01", "c1"): 100}) and state[2]["google", 3] == ("error", 1)
+    # A page is missing, then it comes.
+    page = meta_page(4, 0, "more", ("2026-01-01", "m1", "1.005"))
+    assert arrive(meta=[page])[0] == {one: 500, two: 400}
+    state = arrive(meta=[page, meta_page(4, 1, None, ("2026-01-02", "m1", "2")), meta_page(5, 0, None, ("2026-13-77", "m1", "8"))])
+    assert state[0] == {one: 500, two: 400, ("meta", "2026-01-01", "m1"): 100, ("meta", "2026-01-02", "m1"): 200}
+    assert state[2]["meta", 4] == ("ok", 2) and state[2]["meta", 5] == ("error", 0)
+
+
+def test_the_newest_google_run_may_have_no_campaigns(spark, sf001):
+    root = tempfile.mkdtemp(prefix="tables-")
+    stored = common.table(spark, sf001, "ad_spend").limit(1)
+    stored.write.parquet(f"{root}/ad_spend.parquet")
+    spark.createDataFrame([meta_page(1, 0, None, ("2026-01-01", "m1", "3"))], schemas.META_INSIGHT_PAGES).write.parquet(f"{root}/meta_insight_pages.parquet")
+    chunks = [google_chunk(1, "campaign", 0, ("2026-01-01", "c1", 5_000_000)), google_chunk(2, "keyword", 0, ("2026-01-01", "c1", 1_000_000))]
+    spark.createDataFrame(chunks, schemas.GOOGLE_ADS_RESULTS).write.parquet(f"{root}/google_ads_results.parquet")
+    new = spend.ad_spend_upsert_query(spark, root).join(stored, ["platform", "date", "campaign_id"], "left_anti")
+    assert [(*tuple(r)[:4], r["spend_cents"]) for r in new.collect()] == [("meta", datetime.date(2026, 1, 1), "m1", "name of m1", 300)]
 
 
 def test_streams_start_with_nothing_to_store_and_restart(spark, sf001):
@@ -71,7 +127,8 @@ def test_event_log_takes_any_event_time_and_an_empty_first_write(spark):
 
 
 @pytest.mark.parametrize("body, good", [('{"event_name": "a"}', True), (' {"a": {"b": [1]}} \n', True), ('{"a": 1}{}', False), ('{"a": 1} x}', False),
-                                        ('{"a": 1},{"b": 2}', False), ("[1]", False), ("", False), (None, False), ('{"a": 1', False)])
+                                        ('{"a": 1},{"b": 2}', False), ("[1]", False), ("", False), (None, False), ('{"a": 1', False), ('{"a": 1}] x', False), ('{"a": 1}]', False), ("{'a': 1}", False),
+                                        ('{"a": 1},"end":1}', False), ('{"a": 1}],"b":[1', False), ('{"v": {"end": 1}}', True)])
 def test_a_body_is_one_object_and_nothing_else(spark, body, good):
     requests = spark.createDataFrame([(1, body)], "request_id long, body string")
     requests = requests.withColumns({"forwarded_for": F.lit(""), "connecting_ip": F.lit("")})

@@ -23,9 +23,12 @@ def parse_tracker_requests(requests: DataFrame) -> DataFrame:
     and a quoted ``event_time`` such as "5" is accepted as 5.
     """
     body = F.col("body")
-    # As the only element of an array, so that text after the object counts too.
-    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>")
-    is_object = F.coalesce(F.json_object_keys(body).isNotNull() & (F.size(alone) == 1), F.lit(False))
+    # Text after the object shows when the body stands inside other JSON.  Each of
+    # the two frames catches what could pass as the end of the other.
+    strict = {"allowSingleQuotes": "false"}
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"end":1}')), "v map<string, string>, end int", strict)
+    is_object = F.coalesce(F.json_object_keys(body).isNotNull() & (F.size(in_array) == 1) & (in_object["end"] == 1), F.lit(False))
     parsed = F.from_json(body, schemas.TRACKER_BODY)
     df = requests.withColumns({"is_object": is_object, "b": parsed})
     t = F.col("b.event_time")

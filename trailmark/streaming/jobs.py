@@ -14,8 +14,8 @@ with it belong together.
 * receipts: receipts are kept in a table of their own and joined to the events
   on reading, so it makes no difference which of them arrives first, and both
   streams can run at the same time.
-* spend: landed pages and chunks are kept, and the dates that a batch brings
-  are loaded from all of them, so order and batch boundaries don't matter.
+* spend: the rows of each landed page and chunk are kept apart and the tables
+  derived on reading, so a run that fails late is left out as a whole.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from trailmark.plans import common
 from trailmark.plans import conversions as CP
 from trailmark.plans import spend as SP
 from trailmark.sources import ads
-from trailmark.sources.tables import new_run_dir, numbered_parts, path_exists, read_path, workspace, write_table
+from trailmark.sources.tables import new_run_dir, numbered_parts, path_exists, read_path, workspace
 from trailmark.sources.tracker import parse_tracker_requests, rejected_requests
 
 
@@ -159,54 +159,26 @@ def receipts_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- spend ----------------------------------------------------------------------------------------
 
-def complete_meta_runs(pages: DataFrame) -> DataFrame:
-    """Runs whose pages 0..last are all present (the last page has no next link)."""
-    per_run = pages.groupBy("sync_run_id").agg(
-        F.count_distinct("page_no").alias("n"),
-        F.max(F.when(F.col("paging.next").isNull() | (F.col("paging.next") == ""), F.col("page_no"))).alias("last"))
-    return per_run.filter(F.col("last").isNotNull() & (F.col("n") == F.col("last") + 1)).select("sync_run_id")
-
-
 def spend_sync_stream(spark: SparkSession, pages_glob: str, chunks_glob: str, out_dir: str, checkpoint: str,
                       once: bool = True, max_files: int | None = None):
-    """Apply landed Meta pages and Google chunks to ad_spend as they arrive.
-
-    Responses are kept in landing tables.  Each micro-batch loads the dates of
-    the runs that it brings anew, from all that has landed, and the latest run
-    wins for each key.  So it makes no difference whether a run arrives whole
-    or in parts, late, or twice.  A Meta run counts once its last page is
-    there; Google's chunks don't tell which is the last, so each counts at
-    once.  The audit has one row per run and is written after the tables: a
-    batch cut short is redone whole on restart.
-    """
-    spend_path, kw_path, audit_path = f"{out_dir}/ad_spend", f"{out_dir}/keyword_stats", f"{out_dir}/sync_log"
-    meta_land, google_land = f"{out_dir}/landing_meta", f"{out_dir}/landing_google"
+    """Keep the rows of landed Meta pages and Google chunks as they arrive.
 
-    def of_these_dates(rows: DataFrame, runs: DataFrame) -> DataFrame:
-        dates = rows.join(runs, "sync_run_id", "left_semi").select("date").distinct()
-        return rows.join(dates, "date", "left_semi")
+    No batch changes ``ad_spend`` or ``keyword_stats``: the tables are derived from
+    what was stored before and the rows of all runs that haven't failed, see
+    :func:`read_streamed_spend`.  So a run can fail at its last page and leave no
+    trace, and it makes no difference whether it arrives whole or in parts, late
+    or twice.  Rows are written before the list of parts that counts them.
+    """
+    def store(platform: str, rows: dict[str, DataFrame], parts: DataFrame, batch_id: int) -> None:
+        for name, found in (rows | {"parts": parts}).items():
+            found.write.mode("overwrite").parquet(f"{out_dir}/loads/{name}/{platform}-{batch_id}")
 
     def meta_batch(batch: DataFrame, batch_id: int) -> None:
-        bs = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{meta_land}/batch_id={batch_id}")
-        landed = bs.read.schema(schemas.META_INSIGHT_PAGES).parquet(meta_land).dropDuplicates(["sync_run_id", "page_no"])
-        pages = landed.join(complete_meta_runs(landed), "sync_run_id", "left_semi")
-        runs = batch.select("sync_run_id").distinct()
-        SP.apply_spend(bs, spend_path, P.latest_spend_rows(of_these_dates(SP.meta_loads(pages), runs), "page_no"))
-        pages = pages.join(runs, "sync_run_id", "left_semi")
-        SP.write_audit(audit_path, P.meta_audit_rows(pages, ads.meta_spend_rows(pages)))
+        store("meta", {"spend": ads.meta_spend_rows(batch).withColumnRenamed("page_no", "part_no")}, ads.meta_parts(batch), batch_id)
 
     def google_batch(batch: DataFrame, batch_id: int) -> None:
-        bs = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{google_land}/batch_id={batch_id}")
-        chunks = bs.read.schema(schemas.GOOGLE_ADS_RESULTS).parquet(google_land).dropDuplicates(
-            ["sync_run_id", "query_kind", "chunk_no"])
-        runs = batch.select("sync_run_id").distinct()
-        camp, kw = SP.google_loads(chunks)
-        SP.apply_spend(bs, spend_path, P.latest_spend_rows(of_these_dates(camp, runs), "chunk_no"))
-        SP.apply_keywords(bs, kw_path, P.latest_keyword_rows(of_these_dates(kw, runs)))
-        chunks = chunks.join(runs, "sync_run_id", "left_semi")
-        SP.write_audit(audit_path, P.google_audit_rows(chunks, ads.google_spend_rows(chunks), ads.google_keyword_rows(chunks)))
+        rows = {"spend": ads.google_spend_rows(batch).withColumnRenamed("chunk_no", "part_no"), "keywords": ads.google_keyword_rows(batch)}
+        store("google", rows, ads.google_parts(batch), batch_id)
 
     q1 = _run(file_stream(spark, pages_glob, "meta_insight_pages", max_files).writeStream.foreachBatch(meta_batch),
               f"{checkpoint}/meta", once)
@@ -215,11 +187,47 @@ def spend_sync_stream(spark: SparkSession, pages_glob: str, chunks_glob: str, ou
     return q1, q2
 
 
+def _landed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/loads/{name}/*")
+
+
+def streamed_parts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every page and chunk that has landed, once."""
+    return _landed(spark, out_dir, "parts").dropDuplicates(["platform", "sync_run_id", "kind", "part_no"])
+
+
+def incomplete_runs(parts: DataFrame) -> DataFrame:
+    """Meta runs that lack a page: they end with a page that names no next one.
+    Google's chunks don't tell which is the last, so each counts at once."""
+    runs = parts.filter("platform = 'meta'").groupBy("platform", "sync_run_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("is_last"), F.col("part_no"))).alias("last"))
+    return runs.filter(F.coalesce(F.col("n") <= F.col("last"), F.lit(True))).select("platform", "sync_run_id")
+
+
+def read_streamed_spend(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``ad_spend`` and ``keyword_stats`` with all that :func:`spend_sync_stream` has stored.
+
+    For each key, the row of the latest run counts.  A filter on ``date`` reads
+    only the rows of those days."""
+    parts, run = streamed_parts(spark, out_dir), ["platform", "sync_run_id"]
+    failed = P.failed_runs(parts)
+    spend = _landed(spark, out_dir, "spend").join(failed.unionByName(incomplete_runs(parts)), run, "left_anti")
+    keywords = P.loadable(_landed(spark, out_dir, "keywords"), failed.filter("platform = 'google'"), P.failed_runs(parts, "keyword"))
+    return (P.upsert_ad_spend(read_path(spark, f"{out_dir}/ad_spend", "ad_spend"), P.latest_spend_rows(spend, "part_no")),
+            P.upsert_keyword_stats(read_path(spark, f"{out_dir}/keyword_stats", "keyword_stats"), P.latest_keyword_rows(keywords)))
+
+
+def read_streamed_audit(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sync_log row of every complete run."""
+    parts = streamed_parts(spark, out_dir)
+    return P.audit_rows(parts.join(incomplete_runs(parts), ["platform", "sync_run_id"], "left_anti"))
+
+
 def spend_sync_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply landed Meta and Google sync files to ad_spend as a restartable stream; return ad_spend."""
     out = new_run_dir(spark, "spend_stream")
-    write_table(common.table(spark, data_dir, "ad_spend"), f"{out}/ad_spend", ["date"])
-    write_table(common.table(spark, data_dir, "keyword_stats"), f"{out}/keyword_stats", ["date"])
+    SP.copy_stored(spark, data_dir, "ad_spend", f"{out}/ad_spend")
+    SP.copy_stored(spark, data_dir, "keyword_stats", f"{out}/keyword_stats")
     spend_sync_stream(spark, f"{data_dir}/meta_insight_pages*.parquet", f"{data_dir}/google_ads_results*.parquet",
                       out, f"{out}/_checkpoint")
-    return read_path(spark, f"{out}/ad_spend", "ad_spend").select(*schemas.AD_SPEND_COLUMNS)
+    return read_streamed_spend(spark, out)[0]
