@@ -144,19 +144,29 @@ def test_sessions_stream_with_restarts_equals_batch(spark, small):
     assert not diff(rows_of(got), rows_of(common.sessions(spark, small)))
 
 
-def test_conversions_stream_equals_batch(spark, small):
+@pytest.fixture(scope="module")
+def streamed_sessions(spark, small):
+    """The sessions table after hits arrived in five files, with two merges and a part left over."""
+    land, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="sessions-")
+    split_table(spark, small, "page_hits", "hit_id", 5, land)
+    jobs.sessions_stream(spark, f"{land}/page_hits-*.parquet/*.parquet", f"{out}/sessions", f"{out}/cp", merge_every=2, max_files=1)
+    assert numbered_parts(spark, f"{out}/sessions/hours", "merged") == [1, 3]
+    return f"{out}/sessions"
+
+
+def test_conversions_stream_equals_batch(spark, small, streamed_sessions):
     land = tempfile.mkdtemp(prefix="landing-")
     split_table(spark, small, "tracker_requests", "request_id", 3, land)
     out = tempfile.mkdtemp(prefix="stream-")
-    jobs.conversions_stream(spark, f"{land}/tracker_requests-*.parquet/*.parquet", small, out, f"{out}/cp", max_files=1)
-    jobs.conversions_stream(spark, f"{land}/tracker_requests-*.parquet/*.parquet", small, out, f"{out}/cp", max_files=1)
+    jobs.conversions_stream(spark, f"{land}/tracker_requests-*.parquet/*.parquet", streamed_sessions, out, f"{out}/cp", max_files=1)
+    jobs.conversions_stream(spark, f"{land}/tracker_requests-*.parquet/*.parquet", streamed_sessions, out, f"{out}/cp", max_files=1)
     got = read_path(spark, f"{out}/event_log", "event_log")
     assert not diff(rows_of(got), rows_of(common.conversion_event_log(spark, small)))
     outbox = spark.read.parquet(f"{out}/outbox").select("request_id", "destination", "skip_reason", "payload")
     assert not diff(rows_of(outbox), rows_of(C.outbox_rows(common.enriched_conversions(spark, small))))
 
 
-def test_receipts_before_and_after_events_converge(spark, small):
+def test_receipts_before_and_after_events_converge(spark, small, streamed_sessions):
     out = tempfile.mkdtemp(prefix="receipts-")
     lands = {name: tempfile.mkdtemp(prefix="landing-") for name in ("delivery_receipts", "tracker_requests")}
     parts = {name: split_table(spark, small, name, "request_id", 2, tempfile.mkdtemp(prefix="source-")) for name in lands}
@@ -166,7 +176,7 @@ def test_receipts_before_and_after_events_converge(spark, small):
         if name == "delivery_receipts":
             jobs.receipts_stream(spark, f"{lands[name]}/t/*.parquet", out, f"{out}/cp/{name}")
         else:
-            jobs.conversions_stream(spark, f"{lands[name]}/t/*.parquet", small, out, f"{out}/cp/{name}")
+            jobs.conversions_stream(spark, f"{lands[name]}/t/*.parquet", streamed_sessions, out, f"{out}/cp/{name}")
 
     # The second half of the receipts comes before its events, the first half after.
     for name, i in (("delivery_receipts", 1), ("tracker_requests", 0), ("tracker_requests", 1), ("delivery_receipts", 0)):

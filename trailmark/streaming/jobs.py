@@ -7,10 +7,11 @@ no batch rewrites what others have stored.  A checkpoint and the tables written
 with it belong together.
 
 * sessions: each micro-batch stores the fold states of its own hits, and
-  readers combine them; now and then a batch stores the states of all.
+  readers combine them; now and then a batch stores the states of all.  It also
+  keeps the history of each session.
 * conversions: each micro-batch of requests is enriched with the sessions
-  as they stood on arrival (hits are read as a table) and added to
-  event_log and the outbox.
+  as they stood on arrival, by that history, and added to event_log and the
+  outbox.
 * receipts: receipts are kept in a table of their own and joined to the events
   on reading, so it makes no difference which of them arrives first, and both
   streams can run at the same time.
@@ -35,6 +36,7 @@ from trailmark.plans import spend as SP
 from trailmark.sources import ads
 from trailmark.sources.tables import new_run_dir, numbered_parts, path_exists, read_path, workspace
 from trailmark.sources.tracker import parse_tracker_requests, rejected_requests
+from trailmark.streaming.history import history_of, merge_history, store_history
 
 
 def file_stream(spark: SparkSession, path_glob: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -64,12 +66,19 @@ def sessions_stream(spark: SparkSession, hits_glob: str, table: str, checkpoint:
     The stored states never expire, so a hit may come late by any time.  Every
     ``merge_every`` batches all states are stored anew as one.  Whatever is not
     newer than the merge before the last one is never read again and may be deleted.
+
+    The same table keeps what :mod:`trailmark.streaming.history` needs to tell how a
+    session stood at any time; :func:`conversions_stream` reads it.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
-        S.fold_sessions(H.tracked_hits(batch, site)).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        hits = H.tracked_hits(batch, site).persist()
+        store_history(hits, table, batch_id)
+        S.fold_sessions(hits).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        hits.unpersist()
         if batch_id % merge_every == merge_every - 1:
+            merge_history(bs, table, batch_id)
             read_streamed_states(bs, table, before=batch_id).write.mode("overwrite").parquet(f"{table}/merged={batch_id}")
 
     return _run(file_stream(spark, hits_glob, "page_hits", max_files).writeStream.foreachBatch(store), checkpoint, once)
@@ -95,13 +104,14 @@ def sessions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- conversions ---------------------------------------------------------------------------------
 
-def conversions_stream(spark: SparkSession, requests_glob: str, data_dir: str, out_dir: str, checkpoint: str,
+def conversions_stream(spark: SparkSession, requests_glob: str, sessions: str, out_dir: str, checkpoint: str,
                        site: SiteConfig = DEFAULT_SITE, once: bool = True, max_files: int | None = None):
     """Ingest conversion requests continuously into event_log, the outbox and
     the quarantine, each request seeing its session as of its arrival.
 
-    Page hits are read as a table once each micro-batch, and only the hits of
-    the batch's visitors are folded.
+    ``sessions`` is the table that :func:`sessions_stream` keeps.  A batch reads
+    the history of its own visitors there, and no page hits.  A request sees the
+    hits stored by then, so the sessions stream has to run ahead of this one.
     """
     stream = file_stream(spark, requests_glob, "tracker_requests", max_files)
 
@@ -109,17 +119,24 @@ def conversions_stream(spark: SparkSession, requests_glob: str, data_dir: str, o
         bs = batch.sparkSession
         workspace(bs)
         parsed = parse_tracker_requests(batch).checkpoint()
-        enriched = common.enriched_conversions(bs, data_dir, site, parsed).checkpoint()
+        visitors = C.request_session_ids(parsed.filter(F.col("is_object")), site)
+        enriched = C.enrich_conversions(parsed, *history_of(bs, sessions, visitors), site).checkpoint()
         for name, rows in (("rejects", rejected_requests(parsed)), ("event_log", C.event_log_rows(enriched)), ("outbox", C.outbox_rows(enriched, site))):
             rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
 
     return _run(stream.writeStream.foreachBatch(ingest), checkpoint, once)
 
 
+def _stream_conversions(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Take in all page hits, then all requests."""
+    sessions_stream(spark, f"{data_dir}/page_hits*.parquet", f"{out}/sessions", f"{out}/_checkpoint/hits")
+    conversions_stream(spark, f"{data_dir}/tracker_requests*.parquet", f"{out}/sessions", out, f"{out}/_checkpoint/requests")
+
+
 def conversions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest conversion requests as a restartable stream into event_log and the outbox; return event_log."""
     out = new_run_dir(spark, "conversions_stream")
-    conversions_stream(spark, f"{data_dir}/tracker_requests*.parquet", data_dir, out, f"{out}/_checkpoint")
+    _stream_conversions(spark, data_dir, out)
     return read_path(spark, f"{out}/event_log", "event_log").select(
         "id", "session_id", "event_name", "event_id", "timestamp", "is_bot", "fbp_source", "fbc_source",
         "fbclid_source", "pixel_was_blocked", "has_email")
@@ -153,7 +170,7 @@ def receipts_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply delivery receipts, arriving as a restartable stream, to event_log; return its delivery columns."""
     out = new_run_dir(spark, "receipts_stream")
     receipts_stream(spark, f"{data_dir}/delivery_receipts*.parquet", out, f"{out}/_checkpoint/receipts")
-    conversions_stream(spark, f"{data_dir}/tracker_requests*.parquet", data_dir, out, f"{out}/_checkpoint/requests")
+    _stream_conversions(spark, data_dir, out)
     return read_delivered_events(spark, out).select("id", *CP.DELIVERY_COLUMNS)
 
 
