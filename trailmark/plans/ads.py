@@ -256,54 +256,54 @@ def write_report_documents(spark: SparkSession, data_dir: str, windows: list[Rep
 
 # ---- (spark, data_dir) entry points --------------------------------------------------------
 
-def _spend(spark, data_dir):
-    return common.spend_in_window(common.table(spark, data_dir, "ad_spend"), DEFAULT_WINDOW)
+def _spend(spark, data_dir, window):
+    return common.spend_in_window(common.table(spark, data_dir, "ad_spend"), window)
 
 
-def spend_by_platform_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_by_platform_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Meta and Google investment and clicks over the report window."""
-    return spend_by_platform(_spend(spark, data_dir))
+    return spend_by_platform(_spend(spark, data_dir, window))
 
 
-def spend_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_daily_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Investment of all platforms per day over the report window."""
-    return spend_daily(_spend(spark, data_dir))
+    return spend_daily(_spend(spark, data_dir, window))
 
 
-def top_ads_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ads_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The ads with the most spend in the report window, with impressions and clicks."""
-    return top_ads(_spend(spark, data_dir))
+    return top_ads(_spend(spark, data_dir, window))
 
 
-def top_keywords_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_keywords_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The keywords with the most cost in the report window, with leads and cost per lead."""
-    return top_keywords(common.spend_in_window(common.table(spark, data_dir, "keyword_stats"), DEFAULT_WINDOW))
+    return top_keywords(common.spend_in_window(common.table(spark, data_dir, "keyword_stats"), window))
 
 
-def overview_kpis_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_kpis_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The dashboard's one-row headline: investment, leads, blended cost per lead, traffic, pipeline and revenue."""
-    leads = common.crm_leads(spark, data_dir, DEFAULT_WINDOW)
-    attributed = crm.attributed_leads(spark, data_dir)
-    return overview_kpis(spend_by_platform(_spend(spark, data_dir)),
-                         traffic.web_traffic_counts_df(spark, data_dir), crm.crm_totals(leads),
+    leads = common.crm_leads(spark, data_dir, window)
+    attributed = crm.attributed_leads(spark, data_dir, window)
+    return overview_kpis(spend_by_platform(_spend(spark, data_dir, window)),
+                         traffic.web_traffic_counts_df(spark, data_dir, window), crm.crm_totals(leads),
                          crm.leads_by_origin(attributed), crm.crm_deal_value(leads))
 
 
-def daily_performance_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_performance_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Daily investment aligned with daily CRM leads, with cost per lead per day."""
-    return daily_performance(spend_daily(_spend(spark, data_dir)),
-                             crm.crm_daily_leads(common.crm_leads(spark, data_dir, DEFAULT_WINDOW)))
+    return daily_performance(spend_daily(_spend(spark, data_dir, window)),
+                             crm.crm_daily_leads(common.crm_leads(spark, data_dir, window)))
 
 
-def channel_cost_per_lead_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_cost_per_lead_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Cost per attributed CRM lead for Meta and Google over the report window."""
-    return channel_cost_per_lead(spend_by_platform(_spend(spark, data_dir)),
-                                 crm.leads_by_origin(crm.attributed_leads(spark, data_dir)))
+    return channel_cost_per_lead(spend_by_platform(_spend(spark, data_dir, window)),
+                                 crm.leads_by_origin(crm.attributed_leads(spark, data_dir, window)))
 
 
-def report_document_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_document_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Build the report document, write it as one JSON file, return the row."""
-    doc = report_document(spark, data_dir)
+    doc = report_document(spark, data_dir, window)
     path = new_run_dir(spark, "report") + "/report.json"
     write_report_document(doc, path)
     return doc

@@ -13,6 +13,7 @@ from trailmark.operators import sessions as S
 from trailmark.schemas import TABLES
 from trailmark.sources.tables import path_exists, read_table, table_path, workspace
 from trailmark.sources.tracker import parse_tracker_requests
+from trailmark.streaming.sessions import read_streamed_states, sessions_stream
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +32,23 @@ def tracked_hit_rows(spark: SparkSession, data_dir: str, site: SiteConfig = DEFA
     return rows
 
 
+# Session setting that names the folder where reports keep their sessions table.
+SESSIONS_FOLDER = "spark.trailmark.sessions"
+
+
+def stored_sessions(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame | None:
+    """Fold states of all sessions from the table that reports keep, None if they keep none.
+
+    Files of page hits that came since the last report are added first, and no
+    others are read; hits may be late by any time.  The folder belongs to one
+    ``data_dir``, and one report at a time may add to it."""
+    folder = spark.conf.get(SESSIONS_FOLDER, "")
+    if not folder:
+        return None
+    sessions_stream(spark, f"{data_dir}/page_hits*.parquet", f"{folder}/sessions", f"{folder}/checkpoint", site)
+    return read_streamed_states(spark, f"{folder}/sessions")
+
+
 def sessions(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE,
              only_sessions: DataFrame | None = None) -> DataFrame:
     """Final sessions (public columns) of all hits, or of the given sessions.
@@ -39,7 +57,9 @@ def sessions(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE
     one row per visitor, however many hits a visitor has, and the join reuses
     the fold's partitioning.
     """
-    folded = S.fold_sessions(tracked_hit_rows(spark, data_dir, site))
+    folded = stored_sessions(spark, data_dir, site)
+    if folded is None:
+        folded = S.fold_sessions(tracked_hit_rows(spark, data_dir, site))
     if only_sessions is not None:
         folded = folded.join(only_sessions.select("session_id").distinct(), "session_id", "left_semi")
     return S.finalize_sessions(folded)
@@ -118,6 +138,19 @@ def no_crm_leads(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], TABLES["crm_leads"])
 
 
+def since(column: str, window: ReportWindow) -> F.Column:
+    """Epoch seconds from the window's start on.  Only a window of given days ends
+    such a report: up to now, whatever is stored counts."""
+    begun = F.col(column) >= F.lit(window.start_s)
+    return begun if window.start is None else begun & (F.col(column) <= F.lit(window.now))
+
+
+def dated_since(column: str, window: ReportWindow) -> F.Column:
+    """The same for calendar days."""
+    begun = F.col(column) >= F.lit(window.start_date)
+    return begun if window.start is None else begun & (F.col(column) <= F.lit(window.end_date))
+
+
 def spend_in_window(spend: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Daily rows dated from the window's start date to ``now``'s date, inclusive."""
     return spend.filter(F.col("date").between(F.lit(window.start_date), F.lit(window.end_date)))

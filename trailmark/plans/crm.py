@@ -265,18 +265,18 @@ def funnel_stage_times(leads: DataFrame, changes: DataFrame) -> DataFrame:
 
 # ---- (spark, data_dir) entry points --------------------------------------------------------
 
-def _leads(spark, data_dir):
-    return common.crm_leads(spark, data_dir, DEFAULT_WINDOW)
+def _leads(spark, data_dir, window):
+    return common.crm_leads(spark, data_dir, window)
 
 
-def crm_funnel_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_funnel_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """CRM leads of the window per current pipeline stage."""
-    return crm_funnel(_leads(spark, data_dir))
+    return crm_funnel(_leads(spark, data_dir, window))
 
 
-def segment_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_distribution_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """CRM leads by product, environment, property type, loss reason and city, labelled, with shares of the largest."""
-    return segment_distribution(_leads(spark, data_dir))
+    return segment_distribution(_leads(spark, data_dir, window))
 
 
 def funnel_stage_times_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,87 +284,87 @@ def funnel_stage_times_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_stage_times(common.table(spark, data_dir, "crm_leads"), common.table(spark, data_dir, "crm_stage_changes"))
 
 
-def crm_deal_value_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_deal_value_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Quoted value still pending and value won among CRM leads of the window."""
-    return crm_deal_value(_leads(spark, data_dir))
+    return crm_deal_value(_leads(spark, data_dir, window))
 
 
-def crm_by_product_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_by_product_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """CRM leads of the window and their won value per product of interest."""
-    return crm_by_product(_leads(spark, data_dir))
+    return crm_by_product(_leads(spark, data_dir, window))
 
 
-def crm_by_environment_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_by_environment_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """CRM leads of the window per environment type."""
-    return crm_by_environment(_leads(spark, data_dir))
+    return crm_by_environment(_leads(spark, data_dir, window))
 
 
-def crm_by_property_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_by_property_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """CRM leads of the window per property type."""
-    return crm_by_property(_leads(spark, data_dir))
+    return crm_by_property(_leads(spark, data_dir, window))
 
 
-def crm_loss_reasons_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_loss_reasons_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Lost CRM leads of the window per loss reason."""
-    return crm_loss_reasons(_leads(spark, data_dir))
+    return crm_loss_reasons(_leads(spark, data_dir, window))
 
 
-def crm_by_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_by_state_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """CRM leads of the window per state code."""
-    return crm_by_state(_leads(spark, data_dir))
+    return crm_by_state(_leads(spark, data_dir, window))
 
 
-def crm_top_cities_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_top_cities_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The cities with the most CRM leads in the window, keyed with their state."""
-    return crm_top_cities(_leads(spark, data_dir))
+    return crm_top_cities(_leads(spark, data_dir, window))
 
 
-def crm_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_totals_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Total, currently qualified and currently won CRM leads of the window."""
-    return crm_totals(_leads(spark, data_dir))
+    return crm_totals(_leads(spark, data_dir, window))
 
 
-def crm_daily_leads_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_daily_leads_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """CRM leads of the window per UTC day of first contact."""
-    return crm_daily_leads(_leads(spark, data_dir))
+    return crm_daily_leads(_leads(spark, data_dir, window))
 
 
-def lead_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_attribution_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Every CRM lead of the window with its effective origin: its web session's channel overrides the stored
     origin."""
-    return attributed_leads(spark, data_dir)
+    return attributed_leads(spark, data_dir, window)
 
 
-def leads_by_origin_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def leads_by_origin_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """CRM leads of the window per effective origin."""
-    return leads_by_origin(attributed_leads(spark, data_dir))
+    return leads_by_origin(attributed_leads(spark, data_dir, window))
 
 
-def revenue_by_origin_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_origin_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Won revenue and won leads of the window per effective origin."""
-    return revenue_by_origin(attributed_leads(spark, data_dir))
+    return revenue_by_origin(attributed_leads(spark, data_dir, window))
 
 
-def attribution_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_coverage_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """How many CRM leads of the window got a channel from a web session, and how many web refs were seen."""
-    return attribution_coverage(attributed_leads(spark, data_dir))
+    return attribution_coverage(attributed_leads(spark, data_dir, window))
 
 
-def revenue_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Won revenue by origin with a paid subtotal, an other-origins subtotal and a grand total."""
-    return revenue_rollup(revenue_by_origin(attributed_leads(spark, data_dir)))
+    return revenue_rollup(revenue_by_origin(attributed_leads(spark, data_dir, window)))
 
 
-def stage_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_distribution_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The five pipeline stages, zero-filled and labelled, with each stage's share of the largest."""
-    return stage_distribution(crm_funnel(_leads(spark, data_dir)))
+    return stage_distribution(crm_funnel(_leads(spark, data_dir, window)))
 
 
-def state_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_distribution_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """All 27 state codes, zero-filled and labelled, with each state's share of the busiest."""
-    return state_distribution(crm_by_state(_leads(spark, data_dir)))
+    return state_distribution(crm_by_state(_leads(spark, data_dir, window)))
 
 
-def lead_to_sale_by_origin_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_to_sale_by_origin_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Leads, wins, win rate and won value per effective origin of the window's CRM leads."""
-    return lead_to_sale_by_origin(attributed_leads(spark, data_dir))
+    return lead_to_sale_by_origin(attributed_leads(spark, data_dir, window))

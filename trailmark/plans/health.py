@@ -35,7 +35,7 @@ def lead_feed(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT
     The page is cut first, and only its events are enriched.
     """
     page = FeedPage(limit=limit, max_limit=500)
-    df = common.light_event_log(spark, data_dir, site).filter((F.col("event_name") == LEAD) & (F.col("timestamp") >= F.lit(window.start_s)))
+    df = common.light_event_log(spark, data_dir, site).filter((F.col("event_name") == LEAD) & common.since("timestamp", window))
     if not include_bots:
         df = df.filter(F.col("is_bot") == 0)
     top = df.orderBy(F.desc("timestamp"), F.desc("id")).limit(page.limit)
@@ -48,7 +48,7 @@ def lead_feed(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT
 def leads_by_source(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW,
                     site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     events = common.light_event_log(spark, data_dir, site).filter(
-        (F.col("event_name") == LEAD) & (F.col("is_bot") == 0) & (F.col("timestamp") >= F.lit(window.start_s)))
+        (F.col("event_name") == LEAD) & (F.col("is_bot") == 0) & common.since("timestamp", window))
     sess = common.sessions(spark, data_dir, site, only_sessions=events.select("session_id"))
     src = left_join_present(events, sess.select("session_id", "utm_source"), "session_id")
     label = F.when(F.coalesce(F.col("utm_source"), F.lit("")) != "", F.col("utm_source")).otherwise("(direct)")
@@ -162,19 +162,20 @@ def _delivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.apply_receipts(common.event_log_of_requests(spark, data_dir), common.table(spark, data_dir, "delivery_receipts"))
 
 
-def lead_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_feed_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW, limit: int = 100,
+                    include_bots: bool = False) -> DataFrame:
     """The newest human Lead events of the window with delivery outcomes and their session's campaign context."""
-    return lead_feed(spark, data_dir)
+    return lead_feed(spark, data_dir, window, limit, include_bots)
 
 
-def leads_by_source_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def leads_by_source_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Human Lead events of the window per campaign source of their visitor session."""
-    return leads_by_source(spark, data_dir)
+    return leads_by_source(spark, data_dir, window)
 
 
-def event_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_feed_query(spark: SparkSession, data_dir: str, event: str = "", limit: int = 100, offset: int = 0) -> DataFrame:
     """A page of the newest logged conversion events, optionally of one name, with tracking-health columns."""
-    return event_feed(spark, data_dir)
+    return event_feed(spark, data_dir, event, limit, offset)
 
 
 def lead_delivery_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ SOURCE_TYPES = ("meta", "google", "organic")
 
 
 def purchases_since(purchases: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
-    return purchases.filter(F.col("created_at") >= F.lit(window.start_s))
+    return purchases.filter(common.since("created_at", window))
 
 
 def revenue_totals(purchases: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def revenue_daily(purchases: DataFrame) -> DataFrame:
 
 def kept_items(items: DataFrame, kept_purchases: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Purchase lines of the window whose purchase survived de-duplication."""
-    return (items.filter(F.col("created_at") >= F.lit(window.start_s))
+    return (items.filter(common.since("created_at", window))
             .join(kept_purchases.select(F.col("id").alias("purchase_id")), "purchase_id", "left_semi"))
 
 
@@ -103,7 +103,7 @@ def meta_efficiency(purchases: DataFrame, spend: DataFrame, sync_log: DataFrame,
                     window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Meta spend since the window's start date, cost per Meta sale, return on
     spend and the last successful Meta sync."""
-    meta_spend = spend.filter((F.col("platform") == "meta") & (F.col("date") >= F.lit(window.start_date))).agg(
+    meta_spend = spend.filter((F.col("platform") == "meta") & common.dated_since("date", window)).agg(
         (F.coalesce(F.sum("spend_cents"), F.lit(0)) / F.lit(100.0)).alias("meta_spend"))
     meta_sales = purchase_attribution(purchases).filter(F.col("source_type") == "meta").select(
         F.col("sales").alias("meta_sales"), F.col("revenue").alias("meta_revenue"))
@@ -172,8 +172,8 @@ def _kept(spark, data_dir):
     return dedup_purchases(common.table(spark, data_dir, "purchase_log"))
 
 
-def _recent(spark, data_dir):
-    return purchases_since(_kept(spark, data_dir), DEFAULT_WINDOW)
+def _recent(spark, data_dir, window):
+    return purchases_since(_kept(spark, data_dir), window)
 
 
 def purchase_log_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,40 +184,41 @@ def purchase_log_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("id", "transaction_id", "created_at", "value", "currency", "product_id")
 
 
-def revenue_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_totals_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Purchase revenue, sales and average order value over the window."""
-    return revenue_totals(_recent(spark, data_dir))
+    return revenue_totals(_recent(spark, data_dir, window))
 
 
-def revenue_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_daily_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Purchase revenue and sales per UTC day over the window."""
-    return revenue_daily(_recent(spark, data_dir))
+    return revenue_daily(_recent(spark, data_dir, window))
 
 
-def product_ranking_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_ranking_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Products ranked by revenue from purchase lines of the window."""
-    return product_ranking(kept_items(common.table(spark, data_dir, "purchase_items"), _kept(spark, data_dir)))
+    return product_ranking(kept_items(common.table(spark, data_dir, "purchase_items"), _kept(spark, data_dir), window))
 
 
-def product_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_daily_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Sales and revenue per day and product from purchase lines of the window."""
-    return product_daily(kept_items(common.table(spark, data_dir, "purchase_items"), _kept(spark, data_dir)))
+    return product_daily(kept_items(common.table(spark, data_dir, "purchase_items"), _kept(spark, data_dir), window))
 
 
-def utm_breakdown_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def utm_breakdown_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW,
+                        dimension: str = "utm_source", filters: dict | None = None) -> DataFrame:
     """Purchase revenue of the window drilled down one campaign tag, filtered by exact values of the others."""
-    return utm_breakdown(_recent(spark, data_dir))
+    return utm_breakdown(_recent(spark, data_dir, window), dimension, filters)
 
 
-def purchase_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_attribution_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Purchases of the window split into Meta, Google and organic by their click ids."""
-    return purchase_attribution(_recent(spark, data_dir))
+    return purchase_attribution(_recent(spark, data_dir, window))
 
 
-def meta_efficiency_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def meta_efficiency_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Meta spend, cost per sale and return on ad spend over the window, with the last successful Meta sync."""
-    return meta_efficiency(_recent(spark, data_dir), common.table(spark, data_dir, "ad_spend"),
-                           common.table(spark, data_dir, "sync_log"))
+    return meta_efficiency(_recent(spark, data_dir, window), common.table(spark, data_dir, "ad_spend"),
+                           common.table(spark, data_dir, "sync_log"), window)
 
 
 def purchase_signal_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,11 +226,11 @@ def purchase_signal_coverage_query(spark: SparkSession, data_dir: str) -> DataFr
     return purchase_signal_coverage(_kept(spark, data_dir))
 
 
-def purchase_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_feed_query(spark: SparkSession, data_dir: str, transaction_id: str = "", limit: int = 50, offset: int = 0) -> DataFrame:
     """A page of the newest purchases, or one transaction, with delivery outcomes per platform."""
-    return purchase_feed(_kept(spark, data_dir))
+    return purchase_feed(_kept(spark, data_dir), transaction_id, limit, offset)
 
 
-def purchase_delivery_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_delivery_summary_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Purchase delivery to Meta, GA4 and Google Ads over the last 24 hours."""
-    return purchase_delivery_summary(_kept(spark, data_dir))
+    return purchase_delivery_summary(_kept(spark, data_dir), window)

@@ -171,6 +171,9 @@ def session_times(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT
     A session's creation time is its first hit, so only ``min(ts_ms)`` per
     visitor is needed, not the full session fold.
     """
+    stored = common.stored_sessions(spark, data_dir, site)
+    if stored is not None:
+        return stored.select(F.floor(F.col("first_hit.ts_ms") / 1000).alias("created_at"))
     return common.tracked_hit_rows(spark, data_dir, site).groupBy("session_id").agg(
         F.floor(F.min("ts_ms") / 1000).alias("created_at")).select("created_at")
 
@@ -186,9 +189,9 @@ def web_traffic_counts_df(spark: SparkSession, data_dir: str, window: ReportWind
     return web_traffic_counts(lead_times(spark, data_dir, site), session_times(spark, data_dir, site), window)
 
 
-def web_traffic_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_traffic_counts_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Human Lead events and newly created visitor sessions in the report window."""
-    return web_traffic_counts_df(spark, data_dir)
+    return web_traffic_counts_df(spark, data_dir, window)
 
 
 # ---- identity and channels ---------------------------------------------------------------------
@@ -238,9 +241,8 @@ def campaign_cost_per_lead(spend: DataFrame, tags: DataFrame, web_leads: DataFra
     return rows.select("*", cost("web_leads").alias("cost_per_web_lead"), cost("crm_leads").alias("cost_per_crm_lead"))
 
 
-def campaign_cost_per_lead_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_cost_per_lead_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Cost per web lead and per CRM lead of every campaign tag over the report window."""
-    window = DEFAULT_WINDOW
     web = common.light_event_log(spark, data_dir).filter(
         (F.col("event_name") == LEAD_EVENT) & (F.col("is_bot") == 0) & F.col("timestamp").between(window.start_s, window.now))
     crm = common.crm_leads(spark, data_dir, window).select(F.col("web_ref").alias("session_id"))
@@ -311,9 +313,9 @@ def campaign_conversion(sessions: DataFrame, events: DataFrame, window: ReportWi
      .orderBy(F.desc("sessions"), F.asc("channel"), F.asc("utm_campaign")))
 
 
-def campaign_conversion_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_conversion_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Sessions created in the window per channel and campaign, with how many converted into human Leads."""
-    return campaign_conversion(common.sessions(spark, data_dir), common.light_event_log(spark, data_dir))
+    return campaign_conversion(common.sessions(spark, data_dir), common.light_event_log(spark, data_dir), window)
 
 
 PATH_SEPARATOR = " > "

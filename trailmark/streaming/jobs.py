@@ -27,74 +27,20 @@ from pyspark.sql import functions as F
 from trailmark import schemas
 from trailmark.config import DEFAULT_SITE, SiteConfig
 from trailmark.operators import conversions as C
-from trailmark.operators import hits as H
 from trailmark.operators import sessions as S
 from trailmark.operators import spend as P
 from trailmark.plans import common
 from trailmark.plans import conversions as CP
 from trailmark.plans import spend as SP
 from trailmark.sources import ads
-from trailmark.sources.tables import new_run_dir, numbered_parts, path_exists, read_path, workspace
+from trailmark.sources.tables import new_run_dir, path_exists, read_path, workspace
 from trailmark.sources.tracker import parse_tracker_requests, rejected_requests
-from trailmark.streaming.history import history_of, merge_history, store_history
-
-
-def file_stream(spark: SparkSession, path_glob: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files matching ``path_glob`` with the table's declared schema."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path_glob)
-
-
-def _run(query_builder, checkpoint: str, once: bool = True):
-    w = query_builder.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="30 seconds")
-    q = w.start()
-    if once:
-        q.awaitTermination()
-    return q
+from trailmark.streaming.history import history_of
+from trailmark.streaming.sessions import file_stream, read_streamed_states, run_stream, sessions_stream
 
 
 # ---- sessions ------------------------------------------------------------------------------------
 
-def sessions_stream(spark: SparkSession, hits_glob: str, table: str, checkpoint: str,
-                    site: SiteConfig = DEFAULT_SITE, merge_every: int = 200, once: bool = True,
-                    max_files: int | None = None):
-    """Maintain the sessions table from a stream of page-hit files.
-
-    The stored states never expire, so a hit may come late by any time.  Every
-    ``merge_every`` batches all states are stored anew as one.  Whatever is not
-    newer than the merge before the last one is never read again and may be deleted.
-
-    The same table keeps what :mod:`trailmark.streaming.history` needs to tell how a
-    session stood at any time; :func:`conversions_stream` reads it.
-    """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        bs = batch.sparkSession
-        hits = H.tracked_hits(batch, site).persist()
-        store_history(hits, table, batch_id)
-        S.fold_sessions(hits).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-        hits.unpersist()
-        if batch_id % merge_every == merge_every - 1:
-            merge_history(bs, table, batch_id)
-            read_streamed_states(bs, table, before=batch_id).write.mode("overwrite").parquet(f"{table}/merged={batch_id}")
-
-    return _run(file_stream(spark, hits_glob, "page_hits", max_files).writeStream.foreachBatch(store), checkpoint, once)
-
-
-def read_streamed_states(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """Session states of all batches that :func:`sessions_stream` has stored.
-
-    Starts from the newest complete merge (of a batch ``before`` the given
-    one) and adds the parts stored since."""
-    merges = [n for n in numbered_parts(spark, table, "merged") if before is None or n < before]
-    last = max(merges, default=-1)
-    parts = [f"{table}/batch={n}" for n in numbered_parts(spark, table, "batch") if n > last]
-    return S.combine_states(spark.read.parquet(*([f"{table}/merged={last}"] if merges else []), *parts))
-
-
 def sessions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the sessions table from a restartable stream of page-hit files; return the sessions."""
     out = new_run_dir(spark, "sessions_stream")
@@ -124,7 +70,7 @@ def conversions_stream(spark: SparkSession, requests_glob: str, sessions: str, o
         for name, rows in (("rejects", rejected_requests(parsed)), ("event_log", C.event_log_rows(enriched)), ("outbox", C.outbox_rows(enriched, site))):
             rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
 
-    return _run(stream.writeStream.foreachBatch(ingest), checkpoint, once)
+    return run_stream(stream.writeStream.foreachBatch(ingest), checkpoint, once)
 
 
 def _stream_conversions(spark: SparkSession, data_dir: str, out: str) -> None:
@@ -151,7 +97,7 @@ def receipts_stream(spark: SparkSession, receipts_glob: str, out_dir: str, check
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/receipts/batch_id={batch_id}")
 
-    return _run(file_stream(spark, receipts_glob, "delivery_receipts", max_files).writeStream.foreachBatch(store), checkpoint, once)
+    return run_stream(file_stream(spark, receipts_glob, "delivery_receipts", max_files).writeStream.foreachBatch(store), checkpoint, once)
 
 
 def read_delivered_events(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -197,9 +143,9 @@ def spend_sync_stream(spark: SparkSession, pages_glob: str, chunks_glob: str, ou
         rows = {"spend": ads.google_spend_rows(batch).withColumnRenamed("chunk_no", "part_no"), "keywords": ads.google_keyword_rows(batch)}
         store("google", rows, ads.google_parts(batch), batch_id)
 
-    q1 = _run(file_stream(spark, pages_glob, "meta_insight_pages", max_files).writeStream.foreachBatch(meta_batch),
+    q1 = run_stream(file_stream(spark, pages_glob, "meta_insight_pages", max_files).writeStream.foreachBatch(meta_batch),
               f"{checkpoint}/meta", once)
-    q2 = _run(file_stream(spark, chunks_glob, "google_ads_results", max_files).writeStream.foreachBatch(google_batch),
+    q2 = run_stream(file_stream(spark, chunks_glob, "google_ads_results", max_files).writeStream.foreachBatch(google_batch),
               f"{checkpoint}/google", once)
     return q1, q2
 
