@@ -8,7 +8,8 @@
 Reports of a period cover the 30 days up to now, or the days that ``--days``,
 ``--from`` and ``--to`` name; other options are for the reports that have them.
 With ``--sessions``, reports keep visitor sessions in that folder, so that the next
-one reads only page hits that are new.
+one reads only page hits that are new.  With ``--events``, the feeds of events and
+leads keep the event log likewise, and read no more of it than fills their page.
 
 ``--data`` is a folder holding one ``<table>.parquet`` per input table.  On a
 cluster, call the functions in :mod:`trailmark.plans` from a submitted job
@@ -28,6 +29,7 @@ from trailmark.config import ReportWindow
 from trailmark.plans.catalog import REPORTS
 from trailmark.plans.common import SESSIONS_FOLDER
 from trailmark.session import build_session
+from trailmark.streaming.jobs import EVENTS_FOLDER
 
 OPTIONS = ("event", "limit", "offset", "include_bots", "transaction_id", "dimension", "filters")
 
@@ -81,6 +83,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--dimension", help="campaign tag to group by, as utm_medium")
     run.add_argument("--filter", dest="filters", action="append", metavar="TAG=VALUE", help="only purchases with this campaign tag; may be repeated")
     run.add_argument("--sessions", help="folder where reports keep visitor sessions between runs")
+    run.add_argument("--events", help="folder where feeds keep the event log between runs")
     run.add_argument("--out", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
@@ -100,6 +103,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"trailmark-{args.name}")
     if args.sessions:
         spark.conf.set(SESSIONS_FOLDER, args.sessions)
+    if args.events:
+        spark.conf.set(EVENTS_FOLDER, args.events)
     df = REPORTS[args.name](spark, args.data, **arguments)
     if args.out:
         df.write.mode("overwrite").format(args.format).save(args.out)

@@ -131,38 +131,46 @@ def _rank(df: DataFrame, order) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class WebHistory:
-    """What reports of any window need from the logs of hits and requests: times
-    of Lead events and of new sessions, and the channels of CRM leads' sessions."""
+class ReportFacts:
+    """What the documents of some windows take from large tables: times of Lead events
+    and of new sessions, and the counts of CRM leads, None without a CRM."""
 
+    windows: list[ReportWindow]
     leads: DataFrame
     sessions: DataFrame
-    channels: DataFrame
+    crm_counts: DataFrame | None
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, crm_leads: DataFrame, site: SiteConfig = DEFAULT_SITE) -> "WebHistory":
-        return cls(traffic.lead_times(spark, data_dir, site), traffic.session_times(spark, data_dir, site),
-                   crm.lead_session_channels(spark, data_dir, crm_leads, site))
-
-    def checkpoint(self) -> "WebHistory":
-        """The same, read from the shared folder, so that several reports don't read the logs again."""
-        return WebHistory(self.leads.checkpoint(), self.sessions.checkpoint(), self.channels.checkpoint())
+    def of(cls, spark: SparkSession, data_dir: str, windows: list[ReportWindow], site: SiteConfig = DEFAULT_SITE,
+           with_crm: bool = True) -> "ReportFacts":
+        """The CRM table is read once for all windows, and a lead counts in each that holds it."""
+        workspace(spark)
+        counts = None
+        if with_crm and common.has_crm(spark, data_dir):
+            seen = F.col("first_seen_at")
+            held_by = F.array_compact(F.array(*(F.when(seen.between(w.start_ms, w.end_ms), n) for n, w in enumerate(windows))))
+            leads = common.table(spark, data_dir, "crm_leads").filter(
+                F.col("deleted_at").isNull() & seen.between(min(w.start_ms for w in windows), max(w.end_ms for w in windows)))
+            leads = leads.withColumn("window", F.explode(held_by)).checkpoint()
+            channels = crm.lead_session_channels(spark, data_dir, leads, site)
+            counts = crm.lead_counts(crm.with_origins(leads, channels), "window").checkpoint()
+        return cls(windows, traffic.lead_times(spark, data_dir, site), traffic.session_times(spark, data_dir, site), counts)
+
+    def checkpoint(self) -> "ReportFacts":
+        """The same, read from the shared folder, so that several documents don't read the logs again."""
+        return ReportFacts(self.windows, self.leads.checkpoint(), self.sessions.checkpoint(), self.crm_counts)
 
 
 def report_document(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW,
-                    site: SiteConfig = DEFAULT_SITE, with_crm: bool = True, web: WebHistory | None = None) -> DataFrame:
+                    site: SiteConfig = DEFAULT_SITE, with_crm: bool = True, facts: ReportFacts | None = None) -> DataFrame:
     """Every CRM and ads result of the window as one nested row (``crm`` and
     ``ads`` as JSON text), the document the dashboard renders.  Without a CRM
     (none stored, or ``with_crm`` off) ``crm`` is NULL."""
-    with_crm = with_crm and common.has_crm(spark, data_dir)
-    leads = common.crm_leads(spark, data_dir, window) if with_crm else common.no_crm_leads(spark)
-    web = web or WebHistory.of(spark, data_dir, leads, site)
+    facts = facts or ReportFacts.of(spark, data_dir, [window], site, with_crm)
     spend = common.spend_in_window(common.table(spark, data_dir, "ad_spend"), window)
     keywords = common.spend_in_window(common.table(spark, data_dir, "keyword_stats"), window)
-    totals = spend_by_platform(spend)
-    counts = traffic.web_traffic_counts(web.leads, web.sessions, window)
     ads_parts = [
-        totals, counts,
+        spend_by_platform(spend), traffic.web_traffic_counts(facts.leads, facts.sessions, window),
         _collect_sorted(spend_daily(spend).select(F.date_format("date", "yyyy-MM-dd").alias("date"), "invest"),
                         ["date", "invest"], ["date"], "daily"),
         _collect_sorted(_rank(top_ads(spend), [F.desc("invest"), F.asc("name")]),
@@ -174,46 +182,41 @@ def report_document(spark: SparkSession, data_dir: str, window: ReportWindow = D
     for p in ads_parts[1:]:
         ads = common.with_scalars(ads, p)
     ads_json = ads.select(F.to_json(F.struct(*ads.columns), {"ignoreNullFields": "false"}).alias("ads"))
+    counts = facts.crm_counts
     head = spark.range(1).select(
         F.lit(window.start_date.isoformat()).alias("from"), F.lit(window.end_date.isoformat()).alias("to"),
-        F.lit(bool(with_crm)).alias("crm_bound"))
-    crm_json = _crm_section(spark, leads, web.channels) if with_crm else spark.range(1).select(F.lit(None).cast("string").alias("crm"))
+        F.lit(counts is not None).alias("crm_bound"))
+    crm_json = (spark.range(1).select(F.lit(None).cast("string").alias("crm")) if counts is None
+                else _crm_section(counts.filter(F.col("window") == facts.windows.index(window))))
     return common.with_scalars(common.with_scalars(head, crm_json), ads_json)
 
 
-def _crm_section(spark: SparkSession, leads: DataFrame, channels: DataFrame) -> DataFrame:
-    """The CRM results of ``leads`` as one row of JSON text."""
-    # Five sections read the attributed leads; checkpointing them (one row per
-    # CRM lead of the window) folds the visitors' hits once, not five times.
-    workspace(spark)
-    attributed = crm.attribute_leads(leads, channels).checkpoint()
-    funnel = (crm.crm_funnel(leads).groupBy(F.coalesce(F.col("stage"), F.lit("null")).alias("k"))
-              .agg(F.sum("n").alias("n")))
-    daily = crm.crm_daily_leads(leads).select(F.date_format("date", "yyyy-MM-dd").alias("k"), "n")
+def _crm_section(counts: DataFrame) -> DataFrame:
+    """The CRM results of one window as one row of JSON text, from its ``crm.lead_counts``."""
+    of = lambda segment: counts.filter(F.col("segment") == segment)
+    most = [F.desc("n"), F.asc("k")]
 
-    def as_map(df, name):
-        return df.agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("k", "n")))).alias(name))
+    def as_map(segment: str, name: str) -> DataFrame:
+        return of(segment).agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("k", "n")))).alias(name))
 
-    def kn(df, name, fields=("k", "n"), order=None):
-        order = order or [F.desc("n"), F.asc("k")]
-        return _collect_sorted(_rank(df, order), list(fields), ["_rank"], name)
+    def listed(df: DataFrame, name: str, fields: tuple[str, ...] = ("k", "n"), order: list | None = None) -> DataFrame:
+        return _collect_sorted(_rank(df, order or most), list(fields), ["_rank"], name)
 
-    by_origin = crm.leads_by_origin(attributed)
-    rev = crm.revenue_by_origin(attributed)
+    by_city = [*most, F.asc_nulls_first("uf")]
+    sums = {"pending_revenue": "pending", "won_revenue": "won", "total": "n", "qualified": "qualified", "sales": "sales",
+            "attribution_resolved": "resolved", "web_refs_seen": "sessions"}
     crm_parts = [
-        as_map(funnel, "funnel"), as_map(daily, "daily_leads"),
-        kn(crm.crm_by_product(leads), "by_product", ("k", "n", "won")),
-        kn(crm.crm_by_environment(leads), "by_environment"),
-        kn(crm.crm_by_property(leads), "by_property"),
-        kn(crm.crm_loss_reasons(leads), "loss_reasons"),
-        kn(crm.crm_by_state(leads), "by_uf"),
-        kn(crm.crm_top_cities(leads), "top_cities", ("k", "uf", "n"),
-           [F.desc("n"), F.asc("k"), F.asc_nulls_first("uf")]),
-        kn(by_origin, "by_origin"),
-        kn(rev, "revenue_by_origin", ("k", "won", "n"), [F.desc("won"), F.asc("k")]),
-        crm.crm_deal_value(leads), crm.crm_totals(leads),
-        _origin_counts(by_origin),
-        crm.attribution_coverage(attributed),
+        as_map("stage", "funnel"), as_map("day", "daily_leads"),
+        listed(of("product"), "by_product", ("k", "n", "won")),
+        listed(of("environment"), "by_environment"), listed(of("property"), "by_property"),
+        listed(of("loss_reason"), "loss_reasons"), listed(of("uf"), "by_uf"),
+        listed(of("city").orderBy(*by_city).limit(15), "top_cities", ("k", "uf", "n"), by_city),
+        listed(of("origin"), "by_origin"),
+        listed(of("origin").filter("sales > 0").select("k", "won", F.col("sales").alias("n")), "revenue_by_origin", ("k", "won", "n"),
+               [F.desc("won"), F.asc("k")]),
+        # One row at most; none if the window has no lead.
+        of("all").agg(*(F.coalesce(F.sum(column), F.lit(0)).alias(name) for name, column in sums.items())),
+        _origin_counts(of("origin")),
     ]
     crm_row = crm_parts[0]
     for p in crm_parts[1:]:
@@ -243,13 +246,11 @@ def months(first: str, last: str) -> list[ReportWindow]:
 def write_report_documents(spark: SparkSession, data_dir: str, windows: list[ReportWindow], path: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Write the report document of each window as a JSON file under ``path``; return all of them.
 
-    The logs of hits and requests are read once for all windows."""
-    workspace(spark)
-    leads = common.table(spark, data_dir, "crm_leads") if common.has_crm(spark, data_dir) else common.no_crm_leads(spark)
-    web = WebHistory.of(spark, data_dir, leads, site).checkpoint()
+    The CRM table and the logs of hits and requests are read once for all windows."""
+    facts = ReportFacts.of(spark, data_dir, windows, site).checkpoint()
     documents = []
     for window in windows:
-        documents.append(report_document(spark, data_dir, window, site, web=web).checkpoint())
+        documents.append(report_document(spark, data_dir, window, site, facts=facts).checkpoint())
         write_report_document(documents[-1], f"{path}/{window.start_date}_{window.end_date}.json")
     return reduce(DataFrame.unionByName, documents)
 

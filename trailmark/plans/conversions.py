@@ -3,13 +3,16 @@ event_log table, the delivery outbox and delivery receipts."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailmark.config import DEFAULT_SITE, SiteConfig
 from trailmark.operators import conversions as C
 from trailmark.plans import common
-from trailmark.schemas import EVENT_LOG_COLUMNS
+from trailmark.schemas import EVENT_LOG, EVENT_LOG_COLUMNS
 from trailmark.sources.tables import new_run_dir, path_exists, read_path, replace_partitions, write_table
 from trailmark.sources.tracker import parse_tracker_requests, rejected_requests, request_parse_report
 
@@ -27,15 +30,26 @@ def with_day(event_log: DataFrame) -> DataFrame:
     return event_log.withColumn("day", F.coalesce(common.day_of_seconds("timestamp"), F.lit(UNDATED).cast("date")))
 
 
+# Beside the log, a small table tells on which days each block of so many event ids lies.
+ID_BLOCK = 100_000
+
+
+def _id_block(event_id: str) -> F.Column:
+    return F.expr(f"{event_id} div {ID_BLOCK}").alias("block")
+
+
 def append_event_log(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Add event_log rows, partitioned by UTC day of ``timestamp``.
 
     Rows are keyed by ``id`` (the request id): the touched days are rewritten
     with the stored rows and the new ones whose id isn't stored yet, so writing
     the same requests again (a retried batch, a restart) stores nothing twice
-    and keeps the delivery outcomes stored since.
+    and keeps the delivery outcomes stored since.  ``rows`` is read several
+    times; pass it checkpointed if it's dear to compute.
     """
     new = with_day(rows.select(*EVENT_LOG_COLUMNS))
+    # First the days of the ids, then the log: a day too many does no harm, one missing would hide its events from receipts.
+    new.select("day", _id_block("id")).distinct().write.mode("append").parquet(f"{path}_ids")
     if not path_exists(spark, path):
         write_table(new, path, ["day"])
         return
@@ -45,15 +59,24 @@ def append_event_log(spark: SparkSession, path: str, rows: DataFrame) -> None:
     replace_partitions(spark, merged, path, ["day"])
 
 
+def days_of_events(spark: SparkSession, path: str, ids: DataFrame) -> list[date]:
+    """Days of the stored event_log that can hold events with these ``id``."""
+    blocks = ids.select(_id_block("id")).distinct()
+    found = spark.read.schema("day date, block bigint").parquet(f"{path}_ids").join(blocks, "block", "left_semi")
+    # One value for each folder of the log at most.
+    return [row["day"] for row in found.select("day").distinct().collect()]
+
+
 def apply_receipts_to_log(spark: SparkSession, path: str, receipts: DataFrame) -> None:
     """Fold delivery receipts into the stored event_log, rewriting only the
-    days of events that have a receipt.
+    days of events that have a receipt, and reading only days that can have one.
 
-    ``receipts`` holds every receipt known so far.  The outcome of each event
-    is derived from all of them, so re-applying changes nothing.
+    ``receipts`` holds every receipt known so far of these days.  The outcome of
+    each event is derived from all of them, so re-applying changes nothing.
     """
-    log = with_day(read_path(spark, path, "event_log").select(*EVENT_LOG_COLUMNS))
     ids = receipts.select(F.col("request_id").alias("id")).distinct()
+    log = spark.read.schema(T.StructType([*EVENT_LOG.fields, T.StructField("day", T.DateType())])).parquet(path)
+    log = log.filter(F.col("day").isin(days_of_events(spark, path, ids)))
     days = log.join(ids, "id", "left_semi").select("day").distinct()
     touched = log.join(days, "day", "left_semi")
     updated = C.apply_receipts(touched.drop(*DELIVERY_COLUMNS), receipts)
@@ -141,7 +164,7 @@ def conversion_outbox_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_log_with_receipts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the event_log, fold the receipts into its days, and return its delivery columns."""
     path = new_run_dir(spark, "conversions") + "/event_log"
-    append_event_log(spark, path, common.conversion_event_log(spark, data_dir))
+    append_event_log(spark, path, common.conversion_event_log(spark, data_dir).checkpoint())
     apply_receipts_to_log(spark, path, common.table(spark, data_dir, "delivery_receipts"))
     return read_path(spark, path, "event_log").select("id", *DELIVERY_COLUMNS)
 

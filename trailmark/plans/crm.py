@@ -111,22 +111,49 @@ def crm_daily_leads(leads: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")).orderBy("date"))
 
 
-def attribute_leads(leads: DataFrame, session_channels: DataFrame) -> DataFrame:
-    """Each lead with its stored origin and the effective origin after the
+def with_origins(leads: DataFrame, session_channels: DataFrame) -> DataFrame:
+    """``leads`` with their stored origin and the effective origin after the
     web session's channel (if any) overrides it."""
     channels = session_channels.filter(F.col("channel").isNotNull())
     joined = left_join_present(leads, channels.select(F.col("session_id").alias("web_ref"), "channel"), "web_ref")
     stored = blank_as(F.col("origin"), UNKNOWN_ORIGIN)
-    resolved = F.col("channel").isNotNull()
-    return joined.select(
-        "lead_id",
-        stored.alias("stored_origin"),
-        "web_ref",
-        F.when(resolved, F.col("channel")).otherwise(stored).alias("effective_origin"),
-        resolved.alias("resolved"),
-        "stage",
-        "sale_value",
-    )
+    return joined.withColumns({
+        "stored_origin": stored,
+        "effective_origin": F.coalesce("channel", stored),
+        "resolved": F.col("channel").isNotNull(),
+    }).drop("channel")
+
+
+def attribute_leads(leads: DataFrame, session_channels: DataFrame) -> DataFrame:
+    return with_origins(leads, session_channels).select(
+        "lead_id", "stored_origin", "web_ref", "effective_origin", "resolved", "stage", "sale_value")
+
+
+def lead_counts(leads: DataFrame, *by: str) -> DataFrame:
+    """All that the reports count of ``leads`` (see :func:`with_origins`), from one pass.
+
+    One row for each value ``k`` of each segment, within the columns ``by``: number of
+    leads, stages reached, values won and quoted, leads whose origin came from a
+    session, and different sessions.  The segment ``all`` has one row."""
+    def segment(name: str, k: F.Column, uf: F.Column | None = None) -> F.Column:
+        uf = F.lit(None) if uf is None else uf
+        return F.struct(F.lit(name).alias("segment"), k.cast("string").alias("k"), uf.cast("string").alias("uf"))
+
+    stage = F.col("stage")
+    segments = F.array(
+        segment("all", F.lit("")), segment("stage", F.coalesce(stage, F.lit("null"))), segment("day", common.day_of_millis("first_seen_at")),
+        segment("product", F.col("product_interest")), segment("environment", F.col("environment_type")),
+        segment("property", F.col("property_type")), segment("loss_reason", F.when(stage == STAGE_LOST, F.col("loss_reason"))),
+        segment("uf", F.when(present(F.col("uf")), F.col("uf"))), segment("city", F.when(present(F.col("city")), F.col("city")), F.col("uf")),
+        segment("origin", F.col("effective_origin")))
+    rows = leads.select(*by, "stage", "sale_value", "quote_value", "resolved", "web_ref",
+                        F.explode(F.filter(segments, lambda s: s["k"].isNotNull())).alias("s"))
+    session = F.when((F.col("s.segment") == "all") & present(F.col("web_ref")), F.col("web_ref"))
+    return rows.groupBy(*by, F.col("s.segment").alias("segment"), F.col("s.k").alias("k"), F.col("s.uf").alias("uf")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(stage == STAGE_QUALIFIED).alias("qualified"), F.count_if(stage == STAGE_WON).alias("sales"),
+        F.coalesce(money_sum(F.when(stage == STAGE_WON, F.col("sale_value"))), F.lit(0.0)).alias("won"),
+        F.coalesce(money_sum(F.when(stage == STAGE_QUOTED, F.col("quote_value"))), F.lit(0.0)).alias("pending"),
+        F.count_if("resolved").alias("resolved"), F.count_distinct(session).alias("sessions"))
 
 
 def attributed_leads(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW,

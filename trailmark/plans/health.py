@@ -11,6 +11,7 @@ from trailmark.operators import conversions as C
 from trailmark.operators.joins import left_join_present
 from trailmark.plans import common
 from trailmark.schemas import UTM_COLUMNS
+from trailmark.streaming import jobs as streams
 
 LEAD = "Lead"
 
@@ -32,15 +33,21 @@ def lead_feed(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT
     """Newest Lead events of the window with their delivery outcomes and the
     current campaign context of their session.
 
-    The page is cut first, and only its events are enriched.
+    The page is cut first, and only its events are enriched.  Where feeds keep an
+    event log, it is read from the newest day back until the page is full.
     """
     page = FeedPage(limit=limit, max_limit=500)
-    df = common.light_event_log(spark, data_dir, site).filter((F.col("event_name") == LEAD) & common.since("timestamp", window))
+    wanted = (F.col("event_name") == LEAD) & common.since("timestamp", window)
     if not include_bots:
-        df = df.filter(F.col("is_bot") == 0)
-    top = df.orderBy(F.desc("timestamp"), F.desc("id")).limit(page.limit)
-    top = common.event_page(spark, data_dir, top, site).select(*LEAD_FEED_EVENT_COLUMNS)
-    sess = common.sessions(spark, data_dir, site, only_sessions=top.select("session_id"))
+        wanted = wanted & (F.col("is_bot") == 0)
+    kept = streams.stored_events(spark, data_dir, site)
+    if kept:
+        top = streams.newest_events(spark, kept, wanted, page.limit, first_day=window.start_date).select(*LEAD_FEED_EVENT_COLUMNS)
+        sess = streams.streamed_sessions(spark, kept, top.select("session_id"))
+    else:
+        top = common.light_event_log(spark, data_dir, site).filter(wanted).orderBy(F.desc("timestamp"), F.desc("id")).limit(page.limit)
+        top = common.event_page(spark, data_dir, top, site).select(*LEAD_FEED_EVENT_COLUMNS)
+        sess = common.sessions(spark, data_dir, site, only_sessions=top.select("session_id"))
     joined = top.join(F.broadcast(sess.select("session_id", *LEAD_FEED_SESSION_COLUMNS)), "session_id", "left")
     return joined.orderBy(F.desc("timestamp"), F.desc("id")).select(*LEAD_FEED_EVENT_COLUMNS, *LEAD_FEED_SESSION_COLUMNS)
 
@@ -61,11 +68,15 @@ def event_feed(spark: SparkSession, data_dir: str, event: str = "", limit: int =
     """A page of the newest logged events; it is cut first, and only its events are enriched."""
     page = FeedPage(limit=limit, offset=offset, max_limit=500)
     newest = F.desc("timestamp"), F.desc("id")
-    log = common.light_event_log(spark, data_dir, site)
-    df = (log.filter(F.col("event_name") == F.lit(event)) if event else log).orderBy(*newest)
-    if page.offset:
-        df = df.offset(page.offset)
-    found = common.event_page(spark, data_dir, df.limit(page.limit), site)
+    wanted = F.col("event_name") == F.lit(event) if event else F.lit(True)
+    kept = streams.stored_events(spark, data_dir, site)
+    if kept:
+        found = streams.newest_events(spark, kept, wanted, page.limit, page.offset)
+    else:
+        df = common.light_event_log(spark, data_dir, site).filter(wanted).orderBy(*newest)
+        if page.offset:
+            df = df.offset(page.offset)
+        found = common.event_page(spark, data_dir, df.limit(page.limit), site)
     return found.orderBy(*newest).select(F.col("id").alias("rowid"), *EVENT_FEED_COLUMNS)
 
 

@@ -134,6 +134,12 @@ EVENT_LOG = struct(
 )
 EVENT_LOG_COLUMNS = tuple(f.name for f in EVENT_LOG.fields)
 
+OUTBOX = struct(("request_id", L), ("destination", S), ("skip_reason", S), ("payload", S))
+
+REJECTED_REQUESTS = struct(
+    ("request_id", L), ("received_ms", L), ("reject_reason", S), ("body", S), ("user_agent", S), ("cookie", S),
+)
+
 # Columns added to stored tables after their first version, with the value
 # older files imply for them.
 COLUMN_DEFAULTS: dict[str, dict[str, object]] = {

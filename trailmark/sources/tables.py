@@ -74,6 +74,12 @@ def _version_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    fs, jpath = _fs_and_path(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()) if fs.exists(jpath) else []
+
+
 def numbered_parts(spark: SparkSession, path: str, name: str) -> list[int]:
     """Numbers N of the folders ``<name>=N`` under ``path`` that were written to the end."""
     fs, jpath = _fs_and_path(spark, path)

@@ -14,15 +14,19 @@ with it belong together.
   outbox.
 * receipts: receipts are kept in a table of their own and joined to the events
   on reading, so it makes no difference which of them arrives first, and both
-  streams can run at the same time.
+  streams can run at the same time.  The parts of all these tables are merged now
+  and then, see :mod:`trailmark.sources.parts`.
 * spend: the rows of each landed page and chunk are kept apart and the tables
   derived on reading, so a run that fails late is left out as a whole.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailmark import schemas
 from trailmark.config import DEFAULT_SITE, SiteConfig
@@ -33,7 +37,8 @@ from trailmark.plans import common
 from trailmark.plans import conversions as CP
 from trailmark.plans import spend as SP
 from trailmark.sources import ads
-from trailmark.sources.tables import new_run_dir, path_exists, read_path, workspace
+from trailmark.sources.parts import PartTable
+from trailmark.sources.tables import new_run_dir, read_path, workspace
 from trailmark.sources.tracker import parse_tracker_requests, rejected_requests
 from trailmark.streaming.history import history_of
 from trailmark.streaming.sessions import file_stream, read_streamed_states, run_stream, sessions_stream
@@ -50,8 +55,25 @@ def sessions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- conversions ---------------------------------------------------------------------------------
 
+# Requests are numbered as they arrive; tables keyed by request are divided into folders of so many numbers.
+BLOCK = 1_000_000
+
+
+def request_block(request_id: str) -> F.Column:
+    return F.expr(f"{request_id} div {BLOCK}")
+
+
+def streamed_tables(out_dir: str, merge_every: int = 100) -> dict[str, PartTable]:
+    """The tables that the conversions and receipts streams keep under ``out_dir``."""
+    blocks = {"outbox": schemas.OUTBOX, "rejects": schemas.REJECTED_REQUESTS, "receipts": schemas.DELIVERY_RECEIPTS}
+    tables = {name: (columns, T.StructField("block", T.LongType())) for name, columns in blocks.items()}
+    tables["event_log"] = schemas.EVENT_LOG, T.StructField("day", T.DateType())
+    return {name: PartTable(f"{out_dir}/{name}", T.StructType([*columns.fields, by]), by.name, merge_every)
+            for name, (columns, by) in tables.items()}
+
+
 def conversions_stream(spark: SparkSession, requests_glob: str, sessions: str, out_dir: str, checkpoint: str,
-                       site: SiteConfig = DEFAULT_SITE, once: bool = True, max_files: int | None = None):
+                       site: SiteConfig = DEFAULT_SITE, once: bool = True, max_files: int | None = None, merge_every: int = 100):
     """Ingest conversion requests continuously into event_log, the outbox and
     the quarantine, each request seeing its session as of its arrival.
 
@@ -59,7 +81,7 @@ def conversions_stream(spark: SparkSession, requests_glob: str, sessions: str, o
     the history of its own visitors there, and no page hits.  A request sees the
     hits stored by then, so the sessions stream has to run ahead of this one.
     """
-    stream = file_stream(spark, requests_glob, "tracker_requests", max_files)
+    stream, tables = file_stream(spark, requests_glob, "tracker_requests", max_files), streamed_tables(out_dir, merge_every)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
@@ -67,23 +89,24 @@ def conversions_stream(spark: SparkSession, requests_glob: str, sessions: str, o
         parsed = parse_tracker_requests(batch).checkpoint()
         visitors = C.request_session_ids(parsed.filter(F.col("is_object")), site)
         enriched = C.enrich_conversions(parsed, *history_of(bs, sessions, visitors), site).checkpoint()
-        for name, rows in (("rejects", rejected_requests(parsed)), ("event_log", C.event_log_rows(enriched)), ("outbox", C.outbox_rows(enriched, site))):
-            rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+        tables["event_log"].add(CP.with_day(C.event_log_rows(enriched)), batch_id)
+        for name, rows in (("rejects", rejected_requests(parsed)), ("outbox", C.outbox_rows(enriched, site))):
+            tables[name].add(rows.withColumn("block", request_block("request_id")), batch_id)
 
     return run_stream(stream.writeStream.foreachBatch(ingest), checkpoint, once)
 
 
-def _stream_conversions(spark: SparkSession, data_dir: str, out: str) -> None:
+def _stream_conversions(spark: SparkSession, data_dir: str, out: str, site: SiteConfig = DEFAULT_SITE) -> None:
     """Take in all page hits, then all requests."""
-    sessions_stream(spark, f"{data_dir}/page_hits*.parquet", f"{out}/sessions", f"{out}/_checkpoint/hits")
-    conversions_stream(spark, f"{data_dir}/tracker_requests*.parquet", f"{out}/sessions", out, f"{out}/_checkpoint/requests")
+    sessions_stream(spark, f"{data_dir}/page_hits*.parquet", f"{out}/sessions", f"{out}/_checkpoint/hits", site)
+    conversions_stream(spark, f"{data_dir}/tracker_requests*.parquet", f"{out}/sessions", out, f"{out}/_checkpoint/requests", site)
 
 
 def conversions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest conversion requests as a restartable stream into event_log and the outbox; return event_log."""
     out = new_run_dir(spark, "conversions_stream")
     _stream_conversions(spark, data_dir, out)
-    return read_path(spark, f"{out}/event_log", "event_log").select(
+    return streamed_tables(out)["event_log"].read(spark).select(
         "id", "session_id", "event_name", "event_id", "timestamp", "is_bot", "fbp_source", "fbc_source",
         "fbclid_source", "pixel_was_blocked", "has_email")
 
@@ -91,25 +114,82 @@ def conversions_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- receipts ------------------------------------------------------------------------------------
 
 def receipts_stream(spark: SparkSession, receipts_glob: str, out_dir: str, checkpoint: str, once: bool = True,
-                    max_files: int | None = None):
+                    max_files: int | None = None, merge_every: int = 100):
     """Keep delivery receipts as they arrive, for :func:`read_delivered_events`."""
+    table = streamed_tables(out_dir, merge_every)["receipts"]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/receipts/batch_id={batch_id}")
+        table.add(batch.withColumn("block", request_block("request_id")), batch_id)
 
     return run_stream(file_stream(spark, receipts_glob, "delivery_receipts", max_files).writeStream.foreachBatch(store), checkpoint, once)
 
 
+def with_outcomes(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """``event_log`` rows with what ``receipts`` tell of their delivery."""
+    return C.apply_receipts(events.drop(*CP.DELIVERY_COLUMNS), receipts).select(*schemas.EVENT_LOG_COLUMNS)
+
+
 def read_delivered_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """The streamed event_log with the outcome of every delivery known so far.
 
     The outcome doesn't depend on the receipts' order, and repeated ones change
     nothing; those of events not logged yet wait in their table."""
-    events = read_path(spark, f"{out_dir}/event_log", "event_log")
-    if not path_exists(spark, f"{out_dir}/receipts"):
-        return events
-    receipts = spark.read.schema(schemas.DELIVERY_RECEIPTS).parquet(f"{out_dir}/receipts")
-    return C.apply_receipts(events.drop(*CP.DELIVERY_COLUMNS), receipts).select(*schemas.EVENT_LOG_COLUMNS)
+    tables = streamed_tables(out_dir)
+    return with_outcomes(tables["event_log"].read(spark), tables["receipts"].read(spark))
+
+
+# ---- feeds -----------------------------------------------------------------------------------------
+
+# Session setting that names the folder where feeds keep the event log.
+EVENTS_FOLDER = "spark.trailmark.events"
+
+
+def stored_events(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> str | None:
+    """The folder of the event log that feeds keep, None if they keep none.
+
+    Requests, receipts and page hits that came since the last feed are taken in
+    first.  A request sees the page hits that were there when it was taken in.  The
+    folder belongs to one ``data_dir``, and one feed at a time may add to it."""
+    folder = spark.conf.get(EVENTS_FOLDER, "")
+    if not folder:
+        return None
+    _stream_conversions(spark, data_dir, folder, site)
+    receipts_stream(spark, f"{data_dir}/delivery_receipts*.parquet", folder, f"{folder}/_checkpoint/receipts")
+    return folder
+
+
+def streamed_sessions(spark: SparkSession, out_dir: str, ids: DataFrame) -> DataFrame:
+    """The sessions, as they stand now, of a page's few ``session_id``."""
+    states = read_streamed_states(spark, f"{out_dir}/sessions")
+    return S.finalize_sessions(states.join(F.broadcast(ids.distinct()), "session_id", "left_semi"))
+
+
+def newest_events(spark: SparkSession, out_dir: str, wanted: F.Column, limit: int, offset: int = 0, first_day: date | None = None) -> DataFrame:
+    """A page of the newest streamed events that are ``wanted``, with their outcomes.
+
+    Days are read from the newest back, twice as many each time, until the page is
+    full, and of the receipts only the blocks of its requests.  So what a page costs
+    doesn't grow with the log.  ``first_day`` ends the search for pages that want
+    nothing older."""
+    tables = streamed_tables(out_dir)
+    log = tables["event_log"]
+    parts = log.parts(spark)
+    days = sorted((day for day in log.values(spark, parts) if day != CP.UNDATED and (first_day is None or day >= first_day.isoformat())), reverse=True)
+    newest, n = (F.desc("timestamp"), F.desc("id")), 1
+    workspace(spark)
+    while True:
+        found = log.read(spark, parts, {*days[:n], CP.UNDATED}).filter(wanted)
+        if n < len(days):  # Batches that aren't merged hold rows of days whose other rows haven't been read.
+            found = found.filter(F.col("timestamp") >= F.unix_timestamp(F.lit(f"{days[n - 1]} 00:00:00")))
+        page = found.orderBy(*newest).limit(offset + limit).checkpoint()
+        if n >= len(days) or page.count() == offset + limit:
+            break
+        n *= 2
+    page = page.orderBy(*newest).offset(offset).limit(limit).checkpoint()
+    blocks = {str(row["block"]) for row in page.select(request_block("id").alias("block")).distinct().collect()}
+    ids = page.select(F.col("id").alias("request_id"))
+    receipts = tables["receipts"].read(spark, values=blocks).join(F.broadcast(ids), "request_id", "left_semi")
+    return with_outcomes(page, receipts)
 
 
 def receipts_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
