@@ -26,6 +26,15 @@ def test_visits_end_after_half_an_hour(spark, sf001):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_a_visit_may_cross_slots(spark):
+    """Made-up hits of one visitor, on both sides of slots of 10 ms and exactly 10 ms apart."""
+    times = [0, 9, 10, 18, 27, 37, 37, 46, 70]
+    hits = spark.createDataFrame([("a", t, n, f"page {n}") for n, t in enumerate(times)], "session_id string, ts_ms long, hit_id long, landing_url string")
+    hits = hits.withColumns({c: F.lit("") for c in ("gclid", "fbclid", "utm_source", "utm_medium")})
+    got = sorted(tuple(r)[1:6] for r in traffic.visits(hits.union(hits), gap_ms=10).collect())
+    assert got == [(1, 0, 27, 5, "page 0"), (2, 37, 46, 3, "page 5"), (3, 70, 70, 1, "page 8")]
+
+
 def test_funnel_moves_and_times(spark, sf001):
     live = {r["lead_id"] for r in common.table(spark, sf001, "crm_leads").filter("deleted_at is null").collect()}
     steps = defaultdict(list)

@@ -42,6 +42,7 @@ REPORTS = {
     "attribution_coverage": crm.attribution_coverage_query,
     "lead_to_sale_by_origin": crm.lead_to_sale_by_origin_query,
     "revenue_rollup": crm.revenue_rollup_query,
+    "origin_revenue_table": crm.origin_revenue_table_query,
     "stage_distribution": crm.stage_distribution_query,
     "segment_distribution": crm.segment_distribution_query,
     "funnel_stage_times": crm.funnel_stage_times_query,

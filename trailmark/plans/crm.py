@@ -32,6 +32,11 @@ STATE_CODES = (
 )
 UNKNOWN_ORIGIN = "desconhecido"
 PAID_ORIGINS = ("meta", "google")
+ORIGIN_LABELS = {
+    "meta": "Meta / CTWA", "google": "Google Ads", "organico": "Orgânico", "indicacao": "Indicação", "remarketing": "Remarketing",
+    "instagram": "Instagram", "google_meu_negocio": "Google Meu Negócio", "site": "Site", "whatsapp": "WhatsApp", "outro": "Outro",
+    "manual": "Cadastro manual", "desconhecido": "Desconhecido",
+}
 
 # Labels of the codes that the CRM's forms write.
 SEGMENT_LABELS = {
@@ -226,6 +231,19 @@ def revenue_rollup(by_origin: DataFrame) -> DataFrame:
                          F.col("won").cast("double").alias("won"))
 
 
+def origin_revenue_table(rollup: DataFrame) -> DataFrame:
+    """The rows of :func:`revenue_rollup` as people read them: labelled and
+    numbered, paid traffic first, each bucket's origins by value won, then its
+    subtotal, and the total last."""
+    origin, bucket, level = F.col("origin"), F.col("bucket"), F.col("level")
+    named = F.coalesce(*(F.when(origin == code, label) for code, label in ORIGIN_LABELS.items()), origin)
+    label = (F.when(level == "origin", named).when(level == "total", "Total")
+             .when(bucket == "paid", "Tráfego (subtotal)").otherwise("Orgânico (subtotal)"))
+    # One row for each origin, so few that a single task can number them.
+    place = Window.orderBy((level == "total"), (bucket == "other"), (level == "subtotal"), F.desc("won"), "origin")
+    return rollup.select(F.row_number().over(place).alias("position"), label.alias("label"), "n", "won").orderBy("position")
+
+
 def stage_distribution(funnel: DataFrame) -> DataFrame:
     """Five known stages, zero-filled and labelled, with each stage's share of the largest."""
     spark = funnel.sparkSession
@@ -382,6 +400,11 @@ def revenue_rollup_query(spark: SparkSession, data_dir: str, window: ReportWindo
     return revenue_rollup(revenue_by_origin(attributed_leads(spark, data_dir, window)))
 
 
+def origin_revenue_table_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Won leads and value per labelled origin, paid traffic first, with both subtotals and the total."""
+    return origin_revenue_table(revenue_rollup_query(spark, data_dir, window))
+
+
 def stage_distribution_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The five pipeline stages, zero-filled and labelled, with each stage's share of the largest."""
     return stage_distribution(crm_funnel(_leads(spark, data_dir, window)))

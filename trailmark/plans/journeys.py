@@ -13,9 +13,10 @@ from trailmark.operators import sessions as S
 from trailmark.operators.purchases import dedup_purchases
 from trailmark.plans import common
 from trailmark.plans.crm import STAGE_WON
-from trailmark.plans.traffic import DAY_MS, LEAD_EVENT, NO_CHANNEL, visits
+from trailmark.plans.traffic import LEAD_EVENT, NO_CHANNEL, visits
 from trailmark.sources.tables import new_run_dir, write_table
 
+DAY_MS = 86_400_000
 START, LEAD, LOST = "start", "lead", "lost"
 
 

@@ -16,7 +16,7 @@ from trailmark.operators import sessions as S
 from trailmark.operators.identity import identity_clusters
 from trailmark.operators.joins import left_join_present
 from trailmark.plans import common
-from trailmark.sources.tables import new_run_dir, path_exists, replace_partitions
+from trailmark.sources.tables import new_run_dir, path_exists, replace_partitions, workspace
 
 LEAD_EVENT = "Lead"
 NO_CHANNEL = "(none)"
@@ -252,30 +252,24 @@ def campaign_cost_per_lead_query(spark: SparkSession, data_dir: str, window: Rep
 
 
 VISIT_GAP_MS = 1_800_000
-DAY_MS = 86_400_000
 
 
 def visits(hits: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     """Tracked hits cut into visits: a visitor's first hit starts one, and so
     does each hit ``gap_ms`` or more after the one before.
 
-    A visitor's hits are put in order day by day, so none with very many is
-    left to a single task; what earlier days add to a day, the time of the last
-    hit and the number of visits, comes from one summary row per day.
+    Hits of the same slot of ``gap_ms`` are always nearer than that, so a visit can
+    only start with the first hit of a slot.  Hits are therefore summed up by slot
+    first, and only slots, 48 a day at most, are put in order for each visitor.
     """
-    hits = hits.dropDuplicates(["hit_id"]).withColumn("day", F.floor(F.col("ts_ms") / DAY_MS))
-    in_day, days = Window.partitionBy("session_id", "day").orderBy("ts_ms", "hit_id"), Window.partitionBy("session_id").orderBy("day")
-    ends = hits.groupBy("session_id", "day").agg(F.max("ts_ms").alias("last_ms")).select(
-        "session_id", "day", F.lag("last_ms").over(days).alias("last_ms"))
-    before = F.coalesce(F.lag("ts_ms").over(in_day), F.col("last_ms"))
-    starts = F.when(before.isNull() | (F.col("ts_ms") - before >= gap_ms), 1).otherwise(0)
-    hits = hits.join(ends, ["session_id", "day"]).withColumn("starts", starts)
-    earlier = hits.groupBy("session_id", "day").agg(F.sum("starts").alias("n")).select(
-        "session_id", "day", (F.sum("n").over(days) - F.col("n")).alias("earlier"))
-    numbered = hits.withColumn("in_day", F.sum("starts").over(in_day)).join(earlier, ["session_id", "day"])
     first = F.min_by(F.struct("landing_url", "gclid", "fbclid", "utm_source", "utm_medium"), F.struct("ts_ms", "hit_id"))
-    found = numbered.groupBy("session_id", (F.col("earlier") + F.col("in_day")).alias("visit_no")).agg(
+    slots = hits.dropDuplicates(["hit_id"]).groupBy("session_id", F.floor(F.col("ts_ms") / gap_ms).alias("slot")).agg(
         F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("hits"), first.alias("first"))
+    in_order = Window.partitionBy("session_id").orderBy("slot")
+    starts = F.coalesce(F.col("start_ms") - F.lag("end_ms").over(in_order) >= gap_ms, F.lit(True)).cast("int")
+    numbered = slots.withColumn("starts", starts).withColumn("visit_no", F.sum("starts").over(in_order))
+    found = numbered.groupBy("session_id", "visit_no").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("hits").alias("hits"), F.min_by("first", "slot").alias("first"))
     channel = S.channel(F.col("first.gclid"), F.col("first.fbclid"), F.lit(""), F.col("first.utm_source"), F.col("first.utm_medium"))
     return found.select("session_id", "visit_no", "start_ms", "end_ms", "hits", "first.landing_url", channel.alias("channel"))
 
@@ -387,7 +381,9 @@ def lead_channel_drift_query(spark: SparkSession, data_dir: str, site: SiteConfi
     """Each human Lead's channel at arrival versus its session's channel now."""
     events = common.light_event_log(spark, data_dir, site).filter(
         (F.col("event_name") == LEAD_EVENT) & (F.col("is_bot") == 0) & present(F.col("session_id")))
-    rows = common.tracked_hit_rows(spark, data_dir, site, events.select("session_id"))
+    # Stored in between, so that the fold starts from parts of equal size, not from one task for each visitor.
+    workspace(spark)
+    rows = common.tracked_hit_rows(spark, data_dir, site, events.select("session_id")).checkpoint()
     states = S.fold_sessions(rows)
     at = S.session_at_arrival(rows, states, events.select(F.col("id").alias("request_id"), "session_id", "received_ms"),
                               DRIFT_COLUMNS)
