@@ -85,13 +85,15 @@ def plan_buckets(lengths: DataFrame, n_buckets: int = 16, token_budget: int = 65
     return PackingPlan(tuple(optimal_bounds(table[:, 0], table[:, 1], n_buckets)), token_budget)
 
 
-def pack_by_length(docs: DataFrame, n_buckets: int = 16, token_budget: int = 65_536, length: Column | None = None) -> DataFrame:
+def pack_by_length(docs: DataFrame, n_buckets: int = 16, token_budget: int = 65_536, length: Column | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Assign every document to a batch of texts of similar length.
 
     Takes ``doc_id`` and ``text``; ``length`` is the column to count tokens by
     (words by default).  Returns one row per input row: ``doc_id``,
     ``n_tokens``, ``padded_tokens`` (the bucket's bound), ``bucket_id``,
-    ``batch_id`` (unique within the bucket) and ``position`` in the batch.
+    ``batch_id`` (unique within the bucket), ``position`` in the batch, and the
+    columns of ``docs`` that ``keep`` names.
     Every batch of a bucket is full but for the last one.  A text longer than
     the budget is a batch of its own.  Null and empty texts have length 0;
     repeated rows are packed like others; no documents give no rows.
@@ -101,13 +103,14 @@ def pack_by_length(docs: DataFrame, n_buckets: int = 16, token_budget: int = 65_
     shards before.
     """
     counted = length if length is not None else word_count(F.col("text"))
-    lengths = stored(docs.select("doc_id", F.coalesce(counted, F.lit(0)).cast("bigint").alias("n_tokens")), "lengths")
+    kept = [F.struct(*keep).alias("kept")] if keep else []
+    lengths = stored(docs.select("doc_id", F.coalesce(counted, F.lit(0)).cast("bigint").alias("n_tokens"), *kept), "lengths")
     plan = plan_buckets(lengths, n_buckets, token_budget)
     n_shards = 1 + lengths.count() // ROWS_PER_SHARD
     bounds = F.array(*map(F.lit, plan.bounds)).cast("array<bigint>")
     bucket = F.size(F.filter(bounds, lambda x: x < F.col("n_tokens")))
     rows = lengths.select("doc_id", "n_tokens", bucket.alias("bucket_id"), F.get(bounds, bucket).alias("padded_tokens"),
-                          F.floor(F.rand(7) * n_shards).alias("shard"))
+                          F.floor(F.rand(7) * n_shards).alias("shard"), *(["kept"] if keep else []))
     rows = stored(rows, "packed-lengths")
     sizes = rows.groupBy("bucket_id", "shard").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("bucket_id").orderBy("shard")) - F.col("n")
@@ -118,7 +121,7 @@ def pack_by_length(docs: DataFrame, n_buckets: int = 16, token_budget: int = 65_
                 .withColumn("number", F.col("place") + F.col("before")).withColumn("per_batch", per_batch))
     return numbered.select("doc_id", "n_tokens", "padded_tokens", "bucket_id",
                            F.floor(F.col("number") / F.col("per_batch")).alias("batch_id"),
-                           F.pmod("number", "per_batch").cast("int").alias("position"))
+                           F.pmod("number", "per_batch").cast("int").alias("position"), *(["kept.*"] if keep else []))
 
 
 def length_batches_query(spark: SparkSession, data_dir: str) -> DataFrame:
