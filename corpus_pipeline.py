@@ -8,6 +8,8 @@ as Parquet in between:
 3. near duplicates: one document of each SimHash group stays;
 4. personal data: e-mail and network addresses, card and phone numbers are masked;
 5. packing: every document is assigned to a batch of texts of similar length.
+
+The result has one row for each document that is left: its batch and its cleaned text.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_by_length(docs)
+    return pack_by_length(docs, keep=("source", "lang", "text"))
 
 
 STAGES = [
