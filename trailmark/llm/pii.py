@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.llm.corpus import read_documents
-from trailmark.llm.spans import SPANS, Span, as_arrow, count_of, ordered, overlaps, redact, written
+from trailmark.llm.spans import SPANS, Span, as_arrow, count_of, ordered, overlapping, redact, written
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = (None, *KINDS)
@@ -170,12 +170,13 @@ class SkipChainCrf:
         base = [pattern_spans(text) for text in texts]
         graph = candidate_graph(texts, base)
         chances = self.marginals(graph)
-        every = [list(spans) for spans in base]
+        found: dict[int, list[Span]] = {}
         for node in np.flatnonzero((graph.labels[:len(graph.spans)] == 0) & (chances[:, 1:].sum(axis=1) > threshold)):
             k, start, end = graph.spans[node]
-            span = KINDS[int(chances[node, 1:].argmax())], start, end
-            if not overlaps(span, base[k]):
-                every[k].append(span)
+            found.setdefault(k, []).append((KINDS[int(chances[node, 1:].argmax())], start, end))
+        every = [list(spans) for spans in base]
+        for k, spans in found.items():
+            every[k] += [span for span, near in zip(spans, overlapping([span[1:] for span in spans], base[k])) if not near]
         return [(b, ordered(e, KINDS)) for b, e in zip(base, every)]
 
 

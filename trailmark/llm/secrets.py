@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.llm.corpus import read_documents, stored
-from trailmark.llm.spans import SPANS, Span, as_arrow, count_of, ordered, overlaps, written
+from trailmark.llm.spans import SPANS, Span, as_arrow, count_of, ordered, overlapping, written
 
 KINDS = ("assign", "access", "hex", "learned")
 
@@ -137,7 +137,8 @@ class SecretNetwork:
         """Of each text the spans by pattern, and all spans: those and the
         candidates beside them of which any window reaches the threshold."""
         base = [pattern_spans(text) for text in texts]
-        others = [(k, a, b) for k, text in enumerate(texts) for a, b in candidates(text) if not overlaps(("", a, b), base[k])]
+        found = [candidates(text) for text in texts]
+        others = [(k, *span) for k, spans in enumerate(found) for span, near in zip(spans, overlapping(spans, base[k])) if not near]
         every = [list(spans) for spans in base]
         if others:
             parts = [pieces(a, b) for _, a, b in others]
@@ -163,7 +164,8 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
                 text = text.as_py() or ""
                 spans = candidates(text)
                 base = pattern_spans(text) if spans else []
-                rows += [(window(text, *part), shows_secret(*part, base)) for span in spans for part in pieces(*span)]
+                parts = [part for span in spans for part in pieces(*span)]
+                rows += [(window(text, *part), shows_secret(*part, near)) for part, near in zip(parts, overlapping(parts, base))]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["window", "is_secret"])
 

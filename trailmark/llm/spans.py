@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +32,19 @@ def count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
 
 
-def overlaps(span: Span, others: list[Span]) -> bool:
-    return any(start < span[2] and span[1] < end for _, start, end in others)
+def overlapping(stretches: Iterable[tuple[int, int]], spans: list[Span]) -> Iterator[list[Span]]:
+    """For each stretch of text, those of ``spans`` that overlap it.
+
+    Both are walked once, side by side: ``spans`` by start, stretches so that
+    neither their starts nor their ends go back."""
+    at, near = 0, []
+    for start, end in stretches:
+        near = [span for span in near if span[2] > start]
+        while at < len(spans) and spans[at][1] < end:
+            if spans[at][2] > start:
+                near.append(spans[at])
+            at += 1
+        yield near
 
 
 def redact(text: str, spans: list[Span]) -> str:

@@ -40,23 +40,25 @@ def maximal_segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[in
     ``hits`` are the positions with a positive score, in order; every other
     position costs ``gap``.  A linear scan keeps candidate segments with the
     running totals at their ends and merges a new one into the latest
-    candidate that starts lower and ends lower.
+    candidate that starts lower and ends lower.  Each candidate knows the nearest
+    one before it that starts lower, so none is passed over twice.
     """
-    segments: list[list] = []  # total before, total after, first, last
+    segments: list[tuple] = []  # total before, total after, first, last, place of the one that starts lower
     total, end = 0.0, -1
     for position, score in hits:
         total -= gap * (position - end - 1)
         low, total, end, first = total, total + score, position, position
+        lower = len(segments) - 1
         while True:
-            k = len(segments) - 1
-            while k >= 0 and segments[k][0] >= low:
-                k -= 1
-            if k < 0 or segments[k][1] >= total:
-                segments.append([low, total, first, position])
+            while lower >= 0 and segments[lower][0] >= low:
+                lower = segments[lower][4]
+            if lower < 0 or segments[lower][1] >= total:
+                segments.append((low, total, first, position, lower))
                 break
-            low, first = segments[k][0], segments[k][2]
-            del segments[k:]
-    return [(first, last, high - low) for low, high, first, last in segments]
+            low, _, first, _, before = segments[lower]
+            del segments[lower:]
+            lower = before
+    return [(first, last, high - low) for low, high, first, last, _ in segments]
 
 
 @dataclass
