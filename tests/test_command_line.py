@@ -2,17 +2,20 @@
 
 import glob
 import json
+import os
 import tempfile
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from trailmark.__main__ import main, report_window
 from trailmark.compare import diff
 from trailmark.config import ReportWindow
 from trailmark.plans import common, crm, health, traffic
-from trailmark.sources.tables import numbered_parts
+from trailmark.sources.tables import folder_names, numbered_parts
+from trailmark.streaming.jobs import EVENTS_FOLDER
 
 
 def run(name, data, *options):
@@ -49,6 +52,19 @@ def test_options_reach_their_reports(spark, sf001):
             main(["run", wrong[0], "--data", sf001, *wrong[1:]])
 
 
+def test_feeds_keep_the_event_log_between_runs(spark):
+    """The second feed finds nothing new to take in."""
+    data, kept = os.path.join(data_root(), "sf0.001"), tempfile.mkdtemp(prefix="events-")
+    try:
+        page = run("event_feed", data, "--limit", "5", "--events", kept)
+        leads = run("lead_feed", data, "--from", "2026-06-01", "--to", "2026-06-30", "--events", kept)
+    finally:
+        spark.conf.unset(EVENTS_FOLDER)
+    assert page == run("event_feed", data, "--limit", "5")
+    assert leads and leads == run("lead_feed", data, "--from", "2026-06-01", "--to", "2026-06-30")
+    assert folder_names(spark, f"{kept}/event_log") == folder_names(spark, f"{kept}/receipts") == ["batch=0"]
+
+
 def test_reports_read_only_new_hits_where_sessions_are_kept(spark, sf001):
     """Hits arrive in two files, the earlier ones last; the third report finds nothing new."""
     data, kept = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="sessions-")
