@@ -4,7 +4,9 @@ from collections import Counter
 
 import pytest
 
-from trailmark.llm.katz import discounts, fit_katz, score_texts
+from pyspark.sql import functions as F
+
+from trailmark.llm.katz import discounts, score_texts
 
 
 class PlainKatz:
@@ -45,15 +47,14 @@ def corpus():
     return [" ".join(rng.choices(words, weights, k=rng.randint(0, 40))) for _ in range(80)] + [None, "", "w1\tw2\n w1"]
 
 
-@pytest.mark.parametrize("shares", [(2e-6, 2e-6), (0.01, 0.01), (0.5, 0.5), (0.02, 0.001), (0.004, 2.0)])
+@pytest.mark.parametrize("shares", [(2e-6, 2e-6), (0.01, 0.01), (0.5, 0.5), (0.02, 0.001), (0.004, 2.0), (0.01, 0.005, 100)])
 def test_scores_agree_with_the_plain_model(documents, shares):
     known, new = corpus(), ["w1 w2 unheard w3", "w59 w58 w57 w1 w1", None, "unheard unheard"]
     plain = PlainKatz(known)
     for first in ["END", "w0", "w1", "w59", "unheard"]:
         assert sum(plain.after(w, first) for w in [*plain.words, "unheard"]) == pytest.approx(1)
-    model = fit_katz(documents(known), *shares)
-    rows = {r["doc_id"]: r for r in score_texts(documents(known + new), model).collect()}
-    assert len(rows) == len(known + new) and model.total == plain.total
+    rows = {r["doc_id"]: r for r in score_texts(documents(known + new), F.col("doc_id") < len(known), *shares).collect()}
+    assert len(rows) == len(known + new) and {r["train_tokens"] for r in rows.values()} == {plain.total}
     whole = plain.total + 0.5 * (len(plain.words) + 1)
     for i, text in enumerate(known + new):
         tokens = plain.tokens(text)
@@ -63,13 +64,22 @@ def test_scores_agree_with_the_plain_model(documents, shares):
 
 
 def test_nothing_to_learn_from_or_to_score(documents):
-    empty = documents([]).withColumnRenamed("lang", "key")
-    model = fit_katz(empty)
-    assert [tuple(r)[1:] for r in score_texts(documents(["a"]), model).collect()] == [(2, 0, 0.0, 0.0)]
-    assert score_texts(empty, model).collect() == []
+    never = F.lit(None).cast("boolean")
+    assert [tuple(r)[1:] for r in score_texts(documents(["a"]), never).collect()] == [(2, 0, pytest.approx(0), pytest.approx(0), 0)]
+    assert score_texts(documents([]).withColumnRenamed("lang", "first"), F.lit(True)).collect() == []
 
 
 def test_repeated_rows_count_as_one_document(documents):
     docs = documents(["a b", "c"])
-    rows = {r["doc_id"]: r["n_tokens"] for r in score_texts(docs.union(docs), fit_katz(docs)).collect()}
+    rows = {r["doc_id"]: r["n_tokens"] for r in score_texts(docs.union(docs), F.lit(True)).collect()}
     assert rows == {0: 6, 1: 4}
+
+
+def test_a_very_long_text_is_scored_whole(documents):
+    texts = ["a b c " * 400_000, "a b", "x"]
+    plain = PlainKatz(texts[:2])
+    rows = {r["doc_id"]: r for r in score_texts(documents(texts), F.col("doc_id") < 2, part_tokens=100_000).collect()}
+    assert rows[0]["n_tokens"] == 1_200_001
+    for i, text in enumerate(texts):
+        tokens = plain.tokens(text)
+        assert rows[i]["score"] == pytest.approx(sum(math.log10(plain.after(b, a)) for a, b in zip(["END", *tokens], tokens)))

@@ -10,8 +10,11 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.llm.corpus import fold_of, portions, read_documents, stored
@@ -20,6 +23,9 @@ from trailmark.llm.corpus import fold_of, portions, read_documents, stored
 END = b""
 # Counts up to this are discounted.
 DISCOUNTED = 5
+# How many pairs a word begins that were counted once, twice and so on; the
+# estimate of the last discount needs one count more.
+TALLIES = [f"pairs_{r}" for r in range(1, DISCOUNTED + 2)]
 # Frequent words are numbered by rank.  Others are 62 bits of a hash, marked as
 # a word; a pair that has one of them is marked as a pair.
 HASH_BITS = (1 << 62) - 1
@@ -47,36 +53,30 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     return found
 
 
-def discounted(n: Column, by: list[float]) -> Column:
-    return n * F.when(n <= DISCOUNTED, F.get(F.array(*map(F.lit, by)), (n - 1).cast("int"))).otherwise(1.0)
+def _discounted(counts: np.ndarray, by: list[float]) -> np.ndarray:
+    return counts * np.array([1.0, *by, 1.0])[np.minimum(counts, DISCOUNTED + 1)]
 
 
 @dataclass
-class KatzModel:
-    """A stored table of counts, and what every task keeps of it.
-
-    ``pairs`` (``first``, ``second``, ``n``, and ``p``, the second word's own
-    probability) has every pair of words and is stored in the shared folder.
-    Tasks hold only what is frequent: words and pairs above a share of all
-    tokens, of which there can't be more than one over that share.
-    """
+class WordModel:
+    """Counts of single words.  Tasks hold only frequent ones, by rank: those
+    above a share of all tokens, of which there can't be more than one over
+    that share."""
 
-    pairs: DataFrame
     total: int
     distinct: int
-    word_discounts: list[float]
-    pair_discounts: list[float]
-    log_unknown: float
+    discounts: list[float]
+    unknown: float
     ranks: dict[bytes, int]
     counts: np.ndarray
-    log_words: np.ndarray
-    log_backoff: np.ndarray
-    frequent_pairs: np.ndarray
-    log_pairs: np.ndarray
 
-    @property
-    def base_total(self) -> float:
-        return self.total + 0.5 * (self.distinct + 1)
+    def probability(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words counted so often; 0 stands for all unknown ones."""
+        return np.where(counts > 0, _discounted(counts, self.discounts) / (self.total + 1), self.unknown)
+
+    def log_base(self, counts: np.ndarray) -> np.ndarray:
+        """The plain estimate, with half a count added to every word."""
+        return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +95,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
+def fit_words(texts: DataFrame, share: float) -> WordModel:
+    """Count the words of all ``texts`` (one binary column)."""
+    words = stored(texts.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    total, distinct = words.agg(F.sum("n"), F.count(F.lit(1))).first()
+    total = total or 0
+    rare = dict(map(tuple, words.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()))
+    by = discounts(rare)
+    # One more than was counted, so that something is left for the unknown.
+    unknown = (1 + sum(rare.get(r, 0) * r * (1 - d) for r, d in enumerate(by, 1))) / (total + 1)
+    top = words.filter(F.col("n") >= total * share).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return WordModel(total, distinct, by, unknown, {word: i for i, word in enumerate(top["word"].to_pylist())}, top["n"].to_numpy())
+
+
 def _numbered(texts: list[bytes], ranks: dict[bytes, int], hashed: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Numbers of all tokens of the texts in a row, those of the tokens before
     them, and the text of each.  An end stands before a text.  Words without a
@@ -114,167 +127,226 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first << 32 | first >> 32 & 0xFFFFFFFF) ^ second | (first | second) >> 63 & PAIR_MARK
 
 
-def _pair_key(first: Column, second: Column) -> Column:
-    """The same as :func:`_pair_keys`, of columns."""
-    turned = F.shiftleft(first, 32).bitwiseOR(F.shiftrightunsigned(first, 32))
-    return turned.bitwiseXOR(second).bitwiseOR(F.shiftright(first.bitwiseOR(second), 63).bitwiseAND(F.lit(PAIR_MARK)))
+def _frequent_pairs(texts: DataFrame, words: WordModel, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, in order, and counts of the pairs above a share of all tokens that
+    are too frequent to be discounted.  Both of their words are as frequent."""
+    least = max(words.total * share, DISCOUNTED + 2)
+    ranks, limit = words.ranks, int((words.counts >= least).sum())
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
 
-def fit_katz(docs: DataFrame, word_share: float = 2e-6, pair_share: float = 2e-6) -> KatzModel:
-    """Count words and pairs of words in all ``docs`` (``text``; null is empty).
-
-    Every pair is counted, however rare its words.  The shares of all tokens
-    only choose which words and pairs the tasks hold in memory.
-    """
-    texts = docs.select(F.col("text").cast("binary").alias("text"))
-    words = stored(texts.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = words.agg(F.sum("n"), F.count(F.lit(1))).first()
-    total = total or 0
-    word_discounts = discounts(dict(map(tuple, words.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())))
-    mass = words.agg(F.sum(discounted(F.col("n"), word_discounts))).first()[0] or 0.0
-    # One more than was counted, so that something is left for the unknown.
-    log_unknown = math.log10((total + 1 - mass) / (total + 1))
-
-    top = words.filter(F.col("n") >= total * word_share).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    counts = top["n"].to_numpy()
-    ranks = {word: i for i, word in enumerate(top["word"].to_pylist())}
-    log_words = np.log10(_discounted(counts, word_discounts) / (total + 1))
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(np.concatenate(held), return_counts=True))), ["pair", "n"])
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
         for batch in batches:
-            for _, texts in portions(batch.column(0)):
-                own, before, _ = _numbered(texts, ranks, hashed=True)
-                held.append((before, own))
-                size += len(own)
-                if size > 2_000_000:
-                    yield _counted(held)
+            for _, some in portions(batch.column(0)):
+                own, before, _ = _numbered(some, ranks, hashed=False)
+                both = (own >= 0) & (own < limit) & (before >= 0) & (before < limit)
+                held.append(_pair_keys(before[both], own[both]))
+                size += len(held[-1])
+                if size > 4_000_000:
+                    yield rows()
                     held, size = [], 0
         if held:
-            yield _counted(held)
+            yield rows()
 
-    counted = stored(texts.mapInArrow(count_pairs, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n")), "word-pairs")
-    pair_discounts = discounts(dict(map(tuple, counted.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())))
+    if not limit:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toArrow().sort_by("pair")
+    return found["pair"].to_numpy(), found["n"].to_numpy()
 
-    # A token stands before every word, so a word's pairs add up to its own count.
-    ranked = docs.sparkSession.createDataFrame(pa.table({"second": np.arange(len(counts)), "p": 10 ** log_words}))
-    own_count = F.sum("n").over(Window.partitionBy("second"))
-    rare = stored(counted.filter("second < 0").withColumn("p", discounted(own_count, word_discounts) / (total + 1)), "rare-word-pairs")
-    pairs = counted.filter("second >= 0").join(F.broadcast(ranked), "second").select("first", "second", "n", "p").unionByName(rare)
 
-    # What the pairs leave of each first word's probability goes to the words not seen after it.
-    seen = pairs.filter("first >= 0").groupBy("first").agg(F.sum(discounted(F.col("n"), pair_discounts)).alias("mass"), F.sum("p").alias("p")).toArrow()
-    log_backoff = np.zeros(len(counts))
-    first = seen["first"].to_numpy()
-    log_backoff[first] = np.log10((1 - seen["mass"].to_numpy() / (counts[first] + 1)) / (1 - seen["p"].to_numpy()))
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes: all lowest bytes first, then the next ones."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
-    often = (counted.filter((F.col("first") >= 0) & (F.col("second") >= 0) & (F.col("n") >= total * pair_share))
-             .select(_pair_key(F.col("first"), F.col("second")).alias("pair"), "n").toArrow().sort_by("pair"))
-    frequent = often["pair"].to_numpy()
-    log_pairs = np.log10(_discounted(often["n"].to_numpy(), pair_discounts) / (counts[frequent >> 32] + 1))
-    return KatzModel(pairs, total, distinct, word_discounts, pair_discounts, log_unknown, ranks, counts, log_words, log_backoff, frequent, log_pairs)
 
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, list[int]]:
+    """The numbers of all rows in a row, and where each but the first begins."""
+    each = [np.frombuffer(zstandard.decompress(x.as_py()), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel() for x in column]
+    return np.concatenate([np.zeros(0, np.int64), *each]), np.cumsum(list(map(len, each)), dtype=int)[:-1].tolist()
 
-def _discounted(counts: np.ndarray, by: list[float]) -> np.ndarray:
-    return counts * np.array([*by, 1.0])[np.minimum(counts, DISCOUNTED + 1) - 1]
+
+def _cumulated(column: pa.ChunkedArray) -> np.ndarray:
+    """Numbers packed as differences, which start anew in every row."""
+    steps, cuts = _unpacked(column)
+    return np.concatenate([np.zeros(0, np.int64), *map(np.cumsum, np.split(steps, cuts))])
 
 
-def _counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    first, second = map(np.concatenate, zip(*held))
-    _, at, n = np.unique(_pair_keys(first, second), return_index=True, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(first[at]), pa.array(second[at]), pa.array(n)], ["first", "second", "n"])
+def _lists(first: pa.Array, rows: int) -> pa.Array:
+    """A column of lists: ``first``, then empty ones."""
+    return pa.ListArray.from_arrays(pa.array([0, *[len(first)] * rows], pa.int32()), first)
 
 
-def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known`` (tokens in the model's texts),
-    ``base_score`` (words alone, with half a count added) and ``score``, the
-    model's log10 probability of the text.
+def score_texts(docs: DataFrame, trained: Column, word_share: float = 2e-6, pair_share: float = 5e-5, part_tokens: int = 1_000_000) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``n_known`` (tokens in the texts learnt from),
+    ``base_score`` (words alone, with half a count added), ``score``, the
+    model's log10 probability of the text, and ``train_tokens``.
 
+    The model learns from the rows for which ``trained`` holds and scores all.
     The probability of a word after another is the pair's discounted share; of
     a pair never seen, the first word's backoff weight times the probability of
     the second alone; and of an unknown word, what the known ones leave.
 
-    Each task scores what is frequent by itself.  The rest, which no single key
-    can dominate, is looked up in the stored tables by a join and added up by
-    document.  A null or empty text is an end alone.  Rows that repeat a
-    ``doc_id`` are scored as one document, and so are those without one.
+    Every pair is counted, however rare its words.  The shares of all tokens
+    only choose which words and pairs the tasks hold in memory.  All others are
+    sent once, to the part of the pair table that their second word (or the
+    pair, if that word is frequent) belongs to.  There they are counted, and the
+    counts go back to the texts.  A part has about ``part_tokens`` pairs, so the
+    number of parts grows with the corpus, and no key is above ``pair_share``.
+
+    A null or empty text is an end alone.  Rows that repeat a ``doc_id`` are
+    scored as one document, and so are those without one.  ``docs`` must give
+    its rows in the same order when a part is read again, as stored tables do.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    ranks = model.ranks
-    log_base = np.append(np.log10((model.counts + 0.5) / model.base_total), 0.0)
-    log_words, log_backoff = np.append(model.log_words, 0.0), np.append(model.log_backoff, 0.0)
-    frequent, log_pairs = model.frequent_pairs, model.log_pairs
-
-    def in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over each text's tokens, for which rare ones count as certain."""
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(trained, F.lit(False)).alias("trained"))
+    known_texts = texts.filter("trained").select("text")
+    words = fit_words(known_texts, word_share)
+    often, often_n = _frequent_pairs(known_texts, words, pair_share)
+    ranks, known = words.ranks, np.append(words.counts, 0)
+    parts = words.total // part_tokens + 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each portion of texts a row with their ids and the sums that the
+        task knows, and one for each part of the table with the pairs to count there."""
+        portion = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start, texts in portions(batch.column(1)):
-                own, before, text = _numbered(texts, ranks, hashed=False)
-                score = log_backoff[before] + log_words[own]
-                pair = np.where((before >= 0) & (own >= 0), _pair_keys(before, own), -1)
-                at = np.searchsorted(frequent, pair)
-                hit = at < len(frequent)
-                hit[hit] = frequent[at[hit]] == pair[hit]
-                score[hit] = log_pairs[at[hit]]
-                add = lambda x: pa.array(np.bincount(text, weights=x, minlength=len(texts)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), add(np.ones(len(text))), add(own >= 0), add(log_base[own]), add(score)],
-                                                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    def to_look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rare words and pairs of each text, with how often it has them."""
+            learn = batch.column(2).to_numpy(zero_copy_only=False)
+            for start, some in portions(batch.column(1), 8 << 20):
+                own, before, text = _numbered(some, ranks, hashed=True)
+                pair, ranked = _pair_keys(before, own), own >= 0
+                at = np.searchsorted(often, pair)
+                held = at < len(often)
+                held[held] = often[at[held]] == pair[held]
+                add = lambda of, x=None: np.bincount(text[of], weights=x, minlength=len(some)).astype(float)
+                # Every token also stands before another, so a rare word's share is taken where it is counted.
+                share = np.where(before >= 0, -np.log10(known[before.clip(-1)] + 1), 0.0)
+                share[held] += np.log10(often_n[at[held]])
+                sums = [add(slice(None)), add(ranked), add(ranked, words.log_base(known[own[ranked]])), add(slice(None), share)]
+
+                rest = np.flatnonzero(~held)
+                mixed = np.where(ranked, pair, own)[rest].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+                part = (mixed % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                part, rest = part[order], rest[order]
+                cuts = np.flatnonzero(np.diff(part)) + 1
+                rows = [x for x in np.split(rest, cuts) if len(x)]
+                label = text * 2 + learn[start:start + len(some)][text]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([portion] * (len(rows) + 1), pa.int64()),
+                    pa.array([portion % parts, *(part[np.append(0, cuts)].tolist() if rows else [])], pa.int64()),
+                    _lists(batch.column(0).slice(start, len(some)), len(rows) + 1), _lists(pa.array(np.concatenate(sums)), len(rows) + 1),
+                    pa.array([None, *(_packed(np.diff(label[x], prepend=0)) for x in rows)], pa.binary()),
+                    pa.array([None, *(_packed(before[x]) for x in rows)], pa.binary()),
+                    pa.array([None, *(_packed(own[x]) for x in rows)], pa.binary()),
+                ], ["portion", "part", "docs", "sums", "texts", "first", "second"])
+                portion += 1
+
+    def answer(asked: pa.Table) -> pa.Table:
+        """Count the pairs of one part of the table.  Each row gets back how often
+        its pairs were seen, and the count of a second word and the number of a
+        first one where the text's task needs them.  One more row has what
+        the part adds to the backoff weight of each first word."""
+        heads, asked = asked.filter(pc.is_null(asked["texts"])), asked.filter(pc.is_valid(asked["texts"]))
+        label = _cumulated(asked["texts"])
+        first, cuts = _unpacked(asked["first"])
+        second, _ = _unpacked(asked["second"])
+        learn, rare = label & 1, second < 0
+        _, at, pair = np.unique(_pair_keys(first, second), return_index=True, return_inverse=True)
+        n = np.bincount(pair, weights=learn).astype(np.int64)
+        own = np.zeros(len(second), np.int64)
+        own[~rare] = known[second[~rare]]
+        _, word = np.unique(second[rare], return_inverse=True)
+        own[rare] = np.bincount(word, weights=learn[rare])[word]
+
+        at, seen = at[n > 0], n[n > 0]
+        starts, begun = np.unique(first[at], return_inverse=True)
+        sum_of = lambda x: np.bincount(begun, weights=x, minlength=len(starts))
+        tallies = [sum_of(seen * (seen > len(TALLIES))), *(sum_of(seen == r) for r in range(1, len(TALLIES) + 1))]
+
+        n = n[pair]
+        split = lambda x: np.split(x, cuts) if len(asked) else []
+        chosen = lambda x, which: [_packed(a[b]) for a, b in zip(split(x), split(which))]
+        return pa.concat_tables([
+            heads.select(["portion", "docs", "sums"]),
+            pa.table({"portion": asked["portion"],
+                      "texts": pa.array([_packed(np.diff(x, prepend=0)) for x in split(label >> 1 << 1 | rare)], pa.binary()),
+                      "pairs": pa.array(map(_packed, split(n)), pa.binary()),
+                      "words": pa.array(chosen(own, rare | (n == 0)), pa.binary()),
+                      "first": pa.array(chosen(first, n == 0), pa.binary())}),
+            pa.table({"sums": pa.array([sum_of(words.probability(own[at]))], pa.list_(pa.float64())),
+                      "pairs": [_packed(np.concatenate(tallies))], "first": [_packed(starts)]}),
+        ], promote_options="default").select(["portion", "docs", "sums", "texts", "pairs", "words", "first"])
+
+    asked = texts.mapInArrow(ask, f"portion bigint, part bigint, docs array<{id_type}>, sums array<double>, texts binary, first binary, second binary")
+    answers = stored(asked.groupBy("part").applyInArrow(
+        answer, f"portion bigint, docs array<{id_type}>, sums array<double>, texts binary, pairs binary, words binary, first binary"), "word-pairs")
+
+    weights = _backoff_weights(answers.filter("portion IS NULL"), words, often, often_n)
+    by = discounts({r: n or 0 for r, n in enumerate(weights.agg(*map(F.sum, TALLIES)).first(), 1)})
+    mass = sum((F.col(name) * r * d for r, (name, d) in enumerate(zip(TALLIES, [*by, 1.0]), 1)), F.col("more"))
+    total = sum((F.col(name) * r for r, name in enumerate(TALLIES, 1)), F.col("more"))
+    # What its pairs leave goes to the words not seen after it.  Each text already has
+    # the share of every token's count in its sums, so it is taken out here.
+    weights = weights.select("first", F.log10((total + 1 - mass) / (1 - F.col("p"))).alias("weight"))
+    held = weights.filter("first >= 0").toArrow()
+    log_weights = np.zeros(len(known))
+    log_weights[held["first"].to_numpy()] = held["weight"].to_numpy()
+
+    def add_up(found: pa.Table) -> pa.Table:
+        """Sums of each text of a portion, and the rare first words of its unseen pairs."""
+        head, found = found.filter(pc.is_valid(found["docs"])), found.filter(pc.is_null(found["docs"]))
+        docs = head["docs"].combine_chunks().flatten()
+        n_tokens, n_known, base, score = np.array(head["sums"][0].as_py()).reshape(4, -1)
+        label = _cumulated(found["texts"])
+        text, rare = label >> 1, label & 1 > 0
+        n, first, own = _unpacked(found["pairs"])[0], np.full(len(label), -1), np.zeros(len(label), np.int64)
+        new = n == 0
+        own[rare | new], first[new] = _unpacked(found["words"])[0], _unpacked(found["first"])[0]
+        add = lambda of, x=None: np.bincount(text[of], weights=x, minlength=len(docs))
+        n = n[~new]
+        n_known += add(rare & (own > 0))
+        base += add(rare, words.log_base(own[rare]))
+        score += add(~new, np.log10(_discounted(n, by))) - add(rare, np.log10(own[rare] + 1))
+        score += add(new, np.log10(words.probability(own[new])) + log_weights[first[new].clip(-1)])
+        ask = np.flatnonzero(new & (first < 0))
+        return pa.table({
+            "doc_id": pa.concat_arrays([docs, docs.take(pa.array(text[ask]))]),
+            # Sums need no weight; other numbers than those of rare words spread them.
+            "first": np.concatenate([np.arange(len(docs)), first[ask]]),
+            **{name: np.concatenate([x, np.zeros(len(ask))]) for name, x in
+               {"n_tokens": n_tokens, "n_known": n_known, "base_score": base, "score": score}.items()},
+        })
+
+    sums = answers.filter("portion IS NOT NULL").groupBy("portion").applyInArrow(
+        add_up, f"doc_id {id_type}, first bigint, n_tokens double, n_known double, base_score double, score double")
+    return sums.join(weights.filter("first < 0"), "first", "left").groupBy("doc_id").agg(
+        F.sum("n_tokens").cast("bigint").alias("n_tokens"), F.sum("n_known").cast("bigint").alias("n_known"), F.sum("base_score").alias("base_score"),
+        F.sum(F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"), F.lit(words.total).cast("bigint").alias("train_tokens"))
+
+
+def _backoff_weights(parts: DataFrame, words: WordModel, often: np.ndarray, often_n: np.ndarray) -> DataFrame:
+    """For each ``first`` word what all parts of the table hold: ``p``, the
+    probability that the words seen after it have alone, how many pairs were
+    counted once, twice and so on, and the sum of the greater counts (``more``)."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in portions(batch.column(1)):
-                own, before, text = _numbered(texts, ranks, hashed=True)
-                rare, pair = own < 0, _pair_keys(before, own)
-                at = np.minimum(np.searchsorted(frequent, pair), max(len(frequent) - 1, 0))
-                new = frequent[at] != pair if len(frequent) else np.ones(len(pair), bool)
-                key, doc = np.concatenate([own[rare], pair[new]]), np.concatenate([text[rare], text[new]])
-                order = np.lexsort((key, doc))
-                key, doc = key[order], doc[order]
-                first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])])) if len(key) else order
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc[first] + start)), pa.array(key[first]), pa.array(np.diff(np.append(first, len(key))))],
-                                                 ["doc_id", "key", "n"])
-
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    sums = texts.mapInArrow(in_memory, f"doc_id {id_type}, n_tokens double, n_known double, base_score double, score double")
-    rest = texts.mapInArrow(to_look_up, f"doc_id {id_type}, key bigint, n bigint")
-    is_word = F.col("key") < PAIR_MARK
-    unknown_base, unknown = math.log10(0.5 / model.base_total), model.log_unknown
-    found = rest.join(_rare_entries(model), "key", "left").select(
-        "doc_id", F.lit(0.0).alias("n_tokens"), F.when(is_word & F.col("base").isNotNull(), F.col("n")).otherwise(0).cast("double").alias("n_known"),
-        F.when(is_word, F.col("n") * F.coalesce("base", F.lit(unknown_base))).otherwise(0.0).alias("base_score"),
-        (F.col("n") * F.coalesce("gain", F.when(is_word, F.lit(unknown)).otherwise(0.0))).alias("score"))
-    return sums.unionByName(found).groupBy("doc_id").agg(
-        F.sum("n_tokens").cast("bigint").alias("n_tokens"), F.sum("n_known").cast("bigint").alias("n_known"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
-
-
-def _rare_entries(model: KatzModel) -> DataFrame:
-    """What tasks don't hold: ``key``, ``base`` (of words), and ``gain``: how much
-    a pair's log probability exceeds that by backoff, or a word's own one and its
-    backoff weight together, as every word of a text also stands before another."""
-    entry = lambda key, base, gain: F.struct(key.alias("key"), base.cast("double").alias("base"), gain.alias("gain"))
-    n, mass = F.col("n"), discounted(F.col("n"), model.pair_discounts)
-    pair = lambda: entry(_pair_key(F.col("first"), F.col("second")), F.lit(None), F.log10(mass / (F.col("first_n") + 1)) - F.col("backoff") - F.log10("p"))
-
-    ranked = model.pairs.sparkSession.createDataFrame(pa.table({"first": np.arange(len(model.counts)), "first_n": model.counts, "backoff": model.log_backoff}))
-    after_frequent = model.pairs.filter("first >= 0").join(F.broadcast(ranked), "first").select(pair().alias("entry")).select("entry.*")
-
-    same = Window.partitionBy("first")
-    first_n = F.col("first_n")
-    after_rare = (model.pairs.filter("first < 0")
-                  .select("first", "second", "n", "p", F.sum(n).over(same).alias("first_n"), F.sum(mass).over(same).alias("mass"),
-                          F.sum("p").over(same).alias("seen"), (F.min("second").over(same) == F.col("second")).alias("once"))
-                  .withColumn("backoff", F.log10((1 - F.col("mass") / (first_n + 1)) / (1 - F.col("seen")))))
-    word = entry(F.col("first"), F.log10((first_n + 0.5) / model.base_total),
-                 F.log10(discounted(first_n, model.word_discounts) / (model.total + 1)) + F.col("backoff"))
-    return after_frequent.unionByName(after_rare.select(F.inline(F.when(F.col("once"), F.array(word, pair())).otherwise(F.array(pair())))))
+            for row in pa.Table.from_batches([batch]).to_batches(max_chunksize=1):
+                row = pa.Table.from_batches([row])
+                first, tallies = _unpacked(row["first"])[0], _unpacked(row["pairs"])[0].reshape(1 + len(TALLIES), -1)
+                yield pa.RecordBatch.from_arrays([pa.array(first), row["sums"].combine_chunks().flatten(), *map(pa.array, tallies)], ["first", "p", "more", *TALLIES])
+
+    schema = ", ".join(["first bigint, p double, more bigint", *(f"{name} bigint" for name in TALLIES)])
+    held = parts.sparkSession.createDataFrame(pa.table({
+        "first": often >> 32, "p": words.probability(words.counts[often & 0xFFFFFFFF]), "more": often_n, **{name: np.zeros(len(often), np.int64) for name in TALLIES}}))
+    return stored(parts.mapInArrow(unpack, schema).unionByName(held).groupBy("first").agg(*(F.sum(x).alias(x) for x in ["p", "more", *TALLIES])), "backoff-weights")
 
 
 def text_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document by a model that never saw the held-out ones."""
-    docs = read_documents(spark, data_dir)
     held_out = fold_of(F.col("doc_id")) == 1
-    model = fit_katz(docs.filter(~held_out))
-    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                                           F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score")
+    return score_texts(read_documents(spark, data_dir), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
