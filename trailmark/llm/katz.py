@@ -23,12 +23,9 @@ from trailmark.llm.corpus import fold_of, portions, read_documents, stored
 END = b""
 # Counts up to this are discounted.
 DISCOUNTED = 5
-# How many pairs a word begins that were counted once, twice and so on; the
-# estimate of the last discount needs one count more.
-TALLIES = [f"pairs_{r}" for r in range(1, DISCOUNTED + 2)]
-# Frequent words are numbered by rank.  Others are 62 bits of a hash, marked as
+# Frequent words are numbered by rank.  Others are 48 bits of a hash, marked as
 # a word; a pair that has one of them is marked as a pair.
-HASH_BITS = (1 << 62) - 1
+HASH_BITS = (1 << 48) - 1
 WORD_MARK = -(1 << 63)
 PAIR_MARK = -(1 << 62)
 
@@ -214,7 +211,7 @@ def score_texts(docs: DataFrame, trained: Column, word_share: float = 2e-6, pair
         portion = TaskContext.get().partitionId() << 32
         for batch in batches:
             learn = batch.column(2).to_numpy(zero_copy_only=False)
-            for start, some in portions(batch.column(1), 8 << 20):
+            for start, some in portions(batch.column(1), 4 << 20):
                 own, before, text = _numbered(some, ranks, hashed=True)
                 pair, ranked = _pair_keys(before, own), own >= 0
                 at = np.searchsorted(often, pair)
@@ -264,7 +261,7 @@ def score_texts(docs: DataFrame, trained: Column, word_share: float = 2e-6, pair
         at, seen = at[n > 0], n[n > 0]
         starts, begun = np.unique(first[at], return_inverse=True)
         sum_of = lambda x: np.bincount(begun, weights=x, minlength=len(starts))
-        tallies = [sum_of(seen * (seen > len(TALLIES))), *(sum_of(seen == r) for r in range(1, len(TALLIES) + 1))]
+        discounted = [sum_of(seen == r) for r in range(1, DISCOUNTED + 1)]
 
         n = n[pair]
         split = lambda x: np.split(x, cuts) if len(asked) else []
@@ -277,20 +274,17 @@ def score_texts(docs: DataFrame, trained: Column, word_share: float = 2e-6, pair
                       "words": pa.array(chosen(own, rare | (n == 0)), pa.binary()),
                       "first": pa.array(chosen(first, n == 0), pa.binary())}),
             pa.table({"sums": pa.array([sum_of(words.probability(own[at]))], pa.list_(pa.float64())),
-                      "pairs": [_packed(np.concatenate(tallies))], "first": [_packed(starts)]}),
-        ], promote_options="default").select(["portion", "docs", "sums", "texts", "pairs", "words", "first"])
+                      "pairs": [_packed(np.concatenate(discounted))], "first": [_packed(starts)],
+                      "tallies": pa.array([np.bincount(seen, minlength=DISCOUNTED + 2)[:DISCOUNTED + 2]], pa.list_(pa.int64()))}),
+        ], promote_options="default").select(["portion", "docs", "sums", "texts", "pairs", "words", "first", "tallies"])
 
     asked = texts.mapInArrow(ask, f"portion bigint, part bigint, docs array<{id_type}>, sums array<double>, texts binary, first binary, second binary")
     answers = stored(asked.groupBy("part").applyInArrow(
-        answer, f"portion bigint, docs array<{id_type}>, sums array<double>, texts binary, pairs binary, words binary, first binary"), "word-pairs")
-
-    weights = _backoff_weights(answers.filter("portion IS NULL"), words, often, often_n)
-    by = discounts({r: n or 0 for r, n in enumerate(weights.agg(*map(F.sum, TALLIES)).first(), 1)})
-    mass = sum((F.col(name) * r * d for r, (name, d) in enumerate(zip(TALLIES, [*by, 1.0]), 1)), F.col("more"))
-    total = sum((F.col(name) * r for r, name in enumerate(TALLIES, 1)), F.col("more"))
-    # What its pairs leave goes to the words not seen after it.  Each text already has
-    # the share of every token's count in its sums, so it is taken out here.
-    weights = weights.select("first", F.log10((total + 1 - mass) / (1 - F.col("p"))).alias("weight"))
+        answer, f"portion bigint, docs array<{id_type}>, sums array<double>, texts binary, pairs binary, words binary, first binary, tallies array<bigint>"), "word-pairs")
+
+    tallies = answers.agg(*(F.sum(F.get("tallies", F.lit(r))) for r in range(DISCOUNTED + 2))).first()
+    by = discounts({r: n or 0 for r, n in enumerate(tallies)})
+    weights = _backoff_weights(answers.filter("portion IS NULL"), by, words, often)
     held = weights.filter("first >= 0").toArrow()
     log_weights = np.zeros(len(known))
     log_weights[held["first"].to_numpy()] = held["weight"].to_numpy()
@@ -327,22 +321,23 @@ def score_texts(docs: DataFrame, trained: Column, word_share: float = 2e-6, pair
         F.sum(F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"), F.lit(words.total).cast("bigint").alias("train_tokens"))
 
 
-def _backoff_weights(parts: DataFrame, words: WordModel, often: np.ndarray, often_n: np.ndarray) -> DataFrame:
-    """For each ``first`` word what all parts of the table hold: ``p``, the
-    probability that the words seen after it have alone, how many pairs were
-    counted once, twice and so on, and the sum of the greater counts (``more``)."""
+def _backoff_weights(parts: DataFrame, by: list[float], words: WordModel, often: np.ndarray) -> DataFrame:
+    """``first`` word and ``weight``: log10 of what the discounts of its pairs
+    leave to the words not seen after it, over the probability that these have
+    alone.  It isn't yet divided by the first word's count, as the sums of each
+    text have that division for every token."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in pa.Table.from_batches([batch]).to_batches(max_chunksize=1):
-                row = pa.Table.from_batches([row])
-                first, tallies = _unpacked(row["first"])[0], _unpacked(row["pairs"])[0].reshape(1 + len(TALLIES), -1)
-                yield pa.RecordBatch.from_arrays([pa.array(first), row["sums"].combine_chunks().flatten(), *map(pa.array, tallies)], ["first", "p", "more", *TALLIES])
+            for row in range(len(batch)):
+                one = pa.Table.from_batches([batch.slice(row, 1)])
+                left = (1 - np.array(by)) * np.arange(1, DISCOUNTED + 1) @ _unpacked(one["pairs"])[0].reshape(DISCOUNTED, -1)
+                yield pa.RecordBatch.from_arrays([pa.array(_unpacked(one["first"])[0]), pa.array(one["sums"][0].values), pa.array(left)], ["first", "seen", "freed"])
 
-    schema = ", ".join(["first bigint, p double, more bigint", *(f"{name} bigint" for name in TALLIES)])
     held = parts.sparkSession.createDataFrame(pa.table({
-        "first": often >> 32, "p": words.probability(words.counts[often & 0xFFFFFFFF]), "more": often_n, **{name: np.zeros(len(often), np.int64) for name in TALLIES}}))
-    return stored(parts.mapInArrow(unpack, schema).unionByName(held).groupBy("first").agg(*(F.sum(x).alias(x) for x in ["p", "more", *TALLIES])), "backoff-weights")
+        "first": often >> 32, "seen": words.probability(words.counts[often & 0xFFFFFFFF]), "freed": np.zeros(len(often))}))
+    found = parts.select("pairs", "first", "sums").mapInArrow(unpack, "first bigint, seen double, freed double").unionByName(held)
+    return stored(found.groupBy("first").agg(F.log10((1 + F.sum("freed")) / (1 - F.sum("seen"))).alias("weight")), "backoff-weights")
 
 
 def text_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
