@@ -142,7 +142,7 @@ def _frequent_pairs(texts: DataFrame, words: WordModel, share: float) -> tuple[n
                 both = (own >= 0) & (own < limit) & (before >= 0) & (before < limit)
                 held.append(_pair_keys(before[both], own[both]))
                 size += len(held[-1])
-                if size > 4_000_000:
+                if size > 1_000_000:
                     yield rows()
                     held, size = [], 0
         if held:
@@ -176,7 +176,7 @@ def _lists(first: pa.Array, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, *[len(first)] * rows], pa.int32()), first)
 
 
-def score_texts(docs: DataFrame, trained: Column, word_share: float = 2e-6, pair_share: float = 5e-5, part_tokens: int = 1_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, trained: Column, word_share: float = 2e-6, pair_share: float = 5e-5, part_tokens: int = 750_000) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known`` (tokens in the texts learnt from),
     ``base_score`` (words alone, with half a count added), ``score``, the
     model's log10 probability of the text, and ``train_tokens``.
