@@ -70,6 +70,30 @@ def test_links_connect_what_is_within_each_distance(spark):
         assert len(set(label.values())) == len(set(want))
 
 
+def test_crowded_segments_lose_no_link(spark):
+    rng = random.Random(4)
+    prints = set()
+    for half in (0, 32):  # many share one half of their bits and differ in the other
+        base = rng.getrandbits(64)
+        for _ in range(25):
+            x = base ^ rng.getrandbits(32) << half
+            for _ in range(8):
+                prints.add(x)
+                x ^= (1 << half + rng.randrange(32)) ^ (1 << rng.randrange(64))
+    prints = sorted(prints)
+    signed = [x - 2**64 if x >> 63 else x for x in prints]
+    rows = near_fingerprints(spark.createDataFrame([(x,) for x in signed], "fingerprint long"), 2).collect()
+    label = dict(zip(signed, range(len(signed))))
+    while True:
+        before = dict(label)
+        for r in rows:
+            label[r["a"]] = label[r["b"]] = min(label[r["a"]], label[r["b"]])
+        if label == before:
+            break
+    assert [label[x] for x in signed] == components(prints, 2)
+    assert len(rows) < 65 * len(prints)
+
+
 def test_one_document_of_each_group_stays(documents, spark):
     docs = documents(["a b c d", "a b c d", "x y z", None, ""]).withColumnRenamed("lang", "component_id")
     kept = keep_one_per_group(docs)

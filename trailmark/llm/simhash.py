@@ -16,6 +16,9 @@ from trailmark.llm.components import connected_components
 from trailmark.llm.corpus import read_documents, stored
 
 BITS = 64
+# Each half of a fingerprint has a table; buckets with more entries are split.
+SEGMENTS = 2
+CROWDED = 64
 _LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -55,28 +58,65 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
 
 
+def _signed(bits: int) -> int:
+    return bits - (1 << BITS) if bits >> (BITS - 1) else bits
+
+
+def _flips(bits: int, radius: int) -> list[int]:
+    """Every way to change at most ``radius`` of the lowest ``bits`` bits."""
+    return [sum(1 << bit for bit in chosen) for k in range(radius + 1) for chosen in combinations(range(bits), k)]
+
+
+def _segment_values(prints: DataFrame, radii: list[int]) -> DataFrame:
+    """``fingerprint``, ``segment`` (as a mask) and every ``value`` within its
+    radius of what the fingerprint has there."""
+    width = BITS // SEGMENTS
+    around = [F.struct(F.lit(_signed((1 << width) - 1 << width * i)).alias("segment"), F.lit(_signed(flip << width * i)).alias("flip"))
+              for i, radius in enumerate(radii) for flip in _flips(width, radius)]
+    return prints.select("fingerprint", F.inline(F.array(*around))).select(
+        "fingerprint", "segment", F.col("fingerprint").bitwiseAND(F.col("segment")).bitwiseXOR(F.col("flip")).alias("value"))
+
+
 def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all ``fingerprint`` values (distinct)
     which differ in at most ``max_distance`` bits.
 
-    The small Hamming ball around every fingerprint is enumerated (all values
-    at half the distance or less), each value is looked up in the table of all
-    balls, and matches are checked for their complete distance.  Two
-    fingerprints within the distance always meet in the value halfway between
-    them.  An index by single segments would put all near copies of a text,
-    which share segments, into one bucket and pair them all; here a bucket
-    holds only fingerprints around one value (65 at most for a distance of 2).
-    Each bucket links its members to one of them, so there are never more links
-    than values.
+    Multi-index hashing: the table of each half of the bits holds every
+    fingerprint under its value there.  Two fingerprints within the distance
+    differ in half as many bits at most in one of the halves, so the small
+    Hamming ball around each half is enumerated, each value is looked up in
+    that half's table, and matches are checked for their complete distance.
+
+    Near copies of one text can share a half by the thousand.  Where more than
+    ``CROWDED`` do, the bucket isn't paired but split by the other half too,
+    see :func:`_links_by_both_halves`.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be from 0 to 4")
-    reach = (max_distance + 1) // 2
-    flips = [0]
-    for k in range(1, reach + 1):
-        flips += [sum(1 << bit for bit in bits) for bits in combinations(range(BITS), k)]
-    signed = [x - (1 << BITS) if x >> (BITS - 1) else x for x in flips]
-    variants = prints.select("fingerprint", F.explode(F.array(*map(F.lit, signed)).cast("array<bigint>")).alias("flip"))
+    radii = [max_distance // 2] + [(max_distance - 1) // 2] * (max_distance > 0)
+    bucket = ["segment", "value"]
+    table = _segment_values(prints, [0] * len(radii))
+    crowded = table.groupBy(bucket).count().filter(F.col("count") > CROWDED).select(bucket)
+    # A crowded bucket answers with a single null.
+    answers = table.join(crowded, bucket, "left_anti").select(*bucket, F.col("fingerprint").alias("b")).unionByName(
+        crowded.withColumn("b", F.lit(None).cast("bigint")))
+    matches = _segment_values(prints, radii).withColumnRenamed("fingerprint", "a").join(answers, bucket)
+    near = (F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+    found = stored(matches.filter(F.col("b").isNull() | near).select("a", "b").distinct(), "near-fingerprints")
+    return found.filter("b is not null").unionByName(
+        _links_by_both_halves(found.filter("b is null").select(F.col("a").alias("fingerprint")), max_distance))
+
+
+def _links_by_both_halves(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links as in :func:`near_fingerprints`, for fingerprints in crowded buckets.
+
+    Every fingerprint enumerates all values at half the distance or less, over
+    both halves.  Two within the distance meet in the value between them, where
+    only few can (65 for a distance of 2), however many near copies there are.
+    All that meet are linked to one of them, so links never outnumber values.
+    """
+    flips = [_signed(flip) for flip in _flips(BITS, (max_distance + 1) // 2)]
+    variants = prints.select("fingerprint", F.explode(F.array(*map(F.lit, flips)).cast("array<bigint>")).alias("flip"))
     variants = variants.select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"),
         F.when(F.bit_count("flip") <= max_distance // 2, F.col("fingerprint")).alias("centre"))
