@@ -64,3 +64,14 @@ def test_odd_texts_and_missing_labels(documents, spark):
         model = fit_toxicity(docs, spark.createDataFrame(rows, "doc_id long, toxic int"))
         assert [round(r["score"]) for r in score_toxicity(docs, model).collect()] == [score] * 4
     assert score_toxicity(docs.limit(0), model).collect() == []
+
+
+def test_frequent_words_have_scores_of_their_own(documents, spark):
+    rng = random.Random(9)
+    # An insult made up for the test, and a harmless word that begins alike.
+    texts = [" ".join(rng.choices(CALM, k=30) + ["zonkhead" if i % 2 else "zonkers"]) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    model = fit_toxicity(documents(texts), labels, known_docs=50)
+    assert model.words["zonkhead"] > 1 and model.words["zonkers"] < -1
+    assert model.rate_text("a zonkhead")["score"] > 0.5 > model.rate_text("a zonkers")["score"]
+    assert len(model.segments("漢字 and more")[1]) == 0 and model.segments("漢字 and more")[0] == 4

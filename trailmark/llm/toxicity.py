@@ -17,9 +17,12 @@ from pyspark.sql import types as T
 from trailmark.llm.corpus import fold_of, read_documents, stored
 from trailmark.sources.tables import table_path
 
-# Words count by their first four letters: inflected forms share them, and there
-# are few enough that each is seen often.
-STEM = re.compile(r"([^\W\d_]{1,4})[^\W\d_]*")
+# Thai to Khmer, kana and Han characters stand for words of their own, as these
+# scripts put no spaces between words.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+WORD = re.compile(rf"[^\W\d_{UNSPACED}]+|[{UNSPACED}]")
+# A word that is too rare for a score of its own has that of its stem, its first letters.
+STEM_LETTERS = 4
 # A segment is reported if a clean text would have 0.05 of its like.
 SIGNIFICANT = math.log(20)
 RESULT = T.StructType([
@@ -37,7 +40,7 @@ def lowered(text: str) -> str:
 def maximal_segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first position, last position, score).
 
-    ``hits`` are the positions with a positive score, in order; every other
+    ``hits`` are the positions with a score of their own, in order; every other
     position costs ``gap``.  A linear scan keeps candidate segments with the
     running totals at their ends and merges a new one into the latest
     candidate that starts lower and ends lower.  Each candidate knows the nearest
@@ -48,6 +51,8 @@ def maximal_segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[in
     for position, score in hits:
         total -= gap * (position - end - 1)
         low, total, end, first = total, total + score, position, position
+        if score <= 0:
+            continue
         lower = len(segments) - 1
         while True:
             while lower >= 0 and segments[lower][0] >= low:
@@ -63,10 +68,12 @@ def maximal_segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[in
 
 @dataclass
 class ToxicityModel:
-    """Scores of word stems, the extreme-value law of clean texts' best segments, and
-    the calibration from its significance to a probability."""
+    """Scores of words and of stems (for all other words), the extreme-value law of
+    clean texts' best segments, and the calibration from its significance to a
+    probability."""
 
-    scores: dict[str, float]
+    words: dict[str, float]
+    stems: dict[str, float]
     gap: float
     decay: float = 1.0
     rate: float = 1.0
@@ -74,8 +81,9 @@ class ToxicityModel:
 
     def segments(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """Number of words, and the maximal segments in word positions."""
-        values = list(map(self.scores.get, STEM.findall(lowered(text))))
-        return len(values), maximal_segments([(i, x) for i, x in enumerate(values) if x], self.gap)
+        own, stems = self.words, self.stems
+        values = [own[w] if w in own else stems.get(w[:STEM_LETTERS]) for w in WORD.findall(lowered(text))]
+        return len(values), maximal_segments([(i, x) for i, x in enumerate(values) if x is not None], self.gap)
 
     def evidence(self, n_words: int, best: float, total: float) -> np.ndarray:
         """Inputs of the calibration: intercept, any segment, the significance
@@ -97,7 +105,7 @@ class ToxicityModel:
         toxic = [(a, b, s) for a, b, s in found if self.significance(n, s) > SIGNIFICANT]
         if not toxic:
             return {"score": score, "passages": []}
-        spans = [m.span() for m in STEM.finditer(lowered(text))]
+        spans = [m.span() for m in WORD.finditer(lowered(text))]
         return {"score": score, "passages": [{"start": spans[a][0], "end": spans[b][1], "log_odds": s} for a, b, s in toxic]}
 
 
@@ -125,16 +133,18 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
     return beta.tolist()
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000, max_stems: int = 50_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000, known_docs: int = 300,
                  prior: float = 10.0, certainty: float = 1.64, gap: float = 0.1) -> ToxicityModel:
     """Learn the model from labelled documents (``labels``: ``doc_id``, ``toxic`` 0 or 1).
 
     At most ``sample_docs`` labelled documents are used, half of them toxic
     where there are as many, chosen by a hash of the id.  Three fifths of them
-    give the log-odds: how much more often a word's stem occurs in toxic
-    documents than in clean ones, with a Dirichlet prior of ``prior``
-    documents' worth of the common frequencies, less ``certainty`` standard
-    errors.  The ``max_stems`` highest positive ones are kept.  The others
+    give the log-odds: how much more often a word occurs in toxic documents
+    than in clean ones, with a Dirichlet prior of ``prior`` documents' worth of
+    the common frequencies, and ``certainty`` standard errors nearer to zero.
+    Words of clean texts cost that much more than ``gap``, which every word
+    without a positive score costs.  A word in fewer than ``known_docs`` of the
+    documents takes the score of its stem, if that is positive.  The others
     give the calibration, so that it isn't fitted to words learnt from the
     same text.  Without both kinds of label the score is the share of toxic
     labels for every text.
@@ -142,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000,
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1) and doc_id is not null")
     total = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(total) < 2:
-        return ToxicityModel({}, gap, coefficients=[30.0 if 1 in total else -30.0, 0.0, 0.0, 0.0])
+        return ToxicityModel({}, {}, gap, coefficients=[30.0 if 1 in total else -30.0, 0.0, 0.0, 0.0])
     order = F.xxhash64("doc_id", F.lit("toxicity sample"))
     picked = None
     for kind in (0, 1):
@@ -151,25 +161,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000,
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     sample = stored(texts.select("text", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) < 3).alias("counts")), "toxicity-sample")
 
-    def count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                found[toxic].update(set(STEM.findall(lowered(text.as_py() or ""))))
-        names = list(found[0] | found[1])
-        yield pa.RecordBatch.from_pydict({"stem": pa.array(names, pa.string()), "clean": pa.array([found[0][x] for x in names], pa.int64()),
-                                          "toxic": pa.array([found[1][x] for x in names], pa.int64())})
-
-    counts = stored(sample.filter("counts").select("text", "toxic").mapInArrow(count_stems, "stem string, clean bigint, toxic bigint")
-                    .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "toxicity-stems")
-    n_clean, n_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
-    n_clean, n_toxic = n_clean or 0, n_toxic or 0
-    share = prior * (F.col("clean") + F.col("toxic")) / F.lit(max(n_clean + n_toxic, 1)) + 0.1
-    odds = lambda n, of: F.log((F.col(n) + share) / (F.lit(of + prior) - F.col(n)))
-    error = F.sqrt(1 / (F.col("toxic") + share) + 1 / (F.col("clean") + share))
-    scored = counts.select("stem", (odds("toxic", n_toxic) - odds("clean", n_clean) - certainty * error).alias("score"))
-    top = scored.filter("score > 0").orderBy(F.desc("score"), "stem").limit(max_stems).collect()
-    model = ToxicityModel({r["stem"]: r["score"] for r in top}, gap)
+                words = set(WORD.findall(lowered(text.as_py() or "")))
+                found[toxic].update((w, False) for w in words)
+                found[toxic].update((w, True) for w in {w[:STEM_LETTERS] for w in words})
+        keys = list(found[0] | found[1])
+        yield pa.RecordBatch.from_pydict({
+            "word": pa.array([w for w, _ in keys], pa.string()), "is_stem": pa.array([x for _, x in keys], pa.bool_()),
+            "clean": pa.array([found[0][x] for x in keys], pa.int64()), "toxic": pa.array([found[1][x] for x in keys], pa.int64())})
+
+    counts = stored(sample.filter("counts").select("text", "toxic").mapInArrow(count_words, "word string, is_stem boolean, clean bigint, toxic bigint")
+                    .groupBy("word", "is_stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "toxicity-words")
+    totals = counts.groupBy("is_stem").agg(F.sum("clean").alias("all_clean"), F.sum("toxic").alias("all_toxic"))
+    share = prior * (F.col("clean") + F.col("toxic")) / (F.col("all_clean") + F.col("all_toxic")) + 0.1
+    odds = lambda n: F.log((F.col(n) + share) / (F.col(f"all_{n}") + prior - F.col(n)))
+    error = certainty * F.sqrt(1 / (F.col("toxic") + share) + 1 / (F.col("clean") + share))
+    more = odds("toxic") - odds("clean")
+    score = F.when(more > error, more - error).otherwise(F.least(more + error, F.lit(0.0)) - gap)
+    scored = counts.join(F.broadcast(totals), "is_stem").select("word", "is_stem", score.alias("score"), (F.col("clean") + F.col("toxic")).alias("docs"))
+    kept = scored.filter(F.when(F.col("is_stem"), F.col("score") > 0).otherwise(F.col("docs") >= known_docs)).collect()
+    model = ToxicityModel({r["word"]: r["score"] for r in kept if not r["is_stem"]}, {r["word"]: r["score"] for r in kept if r["is_stem"]}, gap)
 
     def best_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +200,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000,
     table = np.array([tuple(r) for r in rows], dtype=float).reshape(-1, 4)
     y = table[:, 3]
     if len(set(y)) < 2:
-        return ToxicityModel({}, gap, coefficients=[math.log(total[1] / total[0]), 0.0, 0.0, 0.0])
+        return ToxicityModel({}, {}, gap, coefficients=[math.log(total[1] / total[0]), 0.0, 0.0, 0.0])
     clean = table[y == 0]
     model.decay, model.rate = _fit_extremes(np.maximum(clean[:, 0], 1), clean[:, 1])
     x = np.array([model.evidence(int(n), best, s) for n, best, s, _ in table])
