@@ -46,6 +46,7 @@ REPORTS = {
     "stage_distribution": crm.stage_distribution_query,
     "segment_distribution": crm.segment_distribution_query,
     "funnel_stage_times": crm.funnel_stage_times_query,
+    "funnel_history": crm.funnel_history_query,
     "campaign_cost_per_lead": traffic.campaign_cost_per_lead_query,
     "visits_from_page_hits": traffic.visits_from_page_hits_query,
     "data_driven_attribution": journeys.data_driven_attribution_query,
