@@ -85,7 +85,8 @@ class ReportWindow:
 # The reporting period of the packaged datasets ends on 2026-07-01 00:00 UTC.
 REPORT_END_DAY = "2026-07-01"
 DEFAULT_WINDOW = ReportWindow.ending(REPORT_END_DAY)
-# The whole months before it, for reports that show a development.
+# Whole months before it, for reports that compare or show a development.
+MAY = ReportWindow.between("2026-05-01", "2026-05-31")
 HALF_YEAR = ReportWindow.between("2026-01-01", "2026-06-30")
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailmark.config import DEFAULT_SITE, DEFAULT_WINDOW, ReportWindow, SiteConfig
+from trailmark.config import DEFAULT_SITE, DEFAULT_WINDOW, MAY, ReportWindow, SiteConfig
 from trailmark.functions.text import round_half_up
 from trailmark.plans import common, crm, traffic
 from trailmark.sources.tables import new_run_dir, workspace
@@ -224,6 +224,40 @@ def _crm_section(counts: DataFrame) -> DataFrame:
     return crm_row.select(F.to_json(F.struct(*crm_row.columns), {"ignoreNullFields": "false"}).alias("crm"))
 
 
+def headline(spark: SparkSession, data_dir: str, facts: ReportFacts, window: ReportWindow) -> DataFrame:
+    """:func:`overview_kpis` of one of the windows of ``facts``."""
+    counts = facts.crm_counts
+    if counts is None:
+        leads = common.no_crm_leads(spark)
+        totals, deals, by_origin = crm.crm_totals(leads), crm.crm_deal_value(leads), leads.select(F.col("origin").alias("k"), F.lit(0).alias("n"))
+    else:
+        counts = counts.filter(F.col("window") == facts.windows.index(window))
+        # One row at most; none if the window has no lead.
+        sums = lambda **names: counts.filter("segment = 'all'").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in names.items()))
+        totals, deals = sums(total="n", qualified="qualified", sales="sales"), sums(pending_revenue="pending", won_revenue="won")
+        by_origin = counts.filter("segment = 'origin'")
+    spend = common.spend_in_window(common.table(spark, data_dir, "ad_spend"), window)
+    return overview_kpis(spend_by_platform(spend), traffic.web_traffic_counts(facts.leads, facts.sessions, window), totals, by_origin, deals)
+
+
+def with_previous(window: ReportWindow) -> list[ReportWindow]:
+    """``window`` as whole days up to its last one, and as many days before it."""
+    last = window.end_date
+    first = last - timedelta(days=window.days - 1) if window.start is None else window.start_date
+    eve = first - timedelta(days=1)
+    return [ReportWindow.between(a.isoformat(), b.isoformat()) for a, b in ((first, last), (eve - (last - first), eve))]
+
+
+def period_comparison(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Each column of two one-row frames as a row: both values and the relative
+    change, NULL where the previous value is 0."""
+    both = common.with_scalars(current.select(F.struct("*").alias("now")), previous.select(F.struct("*").alias("then")))
+    figures = both.select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("kpi"), F.col(f"now.{name}").cast("double").alias("current"), F.col(f"then.{name}").cast("double").alias("previous"))
+        for name in current.columns))))
+    return figures.withColumn("change", F.when(F.col("previous") != 0, F.col("current") / F.col("previous") - 1))
+
+
 def write_report_document(doc: DataFrame, path: str) -> None:
     """Write the one-row document as a single JSON file (``crm``/``ads`` nested)."""
     row_json = doc.select(F.to_json(F.struct(
@@ -290,6 +324,13 @@ def overview_kpis_query(spark: SparkSession, data_dir: str, window: ReportWindow
                          crm.leads_by_origin(attributed), crm.crm_deal_value(leads))
 
 
+def period_comparison_query(spark: SparkSession, data_dir: str, window: ReportWindow = MAY) -> DataFrame:
+    """Every headline figure of the window beside that of the equally long range before it."""
+    windows = with_previous(window)
+    facts = ReportFacts.of(spark, data_dir, windows).checkpoint()
+    return period_comparison(*(headline(spark, data_dir, facts, w) for w in windows))
+
+
 def daily_performance_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """Daily investment aligned with daily CRM leads, with cost per lead per day."""
     return daily_performance(spend_daily(_spend(spark, data_dir, window)),

@@ -46,6 +46,8 @@ REPORTS = {
     "stage_distribution": crm.stage_distribution_query,
     "segment_distribution": crm.segment_distribution_query,
     "funnel_stage_times": crm.funnel_stage_times_query,
+    "lead_reconciliation": traffic.lead_reconciliation_query,
+    "period_comparison": ads.period_comparison_query,
     "funnel_history": crm.funnel_history_query,
     "campaign_cost_per_lead": traffic.campaign_cost_per_lead_query,
     "visits_from_page_hits": traffic.visits_from_page_hits_query,

@@ -308,8 +308,8 @@ def funnel_stage_times(leads: DataFrame, changes: DataFrame) -> DataFrame:
         F.avg("days").alias("mean_days"), F.median("days").alias("median_days"))
 
 
-def funnel_history(leads: DataFrame, changes: DataFrame, period: ReportWindow) -> DataFrame:
-    """How many leads stood in each stage at the end of every day of ``period``,
+def funnel_history(leads: DataFrame, changes: DataFrame, window: ReportWindow) -> DataFrame:
+    """How many leads stood in each stage at the end of every day of ``window``,
     and how many entered and left it since the day before.
 
     Deleted leads don't count.  A lead stands in the stage of its last change,
@@ -320,7 +320,7 @@ def funnel_history(leads: DataFrame, changes: DataFrame, period: ReportWindow) -
     steps = changes.filter(present(F.col("stage"))).join(
         leads.filter(F.col("deleted_at").isNull()).select("lead_id"), "lead_id", "left_semi")
     # All earlier changes belong to the day before the first, from which the count starts.
-    eve = F.date_sub(F.lit(period.start_date), 1)
+    eve = F.date_sub(F.lit(window.start_date), 1)
     ends = steps.groupBy("lead_id", F.greatest(common.day_of_millis("changed_at"), eve).alias("day")).agg(
         F.max_by("stage", F.struct("changed_at", "change_id")).alias("stage"))
     moves = ends.withColumn("before", F.lag("stage").over(Window.partitionBy("lead_id").orderBy("day"))).filter(
@@ -329,7 +329,7 @@ def funnel_history(leads: DataFrame, changes: DataFrame, period: ReportWindow) -
         F.struct("stage", F.lit(1).alias("came"), F.lit(0).alias("went")),
         F.struct(F.col("before").alias("stage"), F.lit(0).alias("came"), F.lit(1).alias("went")))))
     daily = flows.groupBy("day", "stage").agg(F.sum("came").alias("entered"), F.sum("went").alias("exited"))
-    days = steps.select("stage").distinct().withColumn("day", F.explode(F.sequence(eve, F.lit(period.end_date))))
+    days = steps.select("stage").distinct().withColumn("day", F.explode(F.sequence(eve, F.lit(window.end_date))))
     filled = days.join(daily, ["day", "stage"], "left").fillna(0, ["entered", "exited"])
     standing = F.sum(F.col("entered") - F.col("exited")).over(Window.partitionBy("stage").orderBy("day"))
     return filled.select("day", "stage", standing.alias("n"), "entered", "exited").filter(F.col("day") > eve)
@@ -356,9 +356,9 @@ def funnel_stage_times_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_stage_times(common.table(spark, data_dir, "crm_leads"), common.table(spark, data_dir, "crm_stage_changes"))
 
 
-def funnel_history_query(spark: SparkSession, data_dir: str, period: ReportWindow = HALF_YEAR) -> DataFrame:
-    """CRM leads standing in each funnel stage at the end of every day of ``period``."""
-    return funnel_history(common.table(spark, data_dir, "crm_leads"), common.table(spark, data_dir, "crm_stage_changes"), period)
+def funnel_history_query(spark: SparkSession, data_dir: str, window: ReportWindow = HALF_YEAR) -> DataFrame:
+    """CRM leads standing in each funnel stage at the end of every day of the window."""
+    return funnel_history(common.table(spark, data_dir, "crm_leads"), common.table(spark, data_dir, "crm_stage_changes"), window)
 
 
 def crm_deal_value_query(spark: SparkSession, data_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:

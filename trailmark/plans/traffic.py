@@ -251,6 +251,32 @@ def campaign_cost_per_lead_query(spark: SparkSession, data_dir: str, window: Rep
     return campaign_cost_per_lead(spend, common.table(spark, data_dir, "campaign_tags"), web, crm, sessions)
 
 
+def lead_reconciliation(web_leads: DataFrame, crm_leads: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Web leads and CRM leads of every visitor that has either.
+
+    Leads without a visitor id share one row.  Deleted CRM leads count, as they
+    did arrive.  Both kinds are counted in one pass, before any join, so a
+    visitor with very many leads is one row by then."""
+    none = F.lit(None).cast("bigint")
+    web = web_leads.select(F.coalesce("session_id", F.lit("")).alias("visitor"), F.col("timestamp").alias("web_at"), none.alias("crm_at"), F.lit(1).alias("web"))
+    crm = crm_leads.select(F.coalesce("web_ref", F.lit("")).alias("visitor"), none.alias("web_at"), F.expr("first_seen_at div 1000").alias("crm_at"), F.lit(0).alias("web"))
+    counts = web.unionByName(crm).groupBy("visitor").agg(
+        F.sum("web").alias("web_leads"), F.sum(1 - F.col("web")).alias("crm_leads"),
+        F.min("web_at").alias("first_web_lead"), F.min("crm_at").alias("first_crm_lead"))
+    ids = sessions.select(F.col("session_id").alias("visitor")).distinct().withColumn("known", F.lit(True))
+    status = (F.when(F.col("visitor") == "", "no id").when(F.col("crm_leads") == 0, "missing in crm")
+              .when(F.col("web_leads") == 0, "missing on web").otherwise("matched"))
+    return counts.join(ids, "visitor", "left").select(
+        "visitor", "web_leads", "crm_leads", "first_web_lead", "first_crm_lead", F.coalesce("known", F.lit(False)).alias("known"), status.alias("status"))
+
+
+def lead_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors whose lead never reached the CRM, and CRM leads without a logged conversion, over all time."""
+    events = common.light_event_log(spark, data_dir).filter((F.col("event_name") == LEAD_EVENT) & (F.col("is_bot") == 0))
+    kept = common.stored_sessions(spark, data_dir)
+    return lead_reconciliation(events, common.table(spark, data_dir, "crm_leads"), common.tracked_hit_rows(spark, data_dir) if kept is None else kept)
+
+
 VISIT_GAP_MS = 1_800_000
 
 
