@@ -14,6 +14,7 @@ from trailmark.__main__ import main, report_window
 from trailmark.compare import diff
 from trailmark.config import ReportWindow
 from trailmark.plans import common, crm, health, traffic
+from trailmark.plans.ads import with_previous
 from trailmark.sources.tables import folder_names, numbered_parts
 from trailmark.streaming.jobs import EVENTS_FOLDER
 
@@ -83,3 +84,11 @@ def test_reports_read_only_new_hits_where_sessions_are_kept(spark, sf001):
             spark.conf.unset(common.SESSIONS_FOLDER)
         assert not any(diff(a, b) for a, b in zip(got, want))
     assert numbered_parts(spark, f"{kept}/sessions", "batch") == [0, 1]
+
+
+def test_previous_range_is_as_long_and_ends_the_day_before():
+    dates = lambda window: [(w.start_date.isoformat(), w.end_date.isoformat()) for w in with_previous(window)]
+    assert dates(ReportWindow.between("2026-05-01", "2026-05-31")) == [("2026-05-01", "2026-05-31"), ("2026-03-31", "2026-04-30")]
+    assert dates(ReportWindow.between("2026-03-01", "2026-03-01")) == [("2026-03-01", "2026-03-01"), ("2026-02-28", "2026-02-28")]
+    # Days back from now are whole days, today included.
+    assert dates(ReportWindow.ending("2026-07-01", 30)) == [("2026-06-02", "2026-07-01"), ("2026-05-03", "2026-06-01")]
