@@ -2,6 +2,8 @@ import random
 
 import xxhash
 
+from trailmark.llm import components as component_steps
+from trailmark.llm import simhash
 from trailmark.llm.simhash import fingerprint, keep_one_per_group, near_duplicate_groups, near_fingerprints
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -100,3 +102,18 @@ def test_one_document_of_each_group_stays(documents, spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
     assert keep_one_per_group(docs.limit(0)).collect() == []
+
+
+def test_grouping_collects_no_table_on_the_driver(documents, monkeypatch):
+    plans = []
+
+    def noted(df, label, store=simhash.stored):
+        kept = store(df, label)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(simhash, "stored", noted)
+    monkeypatch.setattr(component_steps, "stored", noted)
+    noted(near_duplicate_groups(documents(["one two three four", "one two three four", "five"])), "groups")
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)

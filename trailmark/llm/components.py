@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours to its smallest one, then its smaller neighbours too.  Paths
     halve in each round and the number of links never grows.  Both steps take
     a minimum per node (summed up before the shuffle) and join it back, which
-    adaptive execution can split for a node with very many links.  Each
+    adaptive execution can split for a node with very many links.  The joins
+    are merge joins, so no table of nodes has to fit on the driver.  Each
     round's links are written to the shared folder.
     """
     links = links.filter("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
@@ -37,13 +38,13 @@ def _hand_over(links: DataFrame) -> DataFrame:
         F.struct(F.col("hi").alias("node"), F.col("lo").alias("least")),
         F.struct(F.col("lo").alias("node"), F.col("lo").alias("least")))).alias("x")
     ).select("x.*").groupBy("node").agg(F.min("least").alias("least"))
-    return links.join(least, links["lo"] == least["node"]).select("hi", F.col("least").alias("lo"))
+    return links.join(least.hint("merge"), links["lo"] == least["node"]).select("hi", F.col("least").alias("lo"))
 
 
 def _pull_down(links: DataFrame) -> DataFrame:
     """Every node links its smaller neighbours and itself to the least of them."""
     least = links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("least"))
-    pairs = links.join(least, links["hi"] == least["node"]).select(F.explode(F.array(
+    pairs = links.join(least.hint("merge"), links["hi"] == least["node"]).select(F.explode(F.array(
         F.struct("hi", F.col("least").alias("lo")),
         F.struct(F.col("lo").alias("hi"), F.col("least").alias("lo")))).alias("x")).select("x.*")
     return pairs.filter("hi <> lo")

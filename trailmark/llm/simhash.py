@@ -90,6 +90,10 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     Near copies of one text can share a half by the thousand.  Where more than
     ``CROWDED`` do, the bucket isn't paired but split by the other half too,
     see :func:`_links_by_both_halves`.
+
+    The joins are merge joins: Spark takes a table of many values for as small
+    as the fingerprints they come from, and would collect it on the driver to
+    broadcast it.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be from 0 to 4")
@@ -98,9 +102,9 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     table = _segment_values(prints, [0] * len(radii))
     crowded = table.groupBy(bucket).count().filter(F.col("count") > CROWDED).select(bucket)
     # A crowded bucket answers with a single null.
-    answers = table.join(crowded, bucket, "left_anti").select(*bucket, F.col("fingerprint").alias("b")).unionByName(
+    answers = table.join(crowded.hint("merge"), bucket, "left_anti").select(*bucket, F.col("fingerprint").alias("b")).unionByName(
         crowded.withColumn("b", F.lit(None).cast("bigint")))
-    matches = _segment_values(prints, radii).withColumnRenamed("fingerprint", "a").join(answers, bucket)
+    matches = _segment_values(prints, radii).withColumnRenamed("fingerprint", "a").join(answers.hint("merge"), bucket)
     near = (F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     found = stored(matches.filter(F.col("b").isNull() | near).select("a", "b").distinct(), "near-fingerprints")
     return found.filter("b is not null").unionByName(
@@ -143,11 +147,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(near_fingerprints(distinct, max_distance))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+    rooted = distinct.join(roots.hint("merge"), distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(groups.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
