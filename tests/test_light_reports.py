@@ -41,3 +41,13 @@ def test_feeds_are_pages_of_the_log(spark, sf001, log):
     leads = newest.filter((F.col("event_name") == "Lead") & (F.col("is_bot") == 0) & (F.col("timestamp") >= DEFAULT_WINDOW.start_s))
     n = len(health.LEAD_FEED_EVENT_COLUMNS)
     assert [r[:n] for r in rows(health.lead_feed_query(spark, sf001))] == rows(leads.limit(100).select(*health.LEAD_FEED_EVENT_COLUMNS))
+
+
+def test_match_keys_need_no_scan_of_click_ids(spark, sf001):
+    plan = conversions.contact_match_keys_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+
+
+def test_conversions_keep_only_the_ids_of_hits(spark, sf001):
+    plan = health.recovery_stats_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "fbclid" in plan and "landing_url" not in plan
