@@ -51,3 +51,10 @@ def test_match_keys_need_no_scan_of_click_ids(spark, sf001):
 def test_conversions_keep_only_the_ids_of_hits(spark, sf001):
     plan = health.recovery_stats_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "fbclid" in plan and "landing_url" not in plan
+
+
+def test_resend_table_stores_no_request_bodies(spark, sf001, monkeypatch):
+    seen, undelivered = [], C.undelivered_events
+    monkeypatch.setattr(C, "undelivered_events", lambda enriched, receipts: seen.extend(enriched.columns) or undelivered(enriched, receipts))
+    assert conversions.undelivered_conversions_query(spark, sf001).count()
+    assert "request_id" in seen and not {"body", "cookie", "pairs"} & set(seen)
