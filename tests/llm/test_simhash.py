@@ -117,3 +117,11 @@ def test_grouping_collects_no_table_on_the_driver(documents, monkeypatch):
     noted(near_duplicate_groups(documents(["one two three four", "one two three four", "five"])), "groups")
     assert any("SortMergeJoin" in plan for plan in plans)
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_dropped_documents_are_not_collected_on_the_driver(documents):
+    kept = keep_one_per_group(documents(["one two three four", "one two three four", "five"]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
+    assert "Broadcast" not in plan
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]

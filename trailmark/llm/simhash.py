@@ -160,10 +160,14 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: in
 
     Rows that repeat a ``doc_id`` are one document and stay or go together;
     rows without a ``doc_id`` stay.
+
+    The list of dropped documents grows with the corpus, so it is shuffled to
+    them instead of being broadcast by the driver.  It is hashed in each task,
+    which saves sorting the texts.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     dropped = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    return docs.join(dropped.hint("shuffle_hash"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def simhash_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
