@@ -28,6 +28,12 @@ def rows_of(df):
     return [tuple(r) for r in df.collect()]
 
 
+def test_sessions_of_requests_are_read_without_their_headers_and_bodies(spark, small):
+    sessions = C.request_session_ids(common.parsed_requests(spark, small)).select("request_id", "session_id")
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<request_id:bigint,session_id:string>" in plan
+
+
 def test_asof_enrichment_matches_brute_force(spark, small):
     hit_rows = H.tracked_hits(common.table(spark, small, "page_hits")).dropDuplicates(["hit_id"])
     hits = hit_rows.select("session_id", "ts_ms", "hit_id", "fbp", "external_id", "fbc", "fbclid").toPandas()

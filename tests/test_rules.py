@@ -26,6 +26,14 @@ def test_cookie_header_rules(spark):
     assert rows[2][4] == 0 and rows[2][0] is None
 
 
+def test_any_whitespace_in_a_cookie_header_is_trimmed(spark):
+    headers = ["a=1; b=2;c=3", "a=1;  b=2; c=3 ", "a =1;\tb=2;\u00a0c=3", "\ufeffa=1; b\u3000=2; c=3\n", "; a=1;b=2; ;c=3;"]
+    got = one_col(spark, headers, lambda h: F.to_json(cookie_pairs(h)))
+    assert got == ['[{"name":"a","value":"1"},{"name":"b","value":"2"},{"name":"c","value":"3"}]'] * len(headers)
+    inner = one_col(spark, ["a= 1; b=x; =2", "a=; 1"], lambda h: F.to_json(cookie_pairs(h)))
+    assert inner == ['[{"name":"a","value":" 1"},{"name":"b","value":"x"}]', '[{"name":"a","value":""},{"name":"1","value":""}]']
+
+
 def test_bot_rules_in_order(spark):
     uas = [None, "", "curl/8", "curl/8.5.0", "Mozilla/5.0 (compatible; Googlebot/2.1)", "WhatsApp/2.23.20 A",
            "Mozilla/5.0 HeadlessChrome/120", "python-requests/2.31", "Mozilla/5.0 (Windows NT 10.0) Chrome/131.0"]
