@@ -34,6 +34,15 @@ def test_sessions_of_requests_are_read_without_their_headers_and_bodies(spark, s
     assert "ReadSchema: struct<request_id:bigint,session_id:string>" in plan
 
 
+def test_hits_of_a_visitor_are_folded_before_they_are_shuffled(spark, small):
+    parsed = common.parsed_requests(spark, small).filter("event_name = 'Lead'")
+    events = common.enriched_conversions(spark, small, parsed=parsed, click_ids=False).select("request_id", "session_fbp")
+    plan = events._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "ts_ms" in line)
+    above = [line for line in plan[:scan] if "Exchange" in line or "partial_min" in line]
+    assert "partial_min" in above[-1]
+
+
 def test_asof_enrichment_matches_brute_force(spark, small):
     hit_rows = H.tracked_hits(common.table(spark, small, "page_hits")).dropDuplicates(["hit_id"])
     hits = hit_rows.select("session_id", "ts_ms", "hit_id", "fbp", "external_id", "fbc", "fbclid").toPandas()
