@@ -43,6 +43,18 @@ def test_hits_of_a_visitor_are_folded_before_they_are_shuffled(spark, small):
     assert "partial_min" in above[-1]
 
 
+def test_hits_behind_the_channel_drift_are_stored_without_a_shuffle(spark, small, monkeypatch):
+    plans, kept = [], common.kept
+
+    def spy(rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return kept(rows, label)
+
+    monkeypatch.setattr(common, "kept", spy)
+    assert traffic.lead_channel_drift_query(spark, small).count()
+    assert len(plans) == 1 and "page_hits" in plans[0] and "Exchange" not in plans[0]
+
+
 def test_asof_enrichment_matches_brute_force(spark, small):
     hit_rows = H.tracked_hits(common.table(spark, small, "page_hits")).dropDuplicates(["hit_id"])
     hits = hit_rows.select("session_id", "ts_ms", "hit_id", "fbp", "external_id", "fbc", "fbclid").toPandas()

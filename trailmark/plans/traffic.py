@@ -16,7 +16,7 @@ from trailmark.operators import sessions as S
 from trailmark.operators.identity import identity_clusters
 from trailmark.operators.joins import left_join_present
 from trailmark.plans import common
-from trailmark.sources.tables import new_run_dir, path_exists, replace_partitions, workspace
+from trailmark.sources.tables import new_run_dir, path_exists, replace_partitions
 
 LEAD_EVENT = "Lead"
 NO_CHANNEL = "(none)"
@@ -407,11 +407,10 @@ def lead_channel_drift_query(spark: SparkSession, data_dir: str, site: SiteConfi
     """Each human Lead's channel at arrival versus its session's channel now."""
     events = common.light_event_log(spark, data_dir, site).filter(
         (F.col("event_name") == LEAD_EVENT) & (F.col("is_bot") == 0) & present(F.col("session_id")))
-    # Stored in between, so that the fold starts from parts of equal size, not from one task for each visitor.
-    workspace(spark)
-    rows = common.tracked_hit_rows(spark, data_dir, site, events.select("session_id")).checkpoint()
+    # The hits of all visitors are stored: picking those with leads first would bring all hits of a visitor to one task.
+    rows = common.kept(common.tracked_hit_rows(spark, data_dir, site), "hits")
     states = S.fold_sessions(rows)
-    at = S.session_at_arrival(rows, states, events.select(F.col("id").alias("request_id"), "session_id", "received_ms"),
+    at = S.session_at_arrival(rows, S.first_hits(rows), events.select(F.col("id").alias("request_id"), "session_id", "received_ms"),
                               DRIFT_COLUMNS)
     then = S.channel(*(F.col(c) for c in DRIFT_COLUMNS)).alias("channel_then")
     now = S.session_channel(S.finalize_sessions(states)).withColumnRenamed("channel", "channel_now_raw")
