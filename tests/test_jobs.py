@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from trailmark import schemas
 from trailmark.compare import diff
 from trailmark.operators import conversions as C
 from trailmark.operators import hits as H
@@ -55,6 +56,25 @@ def test_hits_behind_the_channel_drift_are_stored_without_a_shuffle(spark, small
     assert len(plans) == 1 and "page_hits" in plans[0] and "Exchange" not in plans[0]
 
 
+def test_requests_are_decoded_once_for_the_channel_drift(spark, small):
+    plan = traffic.lead_channel_drift_query(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "tracker_requests" not in plan and "from_json" not in plan
+
+
+def test_channel_drift_of_odd_requests_and_hits(spark):
+    # Made-up visitors: v1 clicks an ad after the lead, v2 has no hit, and two requests have no visitor or no body.
+    data = tempfile.mkdtemp(prefix="drift-")
+    hits = [(1, 1_000, "https://www.x.test/?utm_source=news", "_vsid=v1"), (2, 9_000, "https://www.x.test/?gclid=g", "_vsid=v1"), (2, 9_000, "https://www.x.test/?gclid=g", "_vsid=v1")]
+    body = '{"event_name": "Lead", "event_id": "e", "event_time": 5}'
+    requests = [(1, 5_000, "_vsid=v1", body), (2, 5_000, "_vsid=v2", body), (3, 500, "_vsid=v1", body), (4, 5_000, None, body), (5, 5_000, "_vsid=v1", None)]
+    for name, rows, columns in (("page_hits", hits, ("hit_id", "ts_ms", "url", "cookie")), ("tracker_requests", requests, ("request_id", "received_ms", "cookie", "body"))):
+        kinds = {f.name: f.dataType.simpleString() for f in schemas.TABLES[name].fields}
+        df = spark.createDataFrame(rows, ", ".join(f"{c} {kinds[c]}" for c in columns))
+        df.withColumns({c: F.lit("Mozilla/5.0 Firefox/130.0" if c == "user_agent" else None).cast(kinds[c]) for c in kinds if c not in columns}).write.parquet(table_path(data, name))
+    assert sorted(rows_of(traffic.lead_channel_drift_query(spark, data))) == [
+        (1, "v1", "organico", "google", True), (2, "v2", "(none)", "(none)", False), (3, "v1", "(none)", "google", True)]
+
+
 def test_asof_enrichment_matches_brute_force(spark, small):
     hit_rows = H.tracked_hits(common.table(spark, small, "page_hits")).dropDuplicates(["hit_id"])
     hits = hit_rows.select("session_id", "ts_ms", "hit_id", "fbp", "external_id", "fbc", "fbclid").toPandas()

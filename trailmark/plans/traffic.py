lead_channel_drift: requests are decoded once

Symptom: The report decoded the JSON body, cookies and user agent of every request five times, once for each step that needs the leads.
Evidence: Five stages scanned all 326,400 requests to find the same 102,455 leads; over 0.09 GB it took 1,084 CPU seconds a GB and read 6,466,880 rows.
Fix: The leads are picked once and checkpointed with the three columns that later steps use. The channel rules and the result are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 770 s, shuffle 1.47 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.90 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5198 -> 2682 s, shuffle 8.80 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 20.77 -> 11.47 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1314 -> 677 s, shuffle 1.35 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.81 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -16,7 +16,7 @@ from trailmark.operators import sessions as S
 from trailmark.operators.identity import identity_clusters
 from trailmark.operators.joins import left_join_present
 from trailmark.plans import common
-from trailmark.sources.tables import new_run_dir, path_exists, replace_partitions
+from trailmark.sources.tables import new_run_dir, path_exists, replace_partitions, workspace
 
 LEAD_EVENT = "Lead"
 NO_CHANNEL = "(none)"
@@ -405,8 +405,11 @@ DRIFT_COLUMNS = ("gclid", "fbclid", "fbc", "utm_source", "utm_medium")
 
 def lead_channel_drift_query(spark: SparkSession, data_dir: str, site: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Each human Lead's channel at arrival versus its session's channel now."""
-    events = common.light_event_log(spark, data_dir, site).filter(
+    leads = common.light_event_log(spark, data_dir, site).filter(
         (F.col("event_name") == LEAD_EVENT) & (F.col("is_bot") == 0) & present(F.col("session_id")))
+    # Several steps read the leads; each would decode all requests anew.
+    workspace(spark)
+    events = leads.select("id", "session_id", "received_ms").checkpoint()
     # The hits of all visitors are stored: picking those with leads first would bring all hits of a visitor to one task.
     rows = common.kept(common.tracked_hit_rows(spark, data_dir, site), "hits")
     states = S.fold_sessions(rows)
