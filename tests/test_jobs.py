@@ -201,6 +201,19 @@ def streamed_sessions(spark, small):
     return f"{out}/sessions"
 
 
+def test_streamed_requests_have_their_cookies_decoded_once(spark, small, streamed_sessions, monkeypatch):
+    plans, history_of = [], jobs.history_of
+
+    def spy(session, table, events):
+        plans.append(events.select("session_id")._jdf.queryExecution().optimizedPlan().toString())
+        return history_of(session, table, events)
+
+    monkeypatch.setattr(jobs, "history_of", spy)
+    out = tempfile.mkdtemp(prefix="cookies-")
+    jobs.conversions_stream(spark, f"{small}/tracker_requests*.parquet", streamed_sessions, out, f"{out}/cp")
+    assert plans and not any("transform(" in plan for plan in plans)
+
+
 def test_conversions_stream_equals_batch(spark, small, streamed_sessions):
     land = tempfile.mkdtemp(prefix="landing-")
     split_table(spark, small, "tracker_requests", "request_id", 3, land)
