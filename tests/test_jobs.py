@@ -95,6 +95,20 @@ def test_asof_enrichment_matches_brute_force(spark, small):
         assert got[r.request_id] == expected, r.request_id
 
 
+def test_asof_values_of_odd_rows_come_from_one_shuffle_of_hits(spark):
+    # Made-up hits and events: repeated and empty ones, without a visitor or a time, and in the hour of a click or long after.
+    hour = 3_600_000
+    hits = [("v1", 5, 1, "a"), ("v1", 5, 1, "a"), ("v1", hour + 5, 2, "b"), ("v1", hour + 9, 3, ""), ("v1", hour + 9, 4, None), (None, 5, 5, "c"), ("", 5, 6, "d"), ("v3", 5, 7, "")]
+    events = [(1, "v1", 4), (2, "v1", 5), (3, "v1", hour + 4), (4, "v1", 9 * hour), (4, "v1", 9 * hour), (5, None, 9), (6, "", 9), (7, "v2", 9), (8, "v3", 9), (9, "v1", None)]
+    path = tempfile.mkdtemp(prefix="asof-")
+    spark.createDataFrame(hits, "session_id string, ts_ms bigint, hit_id bigint, fbc string").write.parquet(f"{path}/hits")
+    spark.createDataFrame(events, "request_id bigint, session_id string, received_ms bigint").write.parquet(f"{path}/events")
+    found = S.asof_last_values(spark.read.parquet(f"{path}/hits"), spark.read.parquet(f"{path}/events"), ("fbc",))
+    assert sorted(rows_of(found)) == [(1, None), (2, "a"), (3, "a"), (4, "b"), (4, "b"), (7, None), (8, None), (9, None)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.split("Initial Plan")[0]
+
+
 def test_asof_buckets_do_not_change_results(spark, small):
     rows = H.tracked_hits(common.table(spark, small, "page_hits"))
     states = S.fold_sessions(rows)
